@@ -21,7 +21,7 @@ import importlib
 import sys
 from typing import Any
 
-import cloudpickle
+from pyspark import cloudpickle
 
 
 class DuplicateUnit(Exception):
