@@ -140,7 +140,7 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
            units: int | None = None, keys: list[str] | None = None, unit_expr: Column | None = None,
            batchsize: Any = None, isolation: str | None = None, on_duplicate: str | None = None,
            ledger: str = DEFAULT_LEDGER, mode: str | None = "append", create: bool = False,
-           target_name: str | None = None, on_commit: Any = None) -> str:
+           target_name: str | None = None, on_commit: Any = None, unit_column: str | None = None) -> str:
     """Append ``df`` to the existing SQL table ``table`` at ``url``; return the job id.
 
     Every check that can fail is made on the driver before any row is sent:
@@ -168,6 +168,12 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
     if job_id is not None and kind == "none":
         raise ValueError("job_id without a guard: nothing would recognise a rerun of the job")
     spark = df.sparkSession
+    if unit_column is not None:
+        if unit_expr is not None:
+            raise ValueError("pass either unit_expr or unit_column, not both")
+        unit_expr = F.col(f"`{unit_column}`")
+    source = df
+    df = df.select(*[F.col(f"`{c}`") for c in df.columns if c != unit_column])
     S.check_schema(df.schema)
     ensure_ready(spark)
 
@@ -198,8 +204,8 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
         unit_src = unit_expr
         if unit_expr is None:
             unit_src = F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
-        out = df.select(*[F.col(f"`{c}`") for c in df.columns],
-                        F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
+        out = source.select(*[F.col(f"`{c}`") for c in df.columns],
+                            F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
         out = _encode_with_unit(out).repartitionById(units, UNIT_COLUMN)
         unit_column = UNIT_COLUMN
         n_units = units

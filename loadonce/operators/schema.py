@@ -11,8 +11,8 @@ and bytes.  Tables without array types hold arrays as JSON text.
 | smallint        | SMALLINT          | integer                            |
 | int             | INTEGER           | integer                            |
 | bigint          | BIGINT            | integer                            |
-| float           | FLOAT             | double (exact for every float)     |
-| double          | DOUBLE            | double                             |
+| float           | FLOAT             | double; NaN as the text ``NaN``    |
+| double          | DOUBLE            | double; NaN as the text ``NaN``    |
 | boolean         | BOOLEAN           | integer 0 / 1                      |
 | string          | TEXT              | text                               |
 | binary          | BLOB              | bytes                              |
@@ -137,18 +137,7 @@ def _enc_elem(x: Column, dt: T.DataType) -> Column:
     return _enc_scalar(x, dt)
 
 
-def _nan_guard(c: Column, name: str, dt: T.DataType) -> Column:
-    """Fail the task on NaN, which SQL targets cannot store (SQLite turns it into NULL)."""
-    msg = F.lit(f"column {name} holds NaN, which the target cannot store; quarantine such rows first")
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.when(F.isnan(c), F.raise_error(msg)).otherwise(c)
-    if isinstance(dt, T.ArrayType) and isinstance(dt.elementType, (T.FloatType, T.DoubleType)):
-        return F.when(F.exists(c, lambda x: F.isnan(x)), F.raise_error(msg)).otherwise(c)
-    return c
-
-
 def encode_column(c: Column, name: str, dt: T.DataType) -> Column:
-    c = _nan_guard(c, name, dt)
     if isinstance(dt, T.ArrayType):
         et = dt.elementType
         if _elem_needs_encoding(et):

@@ -47,6 +47,22 @@ class UnitReceipt(WriterCommitMessage):
     round_trips: int
 
 
+def _storable(column) -> list:
+    """Python values of an Arrow column; a float NaN becomes the text ``NaN``, which SQLite keeps as is
+    (it would store a NaN bound as a number as NULL)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    values = column.to_pylist()
+    if pa.types.is_floating(column.type) and pc.any(pc.is_nan(column)).as_py():
+        return ["NaN" if v is not None and v != v else v for v in values]
+    return values
+
+
+def _number(v):
+    return float(v) if isinstance(v, str) else v
+
+
 def _now_micros() -> int:
     return time.time_ns() // 1000
 
@@ -161,7 +177,7 @@ class UnitWriter(DataSourceArrowWriter):
         rows = trips = 0
         for batch in iterator:
             self._check_unit(batch, unit_idx, unit)
-            cols = [batch.column(i).to_pylist() for i in data_idx]
+            cols = [_storable(batch.column(i)) for i in data_idx]
             pending.extend(zip(*cols))
             rows += batch.num_rows
             while len(pending) >= self.batchsize:
@@ -245,7 +261,11 @@ class RangeReader(DataSourceReader):
                 chunk = cur.fetchmany(10_000)
                 if not chunk:
                     break
-                arrays = [pa.array(list(col), type=arrow_schema.field(i).type) for i, col in enumerate(zip(*chunk))]
+                arrays = []
+                for i, col in enumerate(zip(*chunk)):
+                    t = arrow_schema.field(i).type
+                    values = [_number(v) for v in col] if pa.types.is_floating(t) else list(col)
+                    arrays.append(pa.array(values, type=t))
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
