@@ -319,3 +319,93 @@ def target_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_totals(tables.read(spark, data_dir, "load_targets", ["target"]),
                       tables.read(spark, data_dir, "load_runs", ["run_id", "target", "job_id"]),
                       tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_ATTEMPTS = "(SELECT DISTINCT * FROM unit_attempts)"
+_REQUESTS = "(SELECT DISTINCT ON (run_id) * FROM load_runs)"
+_DURATIONS = f"""(SELECT r.target, a.*, (epoch_us(a.ended_at) - epoch_us(a.started_at)) / 1000.0 AS duration_ms
+  FROM {_ATTEMPTS} a JOIN {_REQUESTS} r USING (run_id)
+  WHERE a.outcome = 'committed' AND a.ended_at IS NOT NULL)"""
+
+ATTEMPT_LOG_CLEAN_SQL = f"SELECT {', '.join(ATTEMPT_COLUMNS)} FROM {_ATTEMPTS}"
+RUN_REPORT_SQL = f"""
+WITH a AS {_ATTEMPTS},
+u AS (SELECT run_id, unit_id, bool_or(outcome = 'committed') AS c, bool_or(outcome = 'duplicate') AS d,
+             bool_or(outcome = 'failed') AS f FROM a GROUP BY ALL),
+per AS (SELECT run_id, count(*) AS units_attempted, count(*) FILTER (WHERE c) AS units_committed,
+               count(*) FILTER (WHERE d AND NOT coalesce(c, false)) AS units_skipped,
+               count(*) FILTER (WHERE f) AS units_failed FROM u GROUP BY run_id),
+att AS (SELECT run_id, count(*) AS attempts, count(*) FILTER (WHERE attempt > 0) AS retries,
+               count(*) FILTER (WHERE outcome IS NULL) AS lost,
+               CAST(coalesce(sum(rows_sent) FILTER (WHERE outcome = 'committed'), 0) AS BIGINT) AS rows_committed
+        FROM a GROUP BY run_id)
+SELECT r.run_id, coalesce(units_attempted, 0) AS units_attempted, coalesce(units_committed, 0) AS units_committed,
+       coalesce(units_skipped, 0) AS units_skipped, coalesce(units_failed, 0) AS units_failed,
+       coalesce(attempts, 0) AS attempts, coalesce(retries, 0) AS retries, coalesce(lost, 0) AS lost,
+       coalesce(rows_committed, 0) AS rows_committed
+FROM (SELECT DISTINCT run_id FROM load_runs) r LEFT JOIN per USING (run_id) LEFT JOIN att USING (run_id)"""
+DOUBLE_STORED_UNITS_SQL = f"""
+WITH c AS (SELECT a.*, r.target FROM {_ATTEMPTS} a JOIN {_REQUESTS} r USING (run_id)
+           WHERE a.outcome = 'committed' AND (r.guard IS NULL OR lower(trim(r.guard)) = 'none'))
+SELECT run_id, unit_id, any_value(target) AS target, count(*) AS commits,
+       CAST(coalesce(sum(rows_sent), 0) - coalesce(arg_min(rows_sent, (ended_at, attempt)), 0) AS BIGINT) AS extra_rows
+FROM c GROUP BY run_id, unit_id HAVING count(*) > 1"""
+UNIT_DURATION_STATS_SQL = f"""
+WITH d AS (SELECT target, duration_ms, row_number() OVER (PARTITION BY target ORDER BY duration_ms) AS rk,
+                  count(*) OVER (PARTITION BY target) AS n FROM {_DURATIONS})
+SELECT target, any_value(n) AS n_attempts, min(duration_ms) FILTER (WHERE rk >= ceil(n * 0.5)) AS median_ms,
+       max(duration_ms) AS max_ms FROM d GROUP BY target"""
+SLOWEST_UNITS_SQL = f"""
+SELECT * FROM (SELECT target, CAST(row_number() OVER (PARTITION BY target
+                 ORDER BY duration_ms DESC, run_id, unit_id, attempt) AS INTEGER) AS rank,
+               run_id, unit_id, attempt, duration_ms, rows_sent FROM {_DURATIONS}) WHERE rank <= 20"""
+RUN_THROUGHPUT_SQL = f"""
+SELECT run_id, CAST(coalesce(sum(rows_sent), 0) AS BIGINT) AS rows_committed,
+       (epoch_us(max(ended_at)) - epoch_us(min(started_at))) / 1e6 AS wall_seconds,
+       CASE WHEN max(ended_at) <> min(started_at)
+            THEN coalesce(sum(rows_sent), 0) / ((epoch_us(max(ended_at)) - epoch_us(min(started_at))) / 1e6) END
+         AS rows_per_second
+FROM {_ATTEMPTS} WHERE outcome = 'committed' AND ended_at IS NOT NULL GROUP BY run_id"""
+UNIT_RETRY_HISTOGRAM_SQL = f"""
+SELECT target, tries, count(*) AS units FROM (
+  SELECT r.target, a.run_id, a.unit_id, count(*) AS tries FROM {_ATTEMPTS} a JOIN {_REQUESTS} r USING (run_id)
+  GROUP BY ALL) GROUP BY target, tries"""
+PEAK_CONNECTIONS_SQL = f"""
+WITH a AS (SELECT lower(regexp_replace(r.target, '^\\s+|\\s+$', '', 'g')) AS target, a.started_at, a.ended_at
+           FROM {_ATTEMPTS} a JOIN {_REQUESTS} r USING (run_id) WHERE a.ended_at IS NOT NULL),
+e AS (SELECT target, started_at AS t, 1 AS d FROM a UNION ALL SELECT target, ended_at AS t, -1 AS d FROM a),
+n AS (SELECT target, t, sum(d) AS d FROM e GROUP BY target, t),
+o AS (SELECT target, t, sum(d) OVER (PARTITION BY target ORDER BY t) AS open FROM n)
+SELECT target, CAST(max(open) AS BIGINT) AS peak,
+       CASE WHEN max(open) > 0 THEN arg_min(t, (-open, t)) END AS first_peak_at FROM o GROUP BY target"""
+ERROR_CLASSES_SQL = f"""
+SELECT regexp_replace(split_part(regexp_extract(error, '^[^\\r\\n]*'), ':', 1), '^\\s+|\\s+$', '', 'g') AS error_class,
+       count(*) AS n_attempts, count(DISTINCT run_id) AS n_runs, min(started_at) AS first_seen,
+       max(started_at) AS last_seen
+FROM {_ATTEMPTS} WHERE error IS NOT NULL GROUP BY 1"""
+REDACT_ERRORS_SQL = f"""
+SELECT run_id, unit_id, attempt, regexp_replace(error, '(?i)(password=)[^&;\\s]*', '\\1***', 'g') AS error_redacted
+FROM {_ATTEMPTS} WHERE error IS NOT NULL"""
+HOST_FAILURE_RATES_SQL = f"""
+SELECT host, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome IS NULL OR outcome IN ('rolled_back', 'failed')) AS failures,
+       count(*) FILTER (WHERE outcome IS NULL OR outcome IN ('rolled_back', 'failed')) / count(*) AS failure_rate
+FROM {_ATTEMPTS} GROUP BY host"""
+LATE_ATTEMPT_LOGS_SQL = f"""
+SELECT run_id, unit_id, attempt,
+       (epoch_us(logged_at) - epoch_us(coalesce(ended_at, started_at))) / 1e6 AS delay_seconds
+FROM {_ATTEMPTS} WHERE (epoch_us(logged_at) - epoch_us(coalesce(ended_at, started_at))) / 1e6 > 3600"""
+TARGET_ROW_TOTALS_SQL = f"""
+WITH c AS (SELECT a.rows_sent, r.target AS given, r.job_id, t.target AS registered
+           FROM {_ATTEMPTS} a LEFT JOIN {_REQUESTS} r USING (run_id)
+           LEFT JOIN load_targets t ON lower(regexp_replace(t.target, '^\\s+|\\s+$', '', 'g'))
+                                     = lower(regexp_replace(r.target, '^\\s+|\\s+$', '', 'g'))
+           WHERE a.outcome = 'committed'),
+per AS (SELECT registered, count(*) AS committed, CAST(coalesce(sum(rows_sent), 0) AS BIGINT) AS rows,
+               count(DISTINCT (given, job_id)) FILTER (WHERE given IS NOT NULL AND job_id IS NOT NULL) AS jobs
+        FROM c GROUP BY registered)
+SELECT t.target, coalesce(committed, 0) AS committed, coalesce(rows, 0) AS rows, coalesce(jobs, 0) AS jobs
+FROM load_targets t LEFT JOIN per ON per.registered = t.target
+UNION ALL SELECT NULL, committed, rows, jobs FROM per WHERE registered IS NULL"""

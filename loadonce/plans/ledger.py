@@ -313,3 +313,116 @@ def legacy_completeness(session_log: DataFrame) -> DataFrame:
 def legacy_job_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per legacy job: markers, distinct partitions, largest partition and whether they run gaplessly from 0."""
     return legacy_completeness(tables.read(spark, data_dir, "session_log", ["job_id", "partition_id"]))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_FOLD_SQL = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+_REQUESTS = "(SELECT DISTINCT ON (run_id) * FROM load_runs)"
+_JOBS = f"""(SELECT target, job_id, arg_min(units, (requested_at, run_id)) AS units, count(*) AS requests
+  FROM {_REQUESTS} WHERE {_FOLD_SQL.format(c="guard")} = 'ledger' GROUP BY target, job_id)"""
+_COMMITTED = f"""(SELECT r.target, r.job_id, a.unit_id,
+         arg_min(a.rows_sent, (a.ended_at, a.run_id, a.attempt)) AS row_count,
+         arg_min(a.ended_at, (a.ended_at, a.run_id, a.attempt)) AS committed_at
+  FROM (SELECT DISTINCT * FROM unit_attempts) a JOIN {_REQUESTS} r USING (run_id)
+  WHERE a.outcome = 'committed' AND {_FOLD_SQL.format(c="r.guard")} = 'ledger' GROUP BY ALL)"""
+
+JOB_STATUS_SQL = f"""
+WITH j AS {_JOBS},
+m AS (SELECT l.target, l.job_id, count(*) AS markers, CAST(sum(l.row_count) AS BIGINT) AS rows_committed,
+             max(l.committed_at) AS last_commit
+      FROM load_ledger l JOIN j USING (target, job_id) WHERE l.unit_id >= 0 AND l.unit_id < j.units GROUP BY ALL)
+SELECT j.target, j.job_id, j.units, j.requests, coalesce(m.markers, 0) AS markers, m.rows_committed,
+       coalesce(m.markers, 0) = j.units AS complete, m.last_commit
+FROM j LEFT JOIN m USING (target, job_id)"""
+MISSING_UNITS_SQL = f"""
+SELECT j.target, j.job_id, CAST(u.unit_id AS INTEGER) AS unit_id
+FROM {_JOBS} j, LATERAL (SELECT unnest(range(j.units)) AS unit_id) u
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
+                  WHERE l.target = j.target AND l.job_id = j.job_id AND l.unit_id = u.unit_id)"""
+STRAY_MARKERS_SQL = f"""
+SELECT l.target, l.job_id, l.unit_id, l.row_count,
+       CASE WHEN j.units IS NULL THEN 'no_request' ELSE 'out_of_range' END AS reason
+FROM load_ledger l LEFT JOIN {_JOBS} j USING (target, job_id)
+WHERE j.units IS NULL OR l.unit_id < 0 OR l.unit_id >= j.units"""
+LAYOUT_CONFLICTS_SQL = """
+WITH g AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE job_id_given),
+f AS (SELECT target, job_id, arg_min(run_id, (requested_at, run_id)) AS first_run,
+             arg_min(units, (requested_at, run_id)) AS pinned_units,
+             arg_min(layout, (requested_at, run_id)) AS pinned_layout FROM g GROUP BY target, job_id)
+SELECT g.run_id, g.target, g.job_id, g.units, g.layout, f.pinned_units, f.pinned_layout
+FROM g JOIN f USING (target, job_id)
+WHERE g.run_id <> f.first_run
+  AND (g.units IS DISTINCT FROM f.pinned_units OR g.layout IS DISTINCT FROM f.pinned_layout)"""
+RUN_OPTION_CHECK_SQL = f"""
+WITH r AS (SELECT run_id, job_id_given,
+     coalesce(upper(regexp_replace(isolation, '^\\s+|\\s+$', '', 'g')), 'READ_UNCOMMITTED') AS iso,
+     coalesce(batchsize, 1000) AS size,
+     coalesce(lower(regexp_replace(on_duplicate, '^\\s+|\\s+$', '', 'g')), 'skip') AS dup,
+     coalesce(regexp_replace(guard, '^\\s+|\\s+$', '', 'g'), 'none') AS g FROM {_REQUESTS}),
+v AS (SELECT *, iso IN ('NONE', 'READ_UNCOMMITTED', 'READ_COMMITTED', 'REPEATABLE_READ', 'SERIALIZABLE') AS iso_ok,
+             size >= 1 AS size_ok, dup IN ('skip', 'error') AS dup_ok,
+             lower(g) IN ('none', 'ledger')
+               OR regexp_full_match(g, '(?i:custom):[A-Za-z_][A-Za-z0-9_.]*:[A-Za-z_][A-Za-z0-9_]*') AS guard_ok
+      FROM r),
+p AS (SELECT *, list_sort(list_filter([
+        CASE WHEN NOT iso_ok THEN 'bad_isolation' END, CASE WHEN NOT size_ok THEN 'bad_batchsize' END,
+        CASE WHEN NOT dup_ok THEN 'bad_on_duplicate' END, CASE WHEN NOT guard_ok THEN 'bad_guard' END,
+        CASE WHEN guard_ok AND lower(g) <> 'none' AND iso = 'NONE' THEN 'guard_without_transaction' END,
+        CASE WHEN guard_ok AND lower(g) = 'none' AND coalesce(job_id_given, false) THEN 'job_id_without_guard' END],
+        lambda x: x IS NOT NULL)) AS problems FROM v)
+SELECT run_id, CASE WHEN iso_ok THEN iso END AS isolation, CAST(CASE WHEN size_ok THEN size END AS INTEGER) AS batchsize,
+       CASE WHEN dup_ok THEN dup END AS on_duplicate,
+       CASE WHEN lower(g) IN ('none', 'ledger') THEN lower(g)
+            WHEN guard_ok THEN 'custom:' || regexp_replace(g, '^[^:]*:', '') END AS guard,
+       problems, len(problems) = 0 AS valid FROM p"""
+LEDGER_MERGE_SQL = f"""
+SELECT target, job_id, unit_id, row_count, committed_at FROM load_ledger
+UNION ALL
+SELECT c.target, c.job_id, c.unit_id, c.row_count, c.committed_at FROM {_COMMITTED} c
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
+                  WHERE l.target = c.target AND l.job_id = c.job_id AND l.unit_id = c.unit_id)"""
+MARKER_ATTEMPT_MISMATCH_SQL = f"""
+SELECT coalesce(l.target, c.target) AS target, coalesce(l.job_id, c.job_id) AS job_id,
+       coalesce(l.unit_id, c.unit_id) AS unit_id, l.row_count AS marker_rows, c.row_count AS attempt_rows,
+       CASE WHEN c.unit_id IS NULL THEN 'marker_without_attempt' WHEN l.unit_id IS NULL THEN 'attempt_without_marker'
+            ELSE 'count_differs' END AS issue
+FROM load_ledger l FULL JOIN {_COMMITTED} c
+  ON l.target = c.target AND l.job_id = c.job_id AND l.unit_id = c.unit_id
+WHERE c.unit_id IS NULL OR l.unit_id IS NULL
+   OR (l.row_count IS NOT NULL AND l.row_count IS DISTINCT FROM c.row_count)"""
+UNIT_SKEW_SQL = """
+SELECT target, job_id, count(*) AS markers, CAST(sum(row_count) AS BIGINT) AS total_rows,
+       max(row_count) AS max_rows, sum(row_count) / count(*) AS mean_rows,
+       CASE WHEN sum(row_count) <> 0 THEN max(row_count) / (sum(row_count) / count(*)) END AS skew
+FROM load_ledger WHERE row_count IS NOT NULL GROUP BY target, job_id"""
+DAILY_COMMITTED_ROWS_SQL = f"""
+SELECT t.target, DATE '1970-01-01' + CAST(floor(epoch_us(l.committed_at) / 86400000000) AS INTEGER) AS day,
+       count(*) AS markers, CAST(coalesce(sum(l.row_count), 0) AS BIGINT) AS rows,
+       count(*) FILTER (WHERE l.row_count IS NULL) AS null_counts
+FROM load_ledger l LEFT JOIN load_targets t ON {_FOLD_SQL.format(c="t.target")} = {_FOLD_SQL.format(c="l.target")}
+GROUP BY ALL"""
+TARGET_NAME_VARIANTS_SQL = f"""
+WITH n AS (SELECT target FROM load_runs UNION SELECT target FROM load_ledger)
+SELECT n.target AS target_as_given, t.target AS registered_target,
+       (SELECT count(DISTINCT run_id) FROM load_runs r WHERE r.target = n.target) AS n_requests,
+       (SELECT count(*) FROM load_ledger l WHERE l.target = n.target) AS n_markers
+FROM n LEFT JOIN load_targets t ON {_FOLD_SQL.format(c="t.target")} = {_FOLD_SQL.format(c="n.target")}
+WHERE n.target NOT IN (SELECT target FROM load_targets)"""
+REDACT_TARGET_URLS_SQL = """
+SELECT target, regexp_replace(url, '(?i)(password=)[^&;\\s]*', '\\1***', 'g') AS url_redacted,
+       contains(lower(url), 'user=') AS has_user
+FROM load_targets WHERE contains(lower(url), 'password=')"""
+LEGACY_LEDGER_DUPLICATES_SQL = """
+SELECT job_id, partition_id, count(*) AS copies FROM session_log GROUP BY ALL HAVING count(*) > 1"""
+LEGACY_LEDGER_MIGRATE_SQL = f"""
+SELECT target, job_id, unit_id, row_count, committed_at FROM load_ledger
+UNION ALL
+SELECT DISTINCT '{LEGACY_TARGET}' AS target, s.job_id, s.partition_id AS unit_id, CAST(NULL AS BIGINT) AS row_count,
+       CAST(NULL AS TIMESTAMPTZ) AS committed_at
+FROM session_log s WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
+  WHERE l.target = '{LEGACY_TARGET}' AND l.job_id = s.job_id AND l.unit_id = s.partition_id)"""
+LEGACY_JOB_COMPLETENESS_SQL = """
+SELECT job_id, count(*) AS markers, count(DISTINCT partition_id) AS partitions, max(partition_id) AS max_partition,
+       count(DISTINCT partition_id) = max(partition_id) + 1 AND min(partition_id) = 0 AS gapless
+FROM session_log GROUP BY job_id"""

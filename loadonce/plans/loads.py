@@ -346,3 +346,55 @@ def unstorable_values_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     create_table(url, "typed", df.schema)
     append(tagged.where(F.size("nan_columns") == 0).drop("nan_columns"), url, "typed")
     return spark.read.parquet(quarantine_path).select("id", "nan_columns")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_LEN = "(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+_WORD_LEN = _LEN.format(c="value")
+_NAN_FREE = "NOT coalesce(isnan(c_float), false) AND NOT coalesce(isnan(c_double), false)"
+
+LOAD_WORDS_SQL = f"SELECT value AS word, CAST({_WORD_LEN} AS INTEGER) AS len FROM word_lines"
+WORD_LENGTH_HISTOGRAM_SQL = f"""
+SELECT CAST({_WORD_LEN} AS INTEGER) AS len, count(*) AS n_words FROM word_lines GROUP BY 1"""
+LOAD_DOCUMENT_WORDS_SQL = f"""
+SELECT CAST({_LEN.format(c="w")} AS INTEGER) AS len, count(*) AS n_words
+FROM (SELECT unnest(regexp_split_to_array(text, '[ \\t\\r\\n]+')) AS w FROM documents) WHERE w <> '' GROUP BY 1"""
+APPEND_TABLE_SQL = """
+SELECT run_id, target, job_id, job_id_given, guard, units, layout, batchsize, isolation, on_duplicate, source,
+       requested_by, requested_at FROM load_runs"""
+APPEND_BATCHED_SQL = """
+SELECT outcome, count(*) AS n_rows, CAST(sum(unit_id) AS BIGINT) AS key_sum FROM unit_attempts GROUP BY outcome"""
+APPEND_TYPED_SQL = f"""
+SELECT {", ".join(SCALAR_COLUMNS)} FROM typed_rows WHERE {_NAN_FREE}"""
+APPEND_NULLS_SQL = """
+UNPIVOT (SELECT count(*) FILTER (WHERE c_byte IS NULL) AS c_byte, count(*) FILTER (WHERE c_short IS NULL) AS c_short,
+  count(*) FILTER (WHERE c_int IS NULL) AS c_int, count(*) FILTER (WHERE c_long IS NULL) AS c_long,
+  count(*) FILTER (WHERE c_float IS NULL) AS c_float, count(*) FILTER (WHERE c_double IS NULL) AS c_double,
+  count(*) FILTER (WHERE c_bool IS NULL) AS c_bool, count(*) FILTER (WHERE c_string IS NULL) AS c_string,
+  count(*) FILTER (WHERE c_binary IS NULL) AS c_binary, count(*) FILTER (WHERE c_ts IS NULL) AS c_ts,
+  count(*) FILTER (WHERE c_ntz IS NULL) AS c_ntz, count(*) FILTER (WHERE c_date IS NULL) AS c_date,
+  count(*) FILTER (WHERE c_decimal IS NULL) AS c_decimal, count(*) FILTER (WHERE a_int IS NULL) AS a_int,
+  count(*) FILTER (WHERE a_float IS NULL) AS a_float, count(*) FILTER (WHERE a_str IS NULL) AS a_str,
+  count(*) FILTER (WHERE a_dec IS NULL) AS a_dec FROM typed_rows)
+ON COLUMNS(*) INTO NAME column_name VALUE n_null"""
+APPEND_ARRAYS_SQL = "SELECT id, a_int, a_float, a_str, a_dec FROM typed_rows"
+APPEND_ISOLATION_SQL = """
+SELECT iso AS isolation, count(*) AS n_rows
+FROM session_log CROSS JOIN (VALUES ('NONE'), ('READ_COMMITTED'), ('SERIALIZABLE')) v(iso) GROUP BY 1"""
+WORD_LINES_SQL = "SELECT file_name, line_no, value FROM word_lines"
+APPEND_UNCHECKED_SQL = """
+SELECT job_id, partition_id FROM session_log UNION ALL SELECT job_id, partition_id FROM session_log"""
+ID_AND_LONG_SQL = "SELECT id, c_long FROM typed_rows"
+UNIT_ROW_COUNTS_SQL = """
+SELECT CAST(u.unit_id AS INTEGER) AS unit_id, CAST(count(w.line_no) AS BIGINT) AS row_count
+FROM range(7) u(unit_id) LEFT JOIN word_lines w ON ((w.line_no % 7) + 7) % 7 = u.unit_id GROUP BY u.unit_id"""
+UNSTORABLE_VALUES_QUARANTINE_SQL = """
+SELECT id, nan_columns FROM (
+  SELECT id, list_sort(list_filter([
+    CASE WHEN coalesce(list_bool_or(list_transform(a_float, lambda x: coalesce(isnan(x), false))), false)
+         THEN 'a_float' END,
+    CASE WHEN coalesce(isnan(c_double), false) THEN 'c_double' END,
+    CASE WHEN coalesce(isnan(c_float), false) THEN 'c_float' END], lambda x: x IS NOT NULL)) AS nan_columns
+  FROM typed_rows)
+WHERE len(nan_columns) > 0"""

@@ -192,3 +192,40 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
 def repeated_line_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of a file delivered more than once (same file and line number), with their copy counts."""
     return repeated_deliveries(word_lines(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Length of ``value`` in UTF-16 code units: characters, plus one for each above U+FFFF.
+UTF16_LENGTH_SQL = "(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+_LEN = UTF16_LENGTH_SQL.format(c="value")
+_FOLD = "lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g'))"
+
+TEXT_LINES_SQL = "SELECT value FROM word_lines"
+REBALANCE_SQL = """
+SELECT CAST(u.unit_id AS INTEGER) AS unit_id, CAST(count(w.line_no) AS BIGINT) AS n_rows
+FROM range(7) u(unit_id) LEFT JOIN word_lines w ON ((w.line_no % 7) + 7) % 7 = u.unit_id
+GROUP BY u.unit_id"""
+WORD_LENGTHS_SQL = f"""
+SELECT value AS word, CAST({_LEN} AS INTEGER) AS len, count(*) AS n_lines FROM word_lines GROUP BY value"""
+TOP_WORDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, word) AS INTEGER) AS rank, word, n_lines
+FROM (SELECT value AS word, count(*) AS n_lines FROM word_lines GROUP BY value)
+ORDER BY n_lines DESC, word LIMIT 100"""
+DISTINCT_WORD_COUNT_SQL = f"""
+SELECT count(*) AS n_lines, count(DISTINCT value) AS n_distinct, count(DISTINCT {_FOLD}) AS n_distinct_folded
+FROM word_lines"""
+WORD_FILE_PROFILE_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE value = '') AS n_empty,
+       count(*) FILTER (WHERE value <> '' AND regexp_full_match(value, '[ \\t]+')) AS n_blank,
+       CAST(max({_LEN}) AS INTEGER) AS max_len,
+       count(*) FILTER (WHERE regexp_matches(value, '[\\x{{10000}}-\\x{{10FFFF}}]')) AS n_astral,
+       count(*) - count(DISTINCT line_no) AS n_repeated
+FROM word_lines GROUP BY file_name"""
+NON_BMP_WORDS_SQL = f"""
+SELECT value AS word, CAST({_LEN} AS INTEGER) AS utf16_len, CAST(length(value) AS INTEGER) AS code_points,
+       count(*) AS n_lines
+FROM word_lines WHERE regexp_matches(value, '[\\x{{10000}}-\\x{{10FFFF}}]') GROUP BY value"""
+REPEATED_LINE_DELIVERIES_SQL = """
+SELECT file_name, line_no, any_value(value) AS value, count(*) AS copies
+FROM word_lines GROUP BY file_name, line_no HAVING count(*) > 1"""

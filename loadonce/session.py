@@ -32,13 +32,18 @@ def ensure_ready(spark: SparkSession) -> None:
     from loadonce.sources.datasource import LoadOnceDataSource
 
     app = spark.sparkContext.applicationId
+    # Sessions of one application (a streaming query's own session, for one)
+    # share shipped files but each keeps its own data source registry.
+    session = f"{app}/{spark._jsparkSession.hashCode()}"
     with _lock:
-        if app in _ready:
+        if session in _ready:
             return
-        folder = tempfile.mkdtemp(prefix="loadonce-pkg-")
-        spark.sparkContext.addPyFile(_zip_package(folder))
+        if app not in _ready:
+            folder = tempfile.mkdtemp(prefix="loadonce-pkg-")
+            spark.sparkContext.addPyFile(_zip_package(folder))
+            _ready.add(app)
         spark.dataSource.register(LoadOnceDataSource)
-        _ready.add(app)
+        _ready.add(session)
 
 
 def scratch_dir(spark: SparkSession) -> str:
