@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadonce.operators import schema as S
-from loadonce.operators.guards import LayoutChanged, dump_object, resolve_guard
+from loadonce.operators.guards import DuplicateUnit, InputChanged, LayoutChanged, dump_object, resolve_guard
 from loadonce.session import ensure_ready
 from loadonce.sources import sqlite
 from loadonce.sources.datasource import FORMAT
@@ -108,6 +108,34 @@ def pin_layout(url: str, ledger: str, target: str, job_id: str, units: int, layo
                             f"this run asks for {units} units with layout {layout}")
 
 
+def committed_units(url: str, ledger: str, target: str, job_id: str) -> dict[int, int | None]:
+    """Units of a job that already have a marker, with their row counts (at most ``units`` rows)."""
+    with closing(sqlite.connect(url)) as conn:
+        rows = conn.execute(f"SELECT unit_id, row_count FROM {sqlite.quote(ledger)} WHERE target = ? AND job_id = ?",
+                            (target, job_id)).fetchall()
+    return {u: n for u, n in rows}
+
+
+def unit_row_counts(df: DataFrame) -> dict[int, int]:
+    """Rows per unit of the input.
+
+    One partial aggregate over the unit column (combined map-side, so a large
+    unit costs no more than a small one); its result has one row per non-empty
+    unit, so only that much reaches the driver.  Each unit's writer commits
+    only after receiving exactly this many rows, so a task cut short can never
+    commit part of a unit.
+    """
+    return {r[0]: r[1] for r in df.groupBy(UNIT_COLUMN).count().collect()}
+
+
+def check_committed_counts(counts: dict[int, int], done: dict[int, int | None], job_id: str) -> None:
+    """Refuse a rerun whose committed units now hold other row counts."""
+    for unit, stored in done.items():
+        if stored is not None and counts.get(unit, 0) != stored:
+            raise InputChanged(f"unit {unit} of job {job_id} was loaded with {stored} rows but now holds "
+                               f"{counts.get(unit, 0)}; one job id must mean one fixed input")
+
+
 def layout_digest(df_schema: T.StructType, units: int, unit_spec: str) -> str:
     text = json.dumps([df_schema.simpleString(), units, unit_spec])
     return hashlib.sha256(text.encode()).hexdigest()[:32]
@@ -195,6 +223,8 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
     out = S.encode(df)
     unit_column = ""
     n_units = 0
+    skipped: list[int] = []
+    expected: dict[int, int] | None = None
     if given:
         if not units or units < 1:
             raise ValueError("a job_id needs a unit count (units >= 1)")
@@ -206,6 +236,17 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
             unit_src = F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
         out = source.select(*[F.col(f"`{c}`") for c in df.columns],
                             F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
+        expected = unit_row_counts(out)
+        if kind == "ledger":
+            done = {u: n for u, n in committed_units(url, ledger, target_name, job_id).items() if 0 <= u < units}
+            if done:
+                check_committed_counts(expected, done, job_id)
+                if dup == "error":
+                    raise DuplicateUnit(f"units {sorted(done)} of job {job_id} are already loaded into {target_name}")
+                if len(done) == units:
+                    return job_id
+                skipped = sorted(done)
+                out = out.where(~F.col(UNIT_COLUMN).isin(skipped))
         out = _encode_with_unit(out).repartitionById(units, UNIT_COLUMN)
         unit_column = UNIT_COLUMN
         n_units = units
@@ -218,6 +259,7 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
         "hook_object": dump_object(on_commit) if on_commit is not None else "",
         "job_id": job_id, "target_name": target_name, "ledger": ledger, "units": str(n_units),
         "unit_column": unit_column, "batchsize": str(size), "isolation": level, "on_duplicate": dup,
+        "skipped_units": json.dumps(skipped), "expected_rows": json.dumps(expected),
     }
     out.write.format(FORMAT).mode("append").options(**options).save()
     return job_id

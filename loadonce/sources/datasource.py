@@ -42,7 +42,7 @@ class UnitReceipt(WriterCommitMessage):
 
     unit_id: int
     rows: int
-    status: str  # committed | duplicate
+    status: str  # committed | duplicate | skipped
     isolation: str | None
     round_trips: int
 
@@ -83,6 +83,11 @@ class UnitWriter(DataSourceArrowWriter):
         self.batchsize = int(options.get("batchsize") or 1000)
         self.isolation = options.get("isolation", "READ_UNCOMMITTED")
         self.on_duplicate = options.get("on_duplicate", "skip")
+        # Units found committed before the job started; their rows were filtered out of its input.
+        self.skipped_units = set(json.loads(options.get("skipped_units") or "[]"))
+        # Rows each unit must receive before it may commit (absent when units are physical partitions).
+        expected = json.loads(options.get("expected_rows") or "null")
+        self.expected_rows = None if expected is None else {int(k): v for k, v in expected.items()}
         self.names = [f.name for f in schema.fields]
 
     # -- executor side ---------------------------------------------------------
@@ -98,6 +103,8 @@ class UnitWriter(DataSourceArrowWriter):
         guard = load_object(self.guard_object) if self.guard_object else None
         hook = load_object(self.hook_object) if self.hook_object else None
 
+        if unit in self.skipped_units:
+            return UnitReceipt(unit, 0, "skipped", None, 0)
         conn = sqlite.connect(self.url)
         level = None
         try:
@@ -105,6 +112,9 @@ class UnitWriter(DataSourceArrowWriter):
             if self.guard == "ledger" and not self._claim(conn, unit):
                 return self._duplicate(conn, unit, level, self._count(iterator, unit_idx, unit))
             rows, trips = self._send(conn, sql, iterator, data_idx, unit_idx, unit)
+            if self.expected_rows is not None and rows != self.expected_rows.get(unit, 0):
+                raise RuntimeError(f"unit {unit} received {rows} rows but holds {self.expected_rows.get(unit, 0)}; "
+                                   "not committing a partial unit")
             if self.guard == "ledger":
                 conn.execute(f"UPDATE {sqlite.quote(self.ledger)} SET row_count = ? "
                              "WHERE target = ? AND job_id = ? AND unit_id = ?",
@@ -195,7 +205,7 @@ class UnitWriter(DataSourceArrowWriter):
         """Claim, with zero rows, units that ran no task (Spark may run one task for an empty input)."""
         if self.guard != "ledger" or self.units <= 0:
             return
-        seen = {m.unit_id for m in messages if m is not None}
+        seen = {m.unit_id for m in messages if m is not None} | self.skipped_units
         missing = [u for u in range(self.units) if u not in seen]
         if not missing:
             return
