@@ -318,3 +318,95 @@ def load_receipts(spark: SparkSession, url: str, target: str, job_id: str, ledge
         T.StructField("committed_at", T.TimestampType())]))
     return (led.where((F.col("target") == target) & (F.col("job_id") == job_id))
             .select("unit_id", "row_count"))
+
+
+def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: int, keys: list[str] | None = None,
+                  unit_expr: Column | None = None, unit_column: str | None = None, batchsize: Any = None,
+                  on_duplicate: str | None = None, ledger: str = DEFAULT_LEDGER, target_name: str | None = None,
+                  properties: dict[str, str] | None = None, mode: str | None = "append") -> str:
+    """Guarded load of ``df`` into ``table`` at a ``jdbc:`` URL through a staging table; return the job id.
+
+    Units are assigned from row content as in :func:`append`.  The rows of the
+    units the ledger lacks are staged with Spark's JDBC writer, then each unit
+    is moved into the target with its marker in one transaction (see
+    :mod:`loadonce.sources.staged`).  Needs a classic session (the moves are
+    issued through the driver's JVM) and rights to create and drop a table.
+    """
+    from loadonce.sources import staged
+
+    check_mode(mode)
+    dup = normalise_on_duplicate(on_duplicate)
+    size = normalise_batchsize(batchsize)
+    if not staged.is_url(url):
+        raise ValueError(f"staged loads take jdbc: URLs, got {url!r}")
+    if not units or units < 1:
+        raise ValueError("a job_id needs a unit count (units >= 1)")
+    spark = df.sparkSession
+    if unit_column is not None:
+        if unit_expr is not None:
+            raise ValueError("pass either unit_expr or unit_column, not both")
+        unit_expr = F.col(f"`{unit_column}`")
+    source = df
+    df = df.select(*[F.col(f"`{c}`") for c in df.columns if c != unit_column])
+    S.check_schema(df.schema)
+    target_name = target_name or table
+    props = dict(properties or {})
+    spec = str(unit_expr) if unit_expr is not None else "hash:" + ",".join(keys or df.columns)
+    layout = layout_digest(df.schema, units, spec)
+
+    conn = staged.Connection(spark, url, props)
+    try:
+        stored = conn.table_name(table)
+        if stored is None:
+            raise ValueError(f"target table {table} does not exist at {url}")
+        target_cols = conn.columns(stored)
+        case_sensitive = spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+        matches = S.match_columns(df.columns, [n for n, _ in target_cols], case_sensitive)
+        ledger_name = staged.ensure_ledger(conn, ledger)
+        jobs = conn.table_name(jobs_table(ledger))
+        if jobs is None:
+            jobs = jobs_table(ledger).upper()
+            conn.execute(f"CREATE TABLE {staged.quote(jobs)} (TARGET VARCHAR(1024) NOT NULL, "
+                         "JOB_ID VARCHAR(1024) NOT NULL, UNITS INTEGER NOT NULL, LAYOUT VARCHAR(64) NOT NULL, "
+                         "UNIQUE (TARGET, JOB_ID))")
+        try:
+            conn.execute(f"INSERT INTO {staged.quote(jobs)} (TARGET, JOB_ID, UNITS, LAYOUT) VALUES (?, ?, ?, ?)",
+                         [target_name, job_id, units, layout])
+        except Exception as err:
+            if not staged.is_unique_violation(err):
+                raise
+        pinned = conn.query(f"SELECT UNITS, LAYOUT FROM {staged.quote(jobs)} WHERE TARGET = ? AND JOB_ID = ?",
+                            [target_name, job_id])[0]
+        if (int(pinned[0]), str(pinned[1])) != (units, layout):
+            raise LayoutChanged(f"job {job_id} on {target_name} was pinned to {pinned[0]} units with layout "
+                                f"{pinned[1]}; this run asks for {units} units with layout {layout}")
+        done = {int(u): (None if n is None else int(n)) for u, n in conn.query(
+            f"SELECT UNIT_ID, ROW_COUNT FROM {staged.quote(ledger_name)} WHERE TARGET = ? AND JOB_ID = ?",
+            [target_name, job_id]) if 0 <= int(u) < units}
+    finally:
+        conn.close()
+
+    unit_src = unit_expr if unit_expr is not None else F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
+    out = source.select(*[F.col(f"`{c}`") for c in df.columns],
+                        F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
+    expected = unit_row_counts(out)
+    if done:
+        check_committed_counts(expected, done, job_id)
+        if dup == "error":
+            raise DuplicateUnit(f"units {sorted(done)} of job {job_id} are already loaded into {target_name}")
+    todo = [u for u in range(units) if u not in done]
+    if not todo:
+        return job_id
+    types = dict(target_cols)
+    columns = [(m.source, (m.target, types[m.target])) for m in matches]
+    staged.load_units(spark, out, UNIT_COLUMN, columns, url, stored, ledger_name, target_name, job_id, todo,
+                      expected, props, size, dup)
+    return job_id
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructType,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a table at a ``jdbc:`` URL back with ``schema``'s names and types (columns matched by name)."""
+    raw = spark.read.option("pushDownPredicate", "false").jdbc(url, table, properties=dict(properties or {}))
+    by_lower = {c.lower(): c for c in raw.columns}
+    return raw.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])

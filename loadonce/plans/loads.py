@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 
 from loadonce.functions.text import utf16_length
 from loadonce.operators import schema as S
-from loadonce.operators.load import (DEFAULT_LEDGER, append, create_table, ensure_ledger, load_receipts,
-                                     read_table)
+from loadonce.operators.load import (DEFAULT_LEDGER, append, append_staged, create_table, ensure_ledger,
+                                     load_receipts, read_jdbc_table, read_table)
 from loadonce.plans.words import DEMO_UNITS, text_lines_of, unit_of_line, word_lines
 from loadonce.session import scratch_dir
 from loadonce.sources import sqlite, tables
+from loadonce.sources.staged import DERBY_MAX_VARCHAR, Connection
 
 WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("len", T.IntegerType())])
 LEDGER_SCHEMA = T.StructType([
@@ -309,6 +310,34 @@ def load_receipts_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_receipts(spark, url, "lines", "load_receipts")
 
 
+def embedded_derby_target(spark: SparkSession) -> str:
+    """A ``jdbc:`` URL of a new embedded Derby database under the shared checkpoint folder.
+
+    Embedded Derby runs inside the session's JVM, so it stands in for a
+    networked database only where executors share that JVM (local mode).
+    """
+    folder = scratch_dir(spark)
+    system = spark._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.file", os.path.join(folder, "derby.log"))
+    return f"jdbc:derby:{folder}/db;create=true"
+
+
+def append_once_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word lines loaded twice with one job id into a JDBC database through a staging table; stored once."""
+    lines = word_lines(spark, data_dir)
+    url = embedded_derby_target(spark)
+    conn = Connection(spark, url)
+    try:
+        conn.execute(f"CREATE TABLE LINES (FILE_NAME VARCHAR(1024), LINE_NO BIGINT, "
+                     f"\"VALUE\" VARCHAR({DERBY_MAX_VARCHAR}))")
+    finally:
+        conn.close()
+    for _ in range(2):
+        append_staged(lines, url, "lines", job_id="append_once_staged", units=DEMO_UNITS, unit_expr=unit_of_line())
+    return read_jdbc_table(spark, url, "LINES", lines.schema)
+
+
 # --- checks before a load -----------------------------------------------------
 
 
