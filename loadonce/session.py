@@ -67,5 +67,6 @@ def scratch_dir(spark: SparkSession) -> str:
         while base.startswith("//"):
             base = base[1:]
     path = os.path.join(base, "loadonce-" + uuid.uuid4().hex)
-    os.makedirs(path, exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
