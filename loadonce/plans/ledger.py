@@ -86,6 +86,28 @@ def missing_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, out, "missing_units")
 
 
+def backlog(runs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per incomplete guarded job: units still to load and the rows they are likely to hold.
+
+    ``est_rows_left`` is the missing units times the mean row count of the job's
+    committed units (null when none has a count yet).
+    """
+    status = status_of_jobs(runs, ledger).where(~F.col("complete"))
+    counted = (ledger.join(pinned_jobs(runs).select(*JOB_KEY, "units"), JOB_KEY)
+               .where(in_range(F.col("unit_id"), F.col("units")) & F.col("row_count").isNotNull())
+               .groupBy(*JOB_KEY).agg(F.avg("row_count").alias("mean_unit_rows")))
+    out = status.join(counted, JOB_KEY, "left")
+    left = (F.col("units") - F.col("markers")).cast("bigint")
+    return out.select(*JOB_KEY, "units", "markers", left.alias("units_left"), "mean_unit_rows",
+                      F.round(left * F.col("mean_unit_rows")).cast("bigint").alias("est_rows_left"), "last_commit")
+
+
+def resume_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomplete guarded jobs with the units and estimated rows a resume still has to load."""
+    return backlog(tables.read(spark, data_dir, "load_runs"),
+                   tables.read(spark, data_dir, "load_ledger", MARKER_COLUMNS))
+
+
 def strays(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     jobs = pinned_jobs(runs).select(*JOB_KEY, "units", F.lit(True).alias("known"))
     out = ledger.join(jobs, JOB_KEY, "left")
@@ -426,3 +448,14 @@ LEGACY_JOB_COMPLETENESS_SQL = """
 SELECT job_id, count(*) AS markers, count(DISTINCT partition_id) AS partitions, max(partition_id) AS max_partition,
        count(DISTINCT partition_id) = max(partition_id) + 1 AND min(partition_id) = 0 AS gapless
 FROM session_log GROUP BY job_id"""
+
+# Units and likely rows a resume of each incomplete job still has to load.
+RESUME_BACKLOG_SQL = f"""
+WITH j AS {_JOBS},
+m AS (SELECT l.target, l.job_id, count(*) AS markers, avg(l.row_count) AS mean_unit_rows,
+             max(l.committed_at) AS last_commit
+      FROM load_ledger l JOIN j USING (target, job_id) WHERE l.unit_id >= 0 AND l.unit_id < j.units GROUP BY ALL)
+SELECT j.target, j.job_id, j.units, coalesce(m.markers, 0) AS markers,
+       CAST(j.units - coalesce(m.markers, 0) AS BIGINT) AS units_left, m.mean_unit_rows,
+       CAST(round((j.units - coalesce(m.markers, 0)) * m.mean_unit_rows) AS BIGINT) AS est_rows_left, m.last_commit
+FROM j LEFT JOIN m USING (target, job_id) WHERE coalesce(m.markers, 0) <> j.units"""

@@ -33,6 +33,7 @@ CASES = [
     (ledger.unit_skew, ledger.UNIT_SKEW_SQL),
     (ledger.job_status, ledger.JOB_STATUS_SQL),
     (ledger.missing_units, ledger.MISSING_UNITS_SQL),
+    (ledger.resume_backlog, ledger.RESUME_BACKLOG_SQL),
     (ledger.stray_markers, ledger.STRAY_MARKERS_SQL),
     (ledger.layout_conflicts, ledger.LAYOUT_CONFLICTS_SQL),
     (ledger.run_option_check, ledger.RUN_OPTION_CHECK_SQL),
