@@ -185,15 +185,19 @@ class UnitWriter(DataSourceArrowWriter):
         """Send the unit's rows in round trips of exactly ``batchsize`` rows (the last may be short)."""
         pending: list[tuple] = []
         rows = trips = 0
+        size = self.batchsize
         for batch in iterator:
             self._check_unit(batch, unit_idx, unit)
             cols = [_storable(batch.column(i)) for i in data_idx]
             pending.extend(zip(*cols))
             rows += batch.num_rows
-            while len(pending) >= self.batchsize:
-                sqlite.executemany(conn, sql, pending[: self.batchsize])
-                del pending[: self.batchsize]
+            start = 0
+            while len(pending) - start >= size:
+                sqlite.executemany(conn, sql, pending[start:start + size])
+                start += size
                 trips += 1
+            if start:
+                pending = pending[start:]
         if pending:
             sqlite.executemany(conn, sql, pending)
             trips += 1
