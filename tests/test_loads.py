@@ -215,3 +215,27 @@ def test_empty_input_marks_every_unit(spark, tmp_path):
     got = sorted((r.unit_id, r.row_count) for r in loadonce.load_receipts(spark, url, "t", "e").collect())
     assert got == [(u, 0) for u in range(5)]
     assert os.path.exists(url[len("sqlite:///"):])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(n=st.integers(1, 80), batchsize=st.integers(1, 7), units=st.integers(1, 4), fail_at=st.integers(0, 79))
+def test_resume_after_a_failing_row_stores_every_row_once(spark, tmp_path_factory, n, batchsize, units, fail_at):
+    """A load that fails at some row, rerun with the same job id, leaves the target equal to the input."""
+    folder = tmp_path_factory.mktemp("resume")
+    url = target(folder)
+    # made-up rows for the test: repeated values, one key per row
+    df = spark.range(n).select(F.col("id").alias("k"), (F.col("id") % 4).alias("v"))
+    loadonce.create_table(url, "t", df.schema)
+    bad = fail_at % n
+    with sqlite3.connect(url[len("sqlite:///"):]) as conn:
+        conn.execute(f"CREATE TRIGGER boom BEFORE INSERT ON t WHEN NEW.k = {bad} "
+                     "BEGIN SELECT RAISE(ABORT, 'made-up failure'); END")
+    with pytest.raises(Exception, match="made-up failure"):
+        loadonce.append(df, url, "t", guard="ledger", job_id="r", units=units, unit_expr=F.col("k"),
+                        batchsize=batchsize)
+    with sqlite3.connect(url[len("sqlite:///"):]) as conn:
+        conn.execute("DROP TRIGGER boom")
+    loadonce.append(df, url, "t", guard="ledger", job_id="r", units=units, unit_expr=F.col("k"), batchsize=batchsize)
+    assert same_rows(loadonce.read_table(spark, url, "t", df.schema), df)
+    receipts = loadonce.load_receipts(spark, url, "t", "r").collect()
+    assert sorted(r.unit_id for r in receipts) == list(range(units))
