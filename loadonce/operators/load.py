@@ -272,7 +272,7 @@ def _encode_with_unit(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, url: str, table: str, schema: T.StructType | str | None = None,
-               rows_per_partition: int = 250_000) -> DataFrame:
+               rows_per_partition: int = 100_000) -> DataFrame:
     """Read a SQL table back as a DataFrame, in parallel rowid ranges.
 
     Column types come from ``schema`` when given (columns matched by name,

@@ -247,7 +247,7 @@ class RangeReader(DataSourceReader):
         self.url = options["url"]
         self.table = options["dbtable"]
         self.columns = json.loads(options["columns"])
-        self.rows_per_partition = int(options.get("rows_per_partition") or 250_000)
+        self.rows_per_partition = int(options.get("rows_per_partition") or 100_000)
         self.schema = schema
 
     def partitions(self):
