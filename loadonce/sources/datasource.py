@@ -34,6 +34,8 @@ from loadonce.sources import sqlite
 log = logging.getLogger(__name__)
 
 FORMAT = "loadonce"
+# Arrow data a unit reads ahead before it waits for the target's write lock.
+DEFAULT_PREFETCH_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -85,6 +87,7 @@ class UnitWriter(DataSourceArrowWriter):
         self.on_duplicate = options.get("on_duplicate", "skip")
         # Units found committed before the job started; their rows were filtered out of its input.
         self.skipped_units = set(json.loads(options.get("skipped_units") or "[]"))
+        self.prefetch_bytes = int(options.get("prefetch_bytes") or DEFAULT_PREFETCH_BYTES)
         # Rows each unit must receive before it may commit (absent when units are physical partitions).
         expected = json.loads(options.get("expected_rows") or "null")
         self.expected_rows = None if expected is None else {int(k): v for k, v in expected.items()}
@@ -105,13 +108,16 @@ class UnitWriter(DataSourceArrowWriter):
 
         if unit in self.skipped_units:
             return UnitReceipt(unit, 0, "skipped", None, 0)
+        # Read and convert a bounded first part of the unit before taking the database's write lock, so
+        # units waiting for the lock still do their share of the transfer work.
+        head = self._prefetch(iterator, data_idx, unit_idx, unit)
         conn = sqlite.connect(self.url)
         level = None
         try:
             level = sqlite.begin(conn, self.isolation)
             if self.guard == "ledger" and not self._claim(conn, unit):
-                return self._duplicate(conn, unit, level, self._count(iterator, unit_idx, unit))
-            rows, trips = self._send(conn, sql, iterator, data_idx, unit_idx, unit)
+                return self._duplicate(conn, unit, level, len(head) + self._count(iterator, unit_idx, unit))
+            rows, trips = self._send(conn, sql, head, iterator, data_idx, unit_idx, unit)
             if self.expected_rows is not None and rows != self.expected_rows.get(unit, 0):
                 raise RuntimeError(f"unit {unit} received {rows} rows but holds {self.expected_rows.get(unit, 0)}; "
                                    "not committing a partial unit")
@@ -181,23 +187,45 @@ class UnitWriter(DataSourceArrowWriter):
             n += batch.num_rows
         return n
 
-    def _send(self, conn, sql: str, iterator, data_idx, unit_idx, unit: int) -> tuple[int, int]:
-        """Send the unit's rows in round trips of exactly ``batchsize`` rows (the last may be short)."""
-        pending: list[tuple] = []
-        rows = trips = 0
-        size = self.batchsize
+    def _prefetch(self, iterator, data_idx, unit_idx, unit: int) -> list[tuple]:
+        """Rows of the unit's first Arrow batches, up to about ``prefetch_bytes`` of Arrow data."""
+        head: list[tuple] = []
+        seen = 0
+        if self.prefetch_bytes <= 0:
+            return head
         for batch in iterator:
             self._check_unit(batch, unit_idx, unit)
-            cols = [_storable(batch.column(i)) for i in data_idx]
-            pending.extend(zip(*cols))
-            rows += batch.num_rows
+            head.extend(zip(*[_storable(batch.column(i)) for i in data_idx]))
+            seen += batch.nbytes
+            if seen >= self.prefetch_bytes:
+                break
+        return head
+
+    def _send(self, conn, sql: str, head: list[tuple], iterator, data_idx, unit_idx,
+              unit: int) -> tuple[int, int]:
+        """Send ``head`` and then the rest of the unit in round trips of exactly ``batchsize`` rows (the last
+        may be short)."""
+        pending: list[tuple] = head
+        rows = len(head)
+        trips = 0
+        size = self.batchsize
+
+        def flush(pending: list[tuple]) -> list[tuple]:
+            nonlocal trips
             start = 0
             while len(pending) - start >= size:
                 sqlite.executemany(conn, sql, pending[start:start + size])
                 start += size
                 trips += 1
-            if start:
-                pending = pending[start:]
+            return pending[start:] if start else pending
+
+        pending = flush(pending)
+        for batch in iterator:
+            self._check_unit(batch, unit_idx, unit)
+            cols = [_storable(batch.column(i)) for i in data_idx]
+            pending.extend(zip(*cols))
+            rows += batch.num_rows
+            pending = flush(pending)
         if pending:
             sqlite.executemany(conn, sql, pending)
             trips += 1
