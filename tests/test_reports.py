@@ -123,7 +123,7 @@ def test_stream_counts_survive_a_restart(spark, odd, tmp_path):
         for path in part:
             shutil.copy(path, source)
         streaming.monitor_runs(spark, source, df.schema, out, ck).awaitTermination()
-    assert diff(streaming.latest_snapshot(spark, out), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
+    assert diff(streaming.latest_counts(spark, out, streaming.RUN_KEYS), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
 
 
 def test_stream_ledger_compacts_and_survives_a_restart(spark, odd, tmp_path, monkeypatch):
