@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
@@ -46,27 +47,30 @@ def ensure_ready(spark: SparkSession) -> None:
         _ready.add(session)
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor share, as a URI for Spark's readers and writers.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); only when neither is set is a local one created and installed,
-    as in single-machine runs.
+    It is the context's checkpoint folder, which ``spark.checkpoint.dir`` names. Only a session whose executors
+    run on this machine gets a local folder when none is set; elsewhere each executor would write to its own disk.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-        else:
+        if not base:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             base = tempfile.mkdtemp(prefix="loadonce-checkpoints-")
-            spark.sparkContext.setCheckpointDir(base)
-            base = spark.sparkContext.getCheckpointDir() or base
+        context.setCheckpointDir(base)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A fresh local path for SQLite files under the shared folder, which has to be mounted on every machine."""
+    base = shared_folder(spark)
     if base.startswith("file:"):
-        base = base[len("file:"):]
-        while base.startswith("//"):
-            base = base[1:]
+        base = "/" + base[len("file:"):].lstrip("/")
+    if "://" in base or not base.startswith("/"):
+        raise ValueError(f"SQLite files need a mounted folder; spark.checkpoint.dir is {base}")
     path = os.path.join(base, "loadonce-" + uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    os.makedirs(path)
     return path
