@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = B
         yield batch.slice(start)
 
 
+def in_chunks(texts: Iterable[bytes | None], score: Callable[[list[bytes]], np.ndarray], limit: int = BATCH_BYTES // 2) -> np.ndarray:
+    """``score`` over lists of texts of about ``limit`` bytes, put together again; a null text counts as empty."""
+    out, held, size = [np.zeros(0)], [], 0
+    for text in texts:
+        held.append(text or b"")
+        size += len(held[-1])
+        if size >= limit:
+            out.append(score(held))
+            held, size = [], 0
+    return np.concatenate([*out, score(held)] if held else out)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the cluster's shared checkpoint folder and read it back.
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadonce.llm import packing, tokens
+from loadonce.llm import packing, quality, simhash, tokens, toxicity
+from loadonce.llm.common import id_remainder
 from loadonce.sources.tables import read
 
 SEQUENCE_TOKENS = 1024
@@ -17,6 +18,28 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled ones is held out of training, to measure accuracy on."""
+    held_out = id_remainder("doc_id", 5) == 0
+    docs = read(spark, data_dir, "documents", ["doc_id", "text"])
+    model = toxicity.fit(docs, read(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~held_out))
+    scored = toxicity.score_documents(docs, model, score_column="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether its language accepts it."""
+    docs = read(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    trusted = read(spark, data_dir, "labels", ["doc_id", "quality"]).where("quality = 1")
+    return quality.judge(docs, trusted, prefix="").drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents", ["doc_id", "text"]), shingle_words=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = tokens.count_tokens(read(spark, data_dir, "documents", ["doc_id", "text"]), _tokenizer())
