@@ -173,32 +173,48 @@ def add_bits(docs: DataFrame, model: DataFrame, order: int, text: Column, name:
     return docs
 
 
-def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, order: int = ORDER, id_column: str = "doc_id",
-          text_column: str = "text", lang_column: str = "lang", prefix: str = "quality_") -> DataFrame:
-    """``docs`` with columns perplexity, threshold and accepted, each name led by ``prefix``.
-
-    ``trusted`` has the ids of documents known to be good. Four fifths of them, by a hash of the id, train the model;
-    the rest, which it has not seen, set each language's threshold: the ``quantile`` of their perplexities. A document
-    above its language's threshold is not accepted. Languages without such documents, null among them, take the
-    threshold over all languages. Perplexity is per byte; an empty or null text has none and is accepted, as is
-    everything when nothing is trusted. Every row is kept; columns of the three names are replaced.
+def _held_out() -> Column:
+    """Trusted documents that set thresholds and so take no part in training: a fifth, by a hash of the id."""
+    return id_remainder("trusted id", 5) == 0
+
+
+def _ids(trusted: DataFrame, id_column: str) -> DataFrame:
+    return trusted.select(F.col(id_column).alias("trusted id")).where("`trusted id` is not null").distinct()
+
+
+def add_perplexity(docs: DataFrame, trusted: DataFrame, order: int = ORDER, name: str = "perplexity", id_column: str = "doc_id",
+                   text_column: str = "text") -> DataFrame:
+    """``docs`` with the perplexity per byte of each whole text under a model of the trusted documents among them.
+
+    ``trusted`` has the ids of documents known to be good; a fifth of them is left for ``judge``. An empty or null text
+    has no perplexity. Every row is kept; a column already called ``name`` is replaced.
     """
     ready(docs.sparkSession)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
-    good = trusted.select(F.col(id_column).alias("trusted id")).where("`trusted id` is not null").distinct()
-    tests = id_remainder("trusted id", 5) == 0
-    known = docs.select(F.col(id_column).alias("trusted id"), text.alias("text")).join(good.where(~tests), "trusted id", "left_semi")
+    # Ids of trusted documents grow with the corpus, so they meet the texts in a shuffle at any size.
+    good = _ids(trusted, id_column).where(~_held_out()).hint("shuffle_hash")
+    known = docs.select(F.col(id_column).alias("trusted id"), text.alias("text")).join(good, "trusted id", "left_semi")
     model = kneser_ney(count_ngrams(known.select("text"), order), order)
-    spent, size = f"{prefix}bits", F.octet_length(text)
+    spent, size = "bits of the text", F.octet_length(text)
     scored = add_bits(docs, model, order, text, spent)
-    scored = scored.withColumn(f"{prefix}perplexity", F.when(size > 0, F.pow(F.lit(2.0), F.col(spent) / size))).drop(spent)
-    scored = written(scored, "judged")
-    heard = scored.select(F.col(id_column).alias("trusted id"), F.col(lang_column).alias("of"), F.col(f"{prefix}perplexity").alias("x"))
-    heard = heard.join(good.where(tests), "trusted id", "left_semi").where("x is not null")
+    return scored.withColumn(name, F.when(size > 0, F.pow(F.lit(2.0), F.col(spent) / size))).drop(spent)
+
+
+def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.999, perplexity: str = "perplexity", threshold: str = "threshold",
+          accepted: str = "accepted", id_column: str = "doc_id", lang_column: str = "lang") -> DataFrame:
+    """``scored`` with its language's threshold and whether the document's perplexity is within it.
+
+    A language's threshold is the ``quantile`` of the perplexities of its trusted documents that the model has not
+    seen. Languages without any, null among them, take the threshold over all languages. Documents without a
+    perplexity are accepted, as is everything when nothing is trusted. ``scored`` is read twice, so write it first.
+    """
+    heard = scored.select(F.col(id_column).alias("trusted id"), F.col(lang_column).alias("of"), F.col(perplexity).alias("x"))
+    heard = heard.join(_ids(trusted, id_column).where(_held_out()), "trusted id", "left_semi").where("x is not null")
     limit = F.percentile_approx("x", F.lit(quantile), F.lit(10000))
     overall = heard.agg(limit).first()[0]
-    by_lang = heard.where("of is not null").groupBy("of").agg(limit.alias("limit"))
-    value, threshold = F.col(f"{prefix}perplexity"), F.coalesce("limit", F.lit(overall).cast("double"))
-    return scored.join(by_lang, F.col(lang_column) == F.col("of"), "left").select(
-        *scored.columns, threshold.alias(f"{prefix}threshold"),
-        F.coalesce(value <= threshold, F.lit(True)).alias(f"{prefix}accepted"))
+    by_lang = heard.where("of is not null").groupBy(F.col("of").alias("lang of the limit")).agg(limit.alias("limit of the lang"))
+    most = F.coalesce("limit of the lang", F.lit(overall).cast("double"))
+    columns = [c for c in scored.columns if c not in (threshold, accepted)]
+    return scored.join(by_lang, F.col(lang_column) == F.col("lang of the limit"), "left").select(
+        *(F.col(f"`{c}`") for c in columns), most.alias(threshold),
+        F.coalesce(F.col(f"`{perplexity}`") <= most, F.lit(True)).alias(accepted))

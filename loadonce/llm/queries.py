@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadonce.llm import packing, quality, simhash, tokens, toxicity
-from loadonce.llm.common import id_remainder
+from loadonce.llm.common import id_remainder, written
 from loadonce.sources.tables import read
 
 SEQUENCE_TOKENS = 1024
@@ -31,7 +31,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good, and whether its language accepts it."""
     docs = read(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     trusted = read(spark, data_dir, "labels", ["doc_id", "quality"]).where("quality = 1")
-    return quality.judge(docs, trusted, prefix="").drop("text")
+    return quality.judge(written(quality.add_perplexity(docs, trusted).drop("text"), "perplexities"), trusted)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
