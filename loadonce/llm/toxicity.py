@@ -96,7 +96,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 1e-6) / scale, float(w[1])
 
 
-def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 6, rate: float = 16,
+def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 12, rate: float = 16,
           seed: int = 7) -> ToxicityModel:
     """Learn embeddings and softmax together from labelled texts.
 
@@ -126,8 +126,9 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 6,
         chosen = random.permutation(np.flatnonzero(use))
         share = toxic[owner[chosen]].mean()
         balance = np.where(toxic[owner] == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
-        for at in range(0, len(chosen), 256):
-            batch = chosen[at:at + 256]
+        step = int(np.clip(len(chosen) // 64, 16, 256))  # few texts still make enough steps
+        for at in range(0, len(chosen), step):
+            batch = chosen[at:at + step]
             grams = list(gram_buckets(data[starts[batch][:, None] + np.arange(width)]))
             number = np.maximum(sum(inside.sum(axis=1) for _, inside in grams), LEAST)
             weight = vectors @ row
