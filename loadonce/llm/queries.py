@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadonce.llm import packing, quality, simhash, tokens, toxicity
+from loadonce.llm import leaks, packing, pages, quality, shards, simhash, suffix_tree, tokens, toxicity, vectors
 from loadonce.llm.common import id_remainder, written
 from loadonce.sources.tables import read
 
 SEQUENCE_TOKENS = 1024
+SHARD_BYTES = 64 << 20
 
 
 def _tokenizer() -> str:
@@ -34,12 +35,43 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(written(quality.add_perplexity(docs, trusted).drop("text"), "perplexities"), trusted)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the similarity of the document's best passage."""
+    return leaks.find_leaks(read(spark, data_dir, "documents", ["doc_id", "text"]), read(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents", ["doc_id", "text"]), shingle_words=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    found = pages.extract(read(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document, by single words and by a suffix tree; a seventh is held out of training."""
+    held_out = id_remainder("doc_id", 7) == 2
+    found = suffix_tree.log_probabilities(read(spark, data_dir, "documents", ["doc_id", "text"]), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        F.col("base").alias("base_score"), "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, by extendible hashing into shards of at most 64 MB of text."""
+    docs = read(spark, data_dir, "documents", ["doc_id", "text"])
+    sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    return shards.assign(sized, F.col("n_bytes"), SHARD_BYTES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector, searched among all others."""
+    return vectors.nearest(read(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 100 == 0, k=10)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = tokens.count_tokens(read(spark, data_dir, "documents", ["doc_id", "text"]), _tokenizer())
