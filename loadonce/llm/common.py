@@ -50,14 +50,16 @@ def in_chunks(texts: Iterable[bytes | None], score: Callable[[list[bytes]], np.n
     return np.concatenate([*out, score(held)] if held else out)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder in the cluster's shared checkpoint folder and read it back.
 
-    Cuts the lineage: what is lost with an executor is read again, not computed again.
+    Cuts the lineage: what is lost with an executor is read again, not computed again. Readers hold a row group at a
+    time, so tables whose rows take megabytes need few rows in each: ``group_rows``.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", group_rows) if group_rows else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

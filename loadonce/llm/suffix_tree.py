@@ -7,10 +7,11 @@ considered, so the tree stays small however large the corpus is; word counts, wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -22,58 +23,67 @@ from loadonce.llm.quality import HashTable
 BLOCK_BYTES = 8 << 20
 CONTEXT_WORDS = 3
 #: Share of all tokens that a phrase must make up to take part in the tree, and the share its count may fall short by.
-SUPPORT, ERROR = 1e-5, 1e-6
+SUPPORT, ERROR = 1e-5, 3e-6
 #: Tokens counted together at least; rarer phrases than ERROR of them are not passed on.
-GROUP_TOKENS = 1 << 21
+GROUP_TOKENS = 1 << 20
+#: Words that a task counts at once, each once for every block that has it.
+PART_WORDS = 1 << 20
 #: Nats by which a context must explain the words after it better than its shorter states do, and the same per word.
 LEAST_GAIN, LEAST_DIVERGENCE = 10.0, 0.01
 #: Weight of the shorter states' prediction in a state's own, in words.
 PRIOR = 2.0
 END = xxhash.xxh64_intdigest(b"")
+#: An odd number that spreads the bits of what it multiplies.
+MIX = 0x9E3779B97F4A7C15
 
-BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, lengths binary, tokens binary, words binary"
+BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, lengths binary, tokens binary, words binary, kinds bigint"
 RESULT = "id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents (id, text, train) as blocks of token numbers, with the hash of each word that a block has."""
+    """Documents (id, text, train) as blocks of token numbers, with the hash of each of the block's ``kinds`` of words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
         for batch in small_batches(batches, "text", BLOCK_BYTES):
-            number: dict[bytes, int] = {b"": 0}
-            tokens, lengths = [], []
-            for text in batch.column("text").to_pylist():
-                words = (text or b"").lower().split()
+            hashes, lengths = [], []
+            for text in batch.column("text"):
+                words = text.as_py().lower().split()
+                hashes += [np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), [END]]
                 lengths.append(len(words) + 1)
-                tokens.append(np.array([*(number.setdefault(w, len(number)) for w in words), 0], np.int32))
-            words = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
-            row = {"block": [block], "ids": [batch.column("id").to_pylist()], "train": [batch.column("train").to_pylist()],
-                   "lengths": [np.array(lengths, np.int32).tobytes()], "tokens": [np.concatenate(tokens).tobytes()],
-                   "words": [words.tobytes()]}
-            types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types)], list(row))
+            numbers, words = pd.factorize(np.concatenate(hashes, dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block]), pa.array([batch.column("ids").to_pylist()], pa.list_(pa.int64())),
+                pa.array([batch.column("train").to_pylist()], pa.list_(pa.bool_())), pa.array([np.array(lengths, np.int32).tobytes()]),
+                pa.array([numbers.astype(np.int32).tobytes()]), pa.array([words.tobytes()]), pa.array([len(words)])],
+                ["block", "ids", "train", "lengths", "tokens", "words", "kinds"])
             block += 1
 
     return docs.mapInArrow(encode, BLOCKS)
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Token numbers, each one's document in the block, whether it is for training, and the words' hashes."""
-    lengths = np.frombuffer(row["lengths"], np.int32)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    return (np.frombuffer(row["tokens"], np.int32), owner, np.array(row["train"], bool)[owner],
-            np.frombuffer(row["words"], np.uint64))
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows with binary values left where they are, read as arrays of 64 or 32 bits."""
+    types = {"words": np.uint64, "n": np.int64}
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield {name: np.frombuffer(value.as_buffer(), types.get(name, np.int32)) if pa.types.is_binary(value.type) else value.as_py()
+                   for name, value in zip(batch.schema.names, (column[row] for column in batch.columns))}
+
+
+def _owners(row: dict) -> np.ndarray:
+    """The document in the block that each token belongs to."""
+    return np.repeat(np.arange(len(row["lengths"])), row["lengths"])
 
 
 def phrases(words: np.ndarray, length: int) -> np.ndarray:
     """Code of the ``length`` words that end at each place; phrases of different lengths have different codes."""
-    code = np.full(len(words), length, np.uint64)
+    code = np.full(len(words), length * MIX % 2 ** 64, np.uint64)
     for back in range(length - 1, -1, -1):
         moved = words[:len(words) - back]
-        code[back:] = (code[back:] ^ moved) * np.uint64(0x9E3779B97F4A7C15)
+        code[back:] = (code[back:] ^ moved) * np.uint64(MIX)
         code ^= code >> np.uint64(29)
     return code.view(np.int64) & np.int64(2 ** 62 - 1)
 
@@ -91,15 +101,20 @@ def _frequent(groups: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """
     words, place = (np.concatenate(part) for part in zip(*groups))
     at, out, drop = np.arange(len(words)), [], int(len(words) * ERROR)
+    shorter, often = np.zeros(len(words), np.int64), np.ones(len(words), bool)
     for length in range(1, CONTEXT_WORDS + 2):
-        at = at[place[at] >= length - 1]
+        at = at[(place[at] >= length - 1) & often[at - 1]]  # both shorter phrases in a frequent one are frequent
         code = phrases(words, length)
-        gram, first, inverse, n = np.unique(code[at], return_index=True, return_inverse=True, return_counts=True)
-        often, first = n > drop, at[first]
-        context = phrases(words, length - 1)[first - 1] if length > 1 else np.zeros(len(first), np.int64)
-        shorter = phrases(words, length - 1)[first] if length > 1 else np.zeros(len(first), np.int64)
-        out.append((np.full(len(gram), length)[often], gram[often], context[often], shorter[often], n[often]))
-        at = at[often[inverse]]
+        number, gram = pd.factorize(code[at])
+        n = np.bincount(number, minlength=len(gram))
+        first = np.empty(len(gram), np.int64)
+        first[number] = at
+        kept = n > drop
+        first, context = first[kept], first[kept] - (length > 1)
+        out.append((np.full(len(first), length), gram[kept], shorter[context], shorter[first], n[kept]))
+        at, shorter = at[kept[number]], code
+        often = np.zeros(len(words), bool)
+        often[at] = True
     names = ("length", "gram", "context", "shorter", "n")
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)], names)
 
@@ -113,24 +128,64 @@ def _count_phrases(blocks: DataFrame, tokens: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, held = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                numbers, owner, train, words = _unpack(row)
-                if train.any():
-                    groups.append((words[numbers[train]], _places(owner[train])))
-                    held += len(groups[-1][0])
-                if held >= 2 * GROUP_TOKENS:
-                    yield _frequent(groups)
-                    groups, held = [], 0
+        for row in _rows(batches):
+            owner = _owners(row)
+            train = np.array(row["train"], bool)[owner]
+            if train.any():
+                groups.append((row["words"][row["tokens"][train]], _places(owner[train])))
+                held += len(groups[-1][0])
+            if held >= GROUP_TOKENS:
+                yield _frequent(groups)
+                groups, held = [], 0
         if groups:
             yield _frequent(groups)
 
-    few = blocks.select("train", "lengths", "tokens", "words").coalesce(max(1, tokens // GROUP_TOKENS))
+    few = blocks.select("train", "lengths", "tokens", "words").coalesce(max(1, tokens // (2 * GROUP_TOKENS)))
     found = few.mapInArrow(count, "length bigint, gram bigint, context bigint, shorter bigint, n bigint")
     least = max(5, int(tokens * SUPPORT))
     return found.groupBy("length", "gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
+def _parts(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of a block's words in which those of each part lie together, and where each part begins and ends."""
+    part = (words % np.uint64(parts)).astype(np.int64)
+    return np.argsort(part, kind="stable"), np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
+
+
+def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
+    """(block, part, n, tokens, kinds): for each part of a block's words their counts in all training texts.
+
+    ``tokens`` and ``kinds``, summed over all rows, are the number of training tokens and of different ones. Words are
+    dealt to parts by hash, many to a row. A block has a word once at most, so even the most frequent word brings no
+    more than one entry for each block to its part.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words = row["words"]
+            own = np.bincount(row["tokens"][np.array(row["train"], bool)[_owners(row)]], minlength=len(words))
+            order, edge = _parts(words, parts)
+            words, own = words[order], own[order].astype(np.int64)
+            held = np.flatnonzero(np.diff(edge))
+            cut = lambda values: pa.array([values[edge[p]:edge[p + 1]].tobytes() for p in held], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), row["block"])), pa.array(held), cut(words), cut(own)],
+                                             ["block", "part", "words", "n"])
+
+    def add(group: pa.Table) -> pa.Table:
+        rows = list(_rows(group.to_batches()))
+        number, kinds = pd.factorize(np.concatenate([r["words"] for r in rows]))
+        total = np.zeros(len(kinds), np.int64)
+        np.add.at(total, number, np.concatenate([r["n"] for r in rows]))
+        ends = np.cumsum([len(r["words"]) for r in rows])
+        first = np.arange(len(rows)) == 0
+        return pa.table({"block": group.column("block"), "part": group.column("part"),
+                         "n": pa.array([total[part].tobytes() for part in np.split(number, ends[:-1])], pa.binary()),
+                         "tokens": first * total.sum(), "kinds": first * np.count_nonzero(total)})
+
+    dealt = blocks.select("block", "train", "lengths", "tokens", "words").mapInArrow(deal, "block bigint, part bigint, words binary, n binary")
+    return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, n binary, tokens bigint, kinds bigint")
+
+
 @dataclass
 class SuffixTree:
     """States by context code with the share left to shorter states, and next words with their own share."""
@@ -163,7 +218,8 @@ def build(grams: dict[str, np.ndarray], tokens: int, kinds: int) -> SuffixTree:
             share = here["n"] / (total + PRIOR)[state]
             better = share + rest[state] * p
             gain = np.bincount(state, weights=here["n"] * np.log(better / p), minlength=len(context)) + (total - told) * np.log(rest)
-            kept = (gain >= LEAST_GAIN) & (gain >= LEAST_DIVERGENCE * total)
+            chance = np.bincount(state, minlength=len(context))  # what counts gain by fitting their own noise, at most
+            kept = (gain >= LEAST_GAIN + chance) & (gain >= LEAST_DIVERGENCE * total)
             states.append((context[kept], rest[kept]))
             followers.append((here["gram"][kept[state]], share[kept[state]]))
             p = np.where(kept[state], better, p)
@@ -202,40 +258,30 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
     looked up once a block rather than once a token.
     """
     spark = ready(docs.sparkSession)
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
+    rows = docs.select(F.col(id_column).cast("bigint").alias("ids"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text"))
-    blocks = written(_blocks(rows), "token-blocks")
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                numbers, _, train, words = _unpack(row)
-                n = np.bincount(numbers[train], minlength=len(words))
-                yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "block": np.full(len(words), row["block"]),
-                                                  "number": np.arange(len(words), dtype=np.int32), "n": n.astype(np.int64)})
-
-    used = blocks.select("block", "train", "lengths", "tokens", "words").mapInArrow(words, "word bigint, block bigint, number int, n bigint")
-    counts = written(used.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    blocks = written(_blocks(rows), "token-blocks", group_rows=4)
+    parts = (blocks.agg(F.sum("kinds")).first()[0] or 0) // PART_WORDS + 1
+    counts = written(_count_words(blocks, parts), "word-counts")
+    tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     grams = _count_phrases(blocks, tokens).toArrow()
     tree = build({name: grams.column(name).to_numpy() for name in grams.column_names}, tokens, kinds)
     shared = spark.sparkContext.broadcast(tree)
 
     def apply(held: pa.Table, known: pa.Table) -> pa.Table:
         states, followers = HashTable(*shared.value.states), HashTable(*shared.value.followers)
-        out = []
-        for row in held.to_pylist():
-            numbers, owner, _, words = _unpack(row)
-            count = np.zeros(len(words))
-            count[known.column("number").to_numpy()] = known.column("n").to_numpy()
-            count = count[numbers]
-            root = (count + 1) / (tokens + kinds + 1)
-            total = lambda x: np.bincount(owner, weights=x, minlength=len(row["ids"]))
-            out.append(pa.table({
-                "id": pa.array(row["ids"], pa.int64()), "n_tokens": np.bincount(owner), "n_known": total(count > 0).astype(np.int64),
-                "base": total(np.log10(root)), "score": total(score(words[numbers], owner, root, states, followers))}))
-        return pa.concat_tables(out)
-
-    asked = used.select("word", "block", "number").join(counts, "word").select("block", "number", "n")
-    found = blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(apply, RESULT)
+        row, = _rows(held.to_batches())
+        words, owner = row["words"], _owners(row)
+        count = np.empty(len(words))
+        order, _ = _parts(words, parts)
+        count[order] = np.concatenate([part["n"] for part in sorted(_rows(known.to_batches()), key=lambda part: part["part"])])
+        count = count[row["tokens"]]
+        root = (count + 1) / (tokens + kinds + 1)
+        total = lambda x: np.bincount(owner, weights=x, minlength=len(row["ids"]))
+        return pa.table({
+            "id": pa.array(row["ids"], pa.int64()), "n_tokens": row["lengths"].astype(np.int64), "n_known": total(count > 0).astype(np.int64),
+            "base": total(np.log10(root)), "score": total(score(words[row["tokens"]], owner, root, states, followers))})
+
+    texts = blocks.select("block", "ids", "lengths", "tokens", "words").groupBy("block")
+    found = texts.cogroup(counts.select("block", "part", "n").groupBy("block")).applyInArrow(apply, RESULT)
     return found.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base", "score")

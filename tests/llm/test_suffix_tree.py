@@ -37,9 +37,20 @@ def test_counts_and_base_scores_on_documents(spark, small, monkeypatch):
     assert sum(r.score - r.base for r in found if held_out(r.doc_id)) > 0
 
 
+def tree_of(docs):
+    """The suffix tree of documents whose words are numbers, with the count of each word."""
+    words = np.array([w for d in docs for w in (*d, 0)], np.uint64)
+    owner = np.repeat(np.arange(len(docs)), [len(d) + 1 for d in docs])
+    batch = suffix_tree._frequent([(words, suffix_tree._places(owner))])
+    grams = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+    grams = {name: column[grams["n"] >= 5] for name, column in grams.items()}
+    count = Counter(words.tolist())
+    return suffix_tree.build(grams, len(words), len(count)), count, len(words), len(count)
+
+
 @pytest.fixture(scope="module")
 def learned():
-    """A corpus in which one phrase often follows its first word, and its tree. Words are numbers."""
+    """A corpus in which one phrase often follows its first word, and its tree."""
     rng = random.Random(1)
     docs = []
     for _ in range(400):
@@ -47,14 +58,8 @@ def learned():
         for _ in range(3):
             at = rng.randrange(50)
             words[at:at] = [1, 2, 3, 4]
-        docs.append([*words, 0])
-    words = np.array([w for d in docs for w in d], np.uint64)
-    owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    batch = suffix_tree._frequent([(words, suffix_tree._places(owner))])
-    grams = {name: batch.column(name).to_numpy() for name in batch.schema.names}
-    grams = {name: column[grams["n"] >= 5] for name, column in grams.items()}
-    kinds, count = len(set(words.tolist())), Counter(words.tolist())
-    return suffix_tree.build(grams, len(words), kinds), count, len(words), kinds
+        docs.append(words)
+    return tree_of(docs)
 
 
 def test_next_word_probabilities_add_up_to_one(learned):
@@ -70,11 +75,13 @@ def test_next_word_probabilities_add_up_to_one(learned):
 
 
 def test_contexts_are_kept_only_where_they_tell_something(learned):
-    tree, count, total, kinds = learned
-    state = HashTable(*tree.states)
+    state = HashTable(*learned[0].states)
     code = lambda *words: suffix_tree.phrases(np.array(words, np.uint64), len(words))[-1:]
     assert state.get(code(1))[1].all() and state.get(code(3))[1].all()
-    assert not any(state.get(code(w))[1].any() for w in range(10, 61))
+    assert not state.get(code(1, 2))[1].any()  # after 2 comes 3, whatever was before
+    rng = random.Random(2)
+    tree, *_ = tree_of([[rng.randint(10, 60) for _ in range(5000)] for _ in range(5)])
+    assert len(tree.states[0]) == 0  # words drawn independently
 
 
 def test_odd_rows(spark):
