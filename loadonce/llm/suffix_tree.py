@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loadonce.llm.common import ready, small_batches, written
 from loadonce.llm.quality import HashTable
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CONTEXT_WORDS = 3
 #: Share of all tokens that a phrase must make up to take part in the tree, and the share its count may fall short by.
 SUPPORT, ERROR = 1e-5, 3e-6
