@@ -6,11 +6,11 @@ the unit's own transaction into a table keyed uniquely on
 ``(target, job_id, unit_id)``, so a retried task, a rerun job or a concurrent
 duplicate run cannot store a unit twice.
 
-Given a ``job_id``, units are derived from row content (a hash of ``keys`` or a
-caller's ``unit_expr``) and pinned to partitions with ``repartitionById``, so a
-rerun sees the same units and finishes only the missing ones.  Without one, a
-fresh id is generated and the physical partitions are the units, which protects
-against task retries only.
+Given a ``job_id``, ``keys`` or a unit expression, units are derived from row
+content and pinned to partitions with ``repartitionById``, so a rerun with the
+same job id sees the same units and finishes only the missing ones.  Otherwise
+the physical partitions are the units.  Without a job id a fresh one is
+generated, which protects against task retries only.
 """
 
 from __future__ import annotations
@@ -43,6 +43,11 @@ def jobs_table(ledger: str) -> str:
     return ledger + "_jobs"
 
 
+def digests_table(ledger: str) -> str:
+    """Table with a digest of each committed unit's rows, beside the ledger."""
+    return sqlite.digests_table(ledger)
+
+
 def normalise_isolation(value: str | None) -> str:
     level = DEFAULT_ISOLATION if value is None else value.strip().upper()
     if level not in sqlite.LEVELS:
@@ -92,6 +97,9 @@ def ensure_ledger(url: str, ledger: str = DEFAULT_LEDGER) -> bool:
                              "markers would not stop duplicates")
         conn.execute(f"CREATE TABLE IF NOT EXISTS {sqlite.quote(jobs_table(ledger))} (target TEXT NOT NULL, "
                      "job_id TEXT NOT NULL, units INTEGER NOT NULL, layout TEXT NOT NULL, UNIQUE (target, job_id))")
+        conn.execute(f"CREATE TABLE IF NOT EXISTS {sqlite.quote(digests_table(ledger))} (target TEXT NOT NULL, "
+                     "job_id TEXT NOT NULL, unit_id INTEGER NOT NULL, digest BIGINT NOT NULL, "
+                     "UNIQUE (target, job_id, unit_id))")
         return created
 
 
@@ -108,32 +116,55 @@ def pin_layout(url: str, ledger: str, target: str, job_id: str, units: int, layo
                             f"this run asks for {units} units with layout {layout}")
 
 
-def committed_units(url: str, ledger: str, target: str, job_id: str) -> dict[int, int | None]:
-    """Units of a job that already have a marker, with their row counts (at most ``units`` rows)."""
+def committed_units(url: str, ledger: str, target: str, job_id: str) -> dict[int, tuple[int | None, int | None]]:
+    """Units of a job that already have a marker, with the count and digest of their rows (at most ``units`` entries)."""
     with closing(sqlite.connect(url)) as conn:
-        rows = conn.execute(f"SELECT unit_id, row_count FROM {sqlite.quote(ledger)} WHERE target = ? AND job_id = ?",
-                            (target, job_id)).fetchall()
-    return {u: n for u, n in rows}
+        rows = conn.execute(
+            f"SELECT m.unit_id, m.row_count, d.digest FROM {sqlite.quote(ledger)} m "
+            f"LEFT JOIN {sqlite.quote(digests_table(ledger))} d USING (target, job_id, unit_id) "
+            "WHERE m.target = ? AND m.job_id = ?", (target, job_id)).fetchall()
+    return {unit: (count, digest) for unit, count, digest in rows}
 
 
-def unit_row_counts(df: DataFrame) -> dict[int, int]:
-    """Rows per unit of the input.
+def unit_contents(df: DataFrame) -> dict[int, tuple[int, int]]:
+    """Count and digest of the rows in each unit of the input.
 
+    The digest is a sum of row hashes, so the order of rows does not matter.
     One partial aggregate over the unit column (combined map-side, so a large
     unit costs no more than a small one); its result has one row per non-empty
     unit, so only that much reaches the driver.  Each unit's writer commits
     only after receiving exactly this many rows, so a task cut short can never
     commit part of a unit.
     """
-    return {r[0]: r[1] for r in df.groupBy(UNIT_COLUMN).count().collect()}
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != UNIT_COLUMN])
+    # The lower half of each hash: a sum of these cannot overflow below two billion rows in a unit.
+    per_unit = df.groupBy(UNIT_COLUMN).agg(F.count(F.lit(1)), F.sum(row_hash.bitwiseAND(F.lit(0xFFFFFFFF))))
+    return {unit: (count, digest) for unit, count, digest in per_unit.collect()}
+
 
+def check_committed(contents: dict[int, tuple[int, int]], done: dict[int, tuple[int | None, int | None]], job_id: str) -> None:
+    """Refuse a rerun whose committed units now hold other rows."""
+    for unit, (count, digest) in done.items():
+        count_now, digest_now = contents.get(unit, (0, 0))
+        if count not in (None, count_now) or digest not in (None, digest_now):
+            raise InputChanged(f"unit {unit} of job {job_id} was loaded with {count} rows but now holds {count_now} "
+                               "or other values; one job id must mean one fixed input")
 
-def check_committed_counts(counts: dict[int, int], done: dict[int, int | None], job_id: str) -> None:
-    """Refuse a rerun whose committed units now hold other row counts."""
-    for unit, stored in done.items():
-        if stored is not None and counts.get(unit, 0) != stored:
-            raise InputChanged(f"unit {unit} of job {job_id} was loaded with {stored} rows but now holds "
-                               f"{counts.get(unit, 0)}; one job id must mean one fixed input")
+
+def with_units(df: DataFrame, columns: list[str], units: int | None, unit: Column, repeatable: bool) -> DataFrame:
+    """``columns`` of ``df`` and the unit that ``unit`` modulo ``units`` puts each row in.
+
+    A ``repeatable`` load refuses an input that Spark may compute differently
+    the next time (random values, positions in a scan), because a rerun would
+    then lose rows of one unit and store those of another twice.
+    """
+    if not units or units < 1:
+        raise ValueError("units derived from rows need a unit count (units >= 1)")
+    out = df.select(*[F.col(f"`{c}`") for c in columns], F.pmod(unit, F.lit(units)).cast("int").alias(UNIT_COLUMN))
+    if repeatable and not out._jdf.queryExecution().analyzed().deterministic():
+        raise ValueError("a load with a job_id needs rows and units that are the same on every run; this input "
+                         "depends on random values or on how Spark splits it")
+    return out
 
 
 def layout_digest(df_schema: T.StructType, units: int, unit_spec: str) -> str:
@@ -224,23 +255,19 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
     unit_column = ""
     n_units = 0
     skipped: list[int] = []
-    expected: dict[int, int] | None = None
-    if given:
-        if not units or units < 1:
-            raise ValueError("a job_id needs a unit count (units >= 1)")
+    expected: dict[int, tuple[int, int]] | None = None
+    if given or keys or unit_expr is not None:
         spec = str(unit_expr) if unit_expr is not None else "hash:" + ",".join(keys or df.columns)
+        if unit_expr is None:
+            unit_expr = F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
+        out = with_units(source, df.columns, units, unit_expr, repeatable=given)
         if kind == "ledger":
             pin_layout(url, ledger, target_name, job_id, units, layout_digest(df.schema, units, spec))
-        unit_src = unit_expr
-        if unit_expr is None:
-            unit_src = F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
-        out = source.select(*[F.col(f"`{c}`") for c in df.columns],
-                            F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
-        expected = unit_row_counts(out)
+        expected = unit_contents(out)
         if kind == "ledger":
             done = {u: n for u, n in committed_units(url, ledger, target_name, job_id).items() if 0 <= u < units}
             if done:
-                check_committed_counts(expected, done, job_id)
+                check_committed(expected, done, job_id)
                 if dup == "error":
                     raise DuplicateUnit(f"units {sorted(done)} of job {job_id} are already loaded into {target_name}")
                 if len(done) == units:
@@ -259,7 +286,7 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
         "hook_object": dump_object(on_commit) if on_commit is not None else "",
         "job_id": job_id, "target_name": target_name, "ledger": ledger, "units": str(n_units),
         "unit_column": unit_column, "batchsize": str(size), "isolation": level, "on_duplicate": dup,
-        "skipped_units": json.dumps(skipped), "expected_rows": json.dumps(expected),
+        "skipped_units": json.dumps(skipped), "expected": json.dumps(expected),
     }
     out.write.format(FORMAT).mode("append").options(**options).save()
     return job_id
@@ -339,8 +366,6 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
     size = normalise_batchsize(batchsize)
     if not staged.is_url(url):
         raise ValueError(f"staged loads take jdbc: URLs, got {url!r}")
-    if not units or units < 1:
-        raise ValueError("a job_id needs a unit count (units >= 1)")
     spark = df.sparkSession
     if unit_column is not None:
         if unit_expr is not None:
@@ -349,9 +374,10 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
     source = df
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c != unit_column])
     S.check_schema(df.schema)
-    target_name = target_name or table
     props = dict(properties or {})
     spec = str(unit_expr) if unit_expr is not None else "hash:" + ",".join(keys or df.columns)
+    unit = unit_expr if unit_expr is not None else F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
+    out = with_units(source, df.columns, units, unit, repeatable=True)
     layout = layout_digest(df.schema, units, spec)
 
     conn = staged.Connection(spark, url, props)
@@ -359,9 +385,10 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
         stored = conn.table_name(table)
         if stored is None:
             raise ValueError(f"target table {table} does not exist at {url}")
+        target_name = target_name or stored  # one target, however the caller spells it
         target_cols = conn.columns(stored)
         case_sensitive = spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
-        matches = S.match_columns(df.columns, [n for n, _ in target_cols], case_sensitive)
+        matches = S.match_columns(df.columns, [c.name for c in target_cols], case_sensitive)
         ledger_name = staged.ensure_ledger(conn, ledger)
         jobs = conn.table_name(jobs_table(ledger))
         if jobs is None:
@@ -380,26 +407,28 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
         if (int(pinned[0]), str(pinned[1])) != (units, layout):
             raise LayoutChanged(f"job {job_id} on {target_name} was pinned to {pinned[0]} units with layout "
                                 f"{pinned[1]}; this run asks for {units} units with layout {layout}")
-        done = {int(u): (None if n is None else int(n)) for u, n in conn.query(
-            f"SELECT UNIT_ID, ROW_COUNT FROM {staged.quote(ledger_name)} WHERE TARGET = ? AND JOB_ID = ?",
-            [target_name, job_id]) if 0 <= int(u) < units}
+        digests = staged.ensure_digests(conn, digests_table(ledger))
+        number = lambda value: None if value is None else int(value)
+        done = {int(unit): (number(count), number(digest)) for unit, count, digest in conn.query(
+            f"SELECT M.UNIT_ID, M.ROW_COUNT, D.DIGEST FROM {staged.quote(ledger_name)} M "
+            f"LEFT JOIN {staged.quote(digests)} D ON M.TARGET = D.TARGET AND M.JOB_ID = D.JOB_ID "
+            "AND M.UNIT_ID = D.UNIT_ID WHERE M.TARGET = ? AND M.JOB_ID = ?",
+            [target_name, job_id]) if 0 <= int(unit) < units}
     finally:
         conn.close()
 
-    unit_src = unit_expr if unit_expr is not None else F.xxhash64(*[F.col(f"`{c}`") for c in (keys or df.columns)])
-    out = source.select(*[F.col(f"`{c}`") for c in df.columns],
-                        F.pmod(unit_src, F.lit(units)).cast("int").alias(UNIT_COLUMN))
-    expected = unit_row_counts(out)
+    expected = unit_contents(out)
     if done:
-        check_committed_counts(expected, done, job_id)
+        check_committed(expected, done, job_id)
         if dup == "error":
             raise DuplicateUnit(f"units {sorted(done)} of job {job_id} are already loaded into {target_name}")
     todo = [u for u in range(units) if u not in done]
     if not todo:
         return job_id
-    types = dict(target_cols)
-    columns = [(m.source, (m.target, types[m.target])) for m in matches]
-    staged.load_units(spark, out, UNIT_COLUMN, columns, url, stored, ledger_name, target_name, job_id, todo,
+    by_name = {c.name: c for c in target_cols}
+    columns = [(m.source, by_name[m.target]) for m in matches]
+    staged.check_lengths(out.where(F.col(UNIT_COLUMN).isin(todo)), columns)
+    staged.load_units(spark, out, UNIT_COLUMN, columns, url, stored, ledger_name, digests, target_name, job_id, todo,
                       expected, props, size, dup)
     return job_id
 

@@ -117,7 +117,7 @@ def _enc_scalar(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.TimestampType):
         return F.unix_micros(c)
     if isinstance(dt, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return c.cast("string")  # unlike date_format, not by way of the session's time zone
     if isinstance(dt, T.DateType):
         return F.unix_date(c)
     if isinstance(dt, T.DecimalType):

@@ -28,8 +28,14 @@ ATTEMPT_COLUMNS = ["run_id", "unit_id", "attempt", "executor_id", "host", "start
 TOPK_SALT = 64
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per ``(run_id, unit_id, attempt)``; copies are equal in every column."""
+def distinct_attempts(attempts: DataFrame, where: str | None = None) -> DataFrame:
+    """One row per ``(run_id, unit_id, attempt)`` among the attempts that meet ``where``.
+
+    Copies are equal in every column, so the condition can go first: the scan
+    then skips what no report row needs and less is shuffled.
+    """
+    if where is not None:
+        attempts = attempts.where(where)
     return attempts.repartition("run_id").dropDuplicates(ATTEMPT_KEY)
 
 
@@ -42,6 +48,11 @@ def is_outcome(name: str) -> Column:
     return F.coalesce(F.col("outcome") == name, F.lit(False))
 
 
+#: Attempts that committed, in the form that a Parquet scan can filter by; and those whose end was logged too.
+COMMITTED = "outcome = 'committed'"
+COMMITTED_AND_ENDED = "outcome = 'committed' AND ended_at IS NOT NULL"
+
+
 def duration_ms(start: str = "started_at", end: str = "ended_at") -> Column:
     """Milliseconds between two timestamps, as a double (microsecond precision kept)."""
     return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1000.0)
@@ -49,8 +60,7 @@ def duration_ms(start: str = "started_at", end: str = "ended_at") -> Column:
 
 def committed_durations(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Committed, ended attempts with their request's target as given and ``duration_ms``."""
-    att = (distinct_attempts(attempts).where(is_outcome("committed") & F.col("ended_at").isNotNull())
-           .withColumn("duration_ms", duration_ms()))
+    att = distinct_attempts(attempts, COMMITTED_AND_ENDED).withColumn("duration_ms", duration_ms())
     return att.join(requests(runs, ["target"]), "run_id")
 
 
@@ -62,8 +72,9 @@ def clean_attempt_log(attempts: DataFrame) -> DataFrame:
 
 
 def attempt_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempt log with each attempt once, late rows kept."""
-    return clean_attempt_log(tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
+    """The attempt log with each attempt once, late rows kept, written as a table."""
+    clean = clean_attempt_log(tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
+    return tables.write_table(spark, clean, "attempt_log_clean")
 
 
 # --- per request --------------------------------------------------------------
@@ -101,7 +112,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throughput(attempts: DataFrame) -> DataFrame:
-    att = distinct_attempts(attempts).where(is_outcome("committed") & F.col("ended_at").isNotNull())
+    att = distinct_attempts(attempts, COMMITTED_AND_ENDED)
     per_run = att.groupBy("run_id").agg(
         F.coalesce(F.sum("rows_sent"), F.lit(0)).cast("bigint").alias("rows_committed"),
         ((F.unix_micros(F.max("ended_at")) - F.unix_micros(F.min("started_at"))) / F.lit(1e6)).alias("wall_seconds"))
@@ -119,7 +130,7 @@ def double_stores(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Units of unguarded requests committed more than once and the extra rows stored."""
     guard = fold(F.col("guard"))
     unguarded = requests(runs, ["target", "guard"]).where(F.col("guard").isNull() | (guard == "none"))
-    att = distinct_attempts(attempts).where(is_outcome("committed"))
+    att = distinct_attempts(attempts, COMMITTED)
     first = F.min(F.struct(F.col("ended_at"), F.col("attempt"), F.coalesce(F.col("rows_sent"), F.lit(0))
                            .alias("rows")))
     per_unit = att.groupBy("run_id", "unit_id").agg(
@@ -143,15 +154,24 @@ def double_stored_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_stats(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Count, lower median and maximum of committed attempt durations per target.
 
-    ``percentile_disc`` is exact and partially aggregated: each task keeps a
-    value-to-count map, so a hot target costs one map of distinct durations in
-    the final merge, never a sort of all its rows in one task.
+    Durations are counted per value, then per second. Running totals over a
+    target's seconds show which second holds the middle attempt, and only the
+    durations in that second (at most a million different ones, as timestamps
+    have microseconds) are ranked. No task holds a whole target.
     """
-    att = committed_durations(runs, attempts)
-    return att.groupBy("target").agg(
-        F.count(F.lit(1)).alias("n_attempts"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").alias("median_ms"),
-        F.max("duration_ms").alias("max_ms"))
+    values = committed_durations(runs, attempts).groupBy("target", "duration_ms").agg(F.count(F.lit(1)).alias("n"))
+    values = values.withColumn("second", F.floor(F.col("duration_ms") / 1000))
+    seconds = values.groupBy("target", "second").agg(F.sum("n").alias("n"), F.max("duration_ms").alias("longest"))
+    of_target = Window.partitionBy("target")
+    seconds = seconds.select(
+        "target", "second", F.sum("n").over(of_target.orderBy("second")).alias("upto"), F.col("n").alias("inside"),
+        F.sum("n").over(of_target).alias("n_attempts"), F.max("longest").over(of_target).alias("max_ms"))
+    middle = F.ceil(F.col("n_attempts") / 2)
+    seconds = seconds.where((F.col("upto") >= middle) & (F.col("upto") - F.col("inside") < middle))
+    ranked = values.join(seconds, ["target", "second"]).withColumn(
+        "rank", F.col("upto") - F.col("inside") + F.sum("n").over(of_target.orderBy("duration_ms")))
+    return ranked.where(F.col("rank") >= middle).groupBy("target").agg(
+        F.first("n_attempts").alias("n_attempts"), F.min("duration_ms").alias("median_ms"), F.first("max_ms").alias("max_ms"))
 
 
 def unit_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +234,7 @@ def unit_retry_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                            tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
 
 
-def peak_concurrency(runs: DataFrame, attempts: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def peak_concurrency(runs: DataFrame, attempts: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Largest number of attempts open at one instant per target, and when it was first reached.
 
     A sweep over +1 (start) and -1 (end) events.  Events are first summed per
@@ -222,7 +242,7 @@ def peak_concurrency(runs: DataFrame, attempts: DataFrame, bucket_seconds: int =
     sum: within (target, time bucket) windows, plus the totals of the earlier
     buckets of the target.  No task ever holds a whole target.
     """
-    att = distinct_attempts(attempts).where(F.col("ended_at").isNotNull())
+    att = distinct_attempts(attempts, "ended_at IS NOT NULL")
     att = att.join(requests(runs, ["target"]).withColumn("target", fold(F.col("target"))), "run_id")
     events = att.select("target", F.explode(F.array(
         F.struct(F.unix_micros("started_at").alias("t"), F.lit(1).alias("d")),
@@ -253,7 +273,7 @@ def peak_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_errors(attempts: DataFrame) -> DataFrame:
-    att = distinct_attempts(attempts).where(F.col("error").isNotNull()).withColumn("error_class", error_class(F.col("error")))
+    att = distinct_attempts(attempts, "error IS NOT NULL").withColumn("error_class", error_class(F.col("error")))
     return att.groupBy("error_class").agg(
         F.count(F.lit(1)).alias("n_attempts"), F.countDistinct("run_id").alias("n_runs"),
         F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen"))
@@ -265,13 +285,14 @@ def error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redacted_errors(attempts: DataFrame) -> DataFrame:
-    att = distinct_attempts(attempts).where(F.col("error").isNotNull())
+    att = distinct_attempts(attempts, "error IS NOT NULL")
     return att.select(*ATTEMPT_KEY, redact_passwords(F.col("error")).alias("error_redacted"))
 
 
 def redact_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged error texts with every password value masked."""
-    return redacted_errors(tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
+    """Logged error texts with every password value masked, written as a table."""
+    redacted = redacted_errors(tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS))
+    return tables.write_table(spark, redacted, "redacted_errors")
 
 
 def host_failures(attempts: DataFrame) -> DataFrame:
@@ -300,7 +321,7 @@ def late_attempt_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_totals(targets: DataFrame, runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Committed attempts, rows and jobs per registered target (unmatched attempts on a null target)."""
-    att = distinct_attempts(attempts).where(is_outcome("committed")).select("run_id", "rows_sent")
+    att = distinct_attempts(attempts, COMMITTED).select("run_id", "rows_sent")
     att = att.join(requests(runs, ["target", "job_id"]), "run_id", "left")
     reg = targets.select(F.col("target").alias("registered"), fold(F.col("target")).alias("key"))
     att = att.join(reg, fold(F.col("target")) == F.col("key"), "left")

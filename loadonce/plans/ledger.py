@@ -15,14 +15,12 @@ under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadonce.functions.text import fold, has_password, redact_passwords, strip
-from loadonce.plans.attempt_log import ATTEMPT_COLUMNS, distinct_attempts, is_outcome
-from loadonce.session import scratch_dir
+from loadonce.plans.attempt_log import ATTEMPT_COLUMNS, COMMITTED, distinct_attempts
 from loadonce.sources import tables
 
 JOB_KEY = ["target", "job_id"]
@@ -83,7 +81,7 @@ def missing_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resume list: units of guarded jobs that have no marker yet, written to the shared folder."""
     out = units_to_load(tables.read(spark, data_dir, "load_runs"),
                         tables.read(spark, data_dir, "load_ledger", MARKER_COLUMNS))
-    return write_table(spark, out, "missing_units")
+    return tables.write_table(spark, out, "missing_units")
 
 
 def backlog(runs: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -171,25 +169,14 @@ def check_options(runs: DataFrame) -> DataFrame:
 def run_option_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, normalised options per request; invalid requests are also written to a quarantine table."""
     checked = check_options(tables.read(spark, data_dir, "load_runs"))
-    out = write_table(spark, checked, "run_option_check")
-    write_table(spark, out.where(~F.col("valid")), "run_option_quarantine")
+    out = tables.write_table(spark, checked, "run_option_check")
+    tables.write_table(spark, out.where(~F.col("valid")), "run_option_quarantine")
     return out
 
 
 # --- ledger maintenance -------------------------------------------------------
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
-
-    The written table cuts the lineage: a lost executor costs a re-read, not a
-    recomputation of the whole plan.
-    """
-    path = os.path.join(scratch_dir(spark), name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_markers(ledger: DataFrame, new: DataFrame) -> DataFrame:
     """Insert markers whose key the ledger lacks; existing markers stay as they are."""
     fresh = new.join(ledger.select(*MARKER_KEY), MARKER_KEY, "left_anti")
@@ -198,7 +185,7 @@ def merge_markers(ledger: DataFrame, new: DataFrame) -> DataFrame:
 
 def committed_markers(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """One marker per unit committed by a guarded request, from its earliest committed attempt."""
-    att = distinct_attempts(attempts).where(is_outcome("committed"))
+    att = distinct_attempts(attempts, COMMITTED)
     att = att.join(guarded_requests(runs).select("run_id", *JOB_KEY), "run_id")
     first = F.min(F.struct("ended_at", "run_id", "attempt", "rows_sent")).alias("f")
     per = att.groupBy(*MARKER_KEY).agg(first)
@@ -210,7 +197,7 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.read(spark, data_dir, "load_runs")
     attempts = tables.read(spark, data_dir, "unit_attempts", ATTEMPT_COLUMNS)
     ledger = tables.read(spark, data_dir, "load_ledger", MARKER_COLUMNS)
-    return write_table(spark, merge_markers(ledger, committed_markers(runs, attempts)), "load_ledger")
+    return tables.write_table(spark, merge_markers(ledger, committed_markers(runs, attempts)), "load_ledger")
 
 
 def mismatches(runs: DataFrame, attempts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -321,7 +308,7 @@ def legacy_ledger_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after moving the legacy markers of the demo target into it, each marker once."""
     ledger = tables.read(spark, data_dir, "load_ledger", MARKER_COLUMNS)
     legacy = legacy_markers(tables.read(spark, data_dir, "session_log", ["job_id", "partition_id"]), LEGACY_TARGET)
-    return write_table(spark, merge_markers(ledger, legacy), "load_ledger")
+    return tables.write_table(spark, merge_markers(ledger, legacy), "load_ledger")
 
 
 def legacy_completeness(session_log: DataFrame) -> DataFrame:

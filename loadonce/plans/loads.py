@@ -25,7 +25,7 @@ from loadonce.functions.text import utf16_length
 from loadonce.operators import schema as S
 from loadonce.operators.load import (DEFAULT_LEDGER, append, append_staged, create_table, ensure_ledger,
                                      load_receipts, read_jdbc_table, read_table)
-from loadonce.plans.words import DEMO_UNITS, text_lines_of, unit_of_line, word_lines
+from loadonce.plans.words import DEMO_UNITS, unit_of_line, word_lines
 from loadonce.session import scratch_dir
 from loadonce.sources import sqlite, tables
 from loadonce.sources.staged import DERBY_MAX_VARCHAR, Connection
@@ -102,27 +102,28 @@ def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_histogram(read_words(spark, url))
 
 
-def split_words(texts: DataFrame) -> DataFrame:
-    """Pieces of ``text`` between runs of space, tab, carriage return and line feed, empty pieces dropped."""
-    pieces = texts.select(F.explode(F.split(F.col("text"), r"[ \t\r\n]+")).alias("value"))
-    return pieces.where(F.col("value") != "")
+def split_words(texts: DataFrame, units: int = DEMO_UNITS) -> DataFrame:
+    """Pieces of ``text`` between runs of space, tab, carriage return and line feed, empty pieces dropped.
+
+    A piece's ``unit`` comes from its document and its place there, so it is the same in every run.
+    """
+    pieces = texts.select("doc_id", F.posexplode(F.split(F.col("text"), r"[ \t\r\n]+")).alias("place", "value"))
+    unit = F.pmod(F.xxhash64("doc_id", "place"), F.lit(units)).cast("int")
+    return pieces.where(F.col("value") != "").select("value", unit.alias("unit"))
 
 
 def load_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document texts split into a one-word-per-line file, loaded twice with one job id, counted by length.
+    """Document texts split into one-word-per-line files, loaded twice with one job id, counted by length.
 
-    A text file has no row identity, so the unit of a line is taken from its
-    position in the scan (``monotonically_increasing_id``), which is the same
-    for the same files on every run; the ledger's per-unit row counts and the
-    pinned layout refuse a rerun over a changed file.
+    A line of text says nothing of where it came from, so each unit has a folder
+    of its own. However Spark splits the files, a line stays in its unit.
     """
     folder = os.path.join(scratch_dir(spark), "document_words")
-    split_words(tables.read(spark, data_dir, "documents", ["text"])).write.text(folder)
-    lines = text_lines_of(spark, folder)
+    split_words(tables.read(spark, data_dir, "documents", ["doc_id", "text"])).write.partitionBy("unit").text(folder)
+    lines = spark.read.schema("value string, unit int").text(folder)
     url = fresh_target(spark)
-    unit = F.pmod(F.monotonically_increasing_id(), F.lit(DEMO_UNITS)).cast("int")
     for _ in range(2):
-        load_word_table(lines, url, "load_document_words", unit=unit)
+        load_word_table(lines, url, "load_document_words", unit=F.col("unit"))
     return length_histogram(read_words(spark, url))
 
 
@@ -346,11 +347,18 @@ def schema_report(schema: T.StructType) -> list[tuple[int, str, str, bool]]:
             for i, f in enumerate(schema.fields)]
 
 
+def load_checked(df: DataFrame, url: str, table: str) -> DataFrame:
+    """Report each column's Spark type and whether it can be stored; load ``df`` only if all can."""
+    report = schema_report(df.schema)
+    if all(supported for *_, supported in report):
+        append(df, url, table, create=True)
+    return df.sparkSession.createDataFrame(
+        report, "position int, column_name string, spark_type string, supported boolean")
+
+
 def load_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the typed source with its Spark type and whether the loader can store it."""
-    df = tables.read(spark, data_dir, "typed_rows")
-    return spark.createDataFrame(schema_report(df.schema),
-                                 "position int, column_name string, spark_type string, supported boolean")
+    """The typed source's columns, their Spark types and whether the loader can store them; loaded if it can."""
+    return load_checked(tables.read(spark, data_dir, "typed_rows"), fresh_target(spark), "typed")
 
 
 def nan_columns(df: DataFrame) -> Column:

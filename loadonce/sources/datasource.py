@@ -88,9 +88,10 @@ class UnitWriter(DataSourceArrowWriter):
         # Units found committed before the job started; their rows were filtered out of its input.
         self.skipped_units = set(json.loads(options.get("skipped_units") or "[]"))
         self.prefetch_bytes = int(options.get("prefetch_bytes") or DEFAULT_PREFETCH_BYTES)
-        # Rows each unit must receive before it may commit (absent when units are physical partitions).
-        expected = json.loads(options.get("expected_rows") or "null")
-        self.expected_rows = None if expected is None else {int(k): v for k, v in expected.items()}
+        # Count and digest of the rows that each unit must receive before it may commit (absent when units are
+        # physical partitions).
+        expected = json.loads(options.get("expected") or "null")
+        self.expected = None if expected is None else {int(unit): rows for unit, rows in expected.items()}
         self.names = [f.name for f in schema.fields]
 
     # -- executor side ---------------------------------------------------------
@@ -118,13 +119,16 @@ class UnitWriter(DataSourceArrowWriter):
             if self.guard == "ledger" and not self._claim(conn, unit):
                 return self._duplicate(conn, unit, level, len(head) + self._count(iterator, unit_idx, unit))
             rows, trips = self._send(conn, sql, head, iterator, data_idx, unit_idx, unit)
-            if self.expected_rows is not None and rows != self.expected_rows.get(unit, 0):
-                raise RuntimeError(f"unit {unit} received {rows} rows but holds {self.expected_rows.get(unit, 0)}; "
-                                   "not committing a partial unit")
+            want, digest = (self.expected or {}).get(unit, (0, 0))
+            if self.expected is not None and rows != want:
+                raise RuntimeError(f"unit {unit} received {rows} rows but holds {want}; not committing a partial unit")
             if self.guard == "ledger":
                 conn.execute(f"UPDATE {sqlite.quote(self.ledger)} SET row_count = ? "
                              "WHERE target = ? AND job_id = ? AND unit_id = ?",
                              (rows, self.target_name, self.job_id, unit))
+                if self.expected is not None:
+                    conn.execute(f"INSERT INTO {sqlite.quote(sqlite.digests_table(self.ledger))} VALUES (?, ?, ?, ?)",
+                                 (self.target_name, self.job_id, unit, digest))
             if guard is not None:
                 try:
                     guard.before_commit(self.job_id, unit, conn)

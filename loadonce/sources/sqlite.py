@@ -48,6 +48,10 @@ def connect(url: str) -> sqlite3.Connection:
     return conn
 
 
+def digests_table(ledger: str) -> str:
+    return ledger + "_digests"
+
+
 def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

@@ -21,16 +21,32 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from loadonce.functions.text import utf16_length
 
 log = logging.getLogger(__name__)
 
-# Longest VARCHAR Derby accepts; staged strings are cast to it so an over-long value fails the move.
+# Longest VARCHAR Derby accepts.
 DERBY_MAX_VARCHAR = 32672
 UNIQUE_VIOLATION = "23505"
-TEXT_TYPES = ("VARCHAR", "CHAR", "LONG VARCHAR", "CHARACTER VARYING", "TEXT")
+# Column types that hold at most as many characters as they declare.
+BOUNDED_TEXT = ("VARCHAR", "CHAR", "CHARACTER VARYING", "BPCHAR")
+
+
+@dataclass(frozen=True)
+class TargetColumn:
+    name: str
+    type: str
+    size: int
+
+    @property
+    def bounded_text(self) -> bool:
+        return self.type.upper() in BOUNDED_TEXT
 
 
 def is_url(url: str) -> bool:
@@ -98,13 +114,14 @@ class Connection:
                 found = name
         return found
 
-    def columns(self, table: str) -> list[tuple[str, str]]:
-        """``(name, type name)`` of the table's columns, in order."""
+    def columns(self, table: str) -> list[TargetColumn]:
+        """The table's columns, in order."""
         rs = self.conn.getMetaData().getColumns(None, None, table, None)
         cols = []
         while rs.next():
-            cols.append((rs.getInt("ORDINAL_POSITION"), rs.getString("COLUMN_NAME"), rs.getString("TYPE_NAME")))
-        return [(n, t) for _, n, t in sorted(cols)]
+            cols.append((rs.getInt("ORDINAL_POSITION"), rs.getString("COLUMN_NAME"), rs.getString("TYPE_NAME"),
+                         rs.getInt("COLUMN_SIZE")))
+        return [TargetColumn(name, kind, size) for _, name, kind, size in sorted(cols)]
 
     def unique_keys(self, table: str) -> list[set[str]]:
         rs = self.conn.getMetaData().getIndexInfo(None, None, table, True, False)
@@ -122,8 +139,13 @@ def quote(name: str) -> str:
 
 
 def is_unique_violation(err: Exception) -> bool:
-    text = str(err)
-    return UNIQUE_VIOLATION in text or "duplicate key" in text.lower()
+    """Whether a statement failed on a unique key, by the SQL state that the driver reports."""
+    cause = getattr(err, "java_exception", None)
+    while cause is not None:
+        if hasattr(cause, "getSQLState") and cause.getSQLState() == UNIQUE_VIOLATION:
+            return True
+        cause = cause.getCause()
+    return False
 
 
 def ensure_ledger(conn: Connection, ledger: str) -> str:
@@ -140,11 +162,32 @@ def ensure_ledger(conn: Connection, ledger: str) -> str:
     return name
 
 
-def move_expr(column: str, target_type: str) -> str:
-    """Staged column as the target column needs it: strings staged as CLOB are cast to VARCHAR."""
-    if target_type.upper() in TEXT_TYPES:
-        return f"CAST({quote(column)} AS VARCHAR({DERBY_MAX_VARCHAR}))"
-    return quote(column)
+def ensure_digests(conn: Connection, table: str) -> str:
+    """The stored name of the table with a digest of each committed unit, created when missing."""
+    name = conn.table_name(table)
+    if name is None:
+        name = table.upper()
+        conn.execute(f"CREATE TABLE {quote(name)} (TARGET VARCHAR(1024) NOT NULL, JOB_ID VARCHAR(1024) NOT NULL, "
+                     "UNIT_ID INTEGER NOT NULL, DIGEST BIGINT NOT NULL, UNIQUE (TARGET, JOB_ID, UNIT_ID))")
+    return name
+
+
+def move_expr(column: str, target: TargetColumn) -> str:
+    """Staged column as the target column needs it: text staged without a limit is cast to the target's."""
+    return f"CAST({quote(column)} AS VARCHAR({target.size}))" if target.bounded_text else quote(column)
+
+
+def check_lengths(df: DataFrame, columns: list[tuple[str, TargetColumn]]) -> None:
+    """Refuse text longer than its target column: some databases cut it without a word when it is cast."""
+    text = [(source, target) for source, target in columns
+            if target.bounded_text and isinstance(df.schema[source].dataType, T.StringType)]
+    if not text:
+        return
+    longest = df.agg(*[F.max(utf16_length(F.col(f"`{source}`"))) for source, _ in text]).first()
+    too_long = [f"{source} ({length} characters, column {target.name} takes {target.size})"
+                for (source, target), length in zip(text, longest) if length is not None and length > target.size]
+    if too_long:
+        raise ValueError("text too long for the target: " + ", ".join(too_long))
 
 
 def stage(df: DataFrame, url: str, staging: str, properties: dict[str, str], batchsize: int, mode: str) -> None:
@@ -153,13 +196,13 @@ def stage(df: DataFrame, url: str, staging: str, properties: dict[str, str], bat
     df.write.jdbc(url, staging, mode=mode, properties=props)
 
 
-def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: list[tuple[str, str]],
-               url: str, table: str, ledger: str, target_name: str, job_id: str, todo: list[int],
-               expected: dict[int, int], properties: dict[str, str], batchsize: int, on_duplicate: str,
+def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: list[tuple[str, TargetColumn]],
+               url: str, table: str, ledger: str, digests: str, target_name: str, job_id: str, todo: list[int],
+               expected: dict[int, tuple[int, int]], properties: dict[str, str], batchsize: int, on_duplicate: str,
                max_restage: int = 3) -> dict[int, str]:
     """Stage the rows of ``todo`` units, then move each unit with its marker in one transaction.
 
-    ``columns`` pairs each source column with the target column ``(name, type)`` it fills.
+    ``columns`` pairs each source column with the target column it fills, ``expected`` has each unit's row count and digest.
     Returns the outcome per unit: ``committed`` or ``duplicate``.
     """
     staging = f"LOADONCE_STAGE_{uuid.uuid4().hex[:16].upper()}"
@@ -167,9 +210,11 @@ def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: l
     outcome: dict[int, str] = {}
     try:
         stage(out.where(F.col(unit_column).isin(todo)), url, staging, properties, batchsize, "errorifexists")
-        staged_cols = {n.lower(): n for n, _ in conn.columns(staging)}
-        target_cols = ", ".join(quote(t) for _, (t, _) in columns)
-        select = ", ".join(move_expr(staged_cols[s.lower()], ttype) for s, (_, ttype) in columns)
+        # Databases fold unquoted names to upper or lower case.
+        staged_cols = {c.name.lower(): c.name for c in conn.columns(conn.table_name(staging))}
+        conn.execute(f"CREATE INDEX {staging}_UNIT ON {staging} ({quote(staged_cols[unit_column.lower()])})")
+        target_cols = ", ".join(quote(target.name) for _, target in columns)
+        select = ", ".join(move_expr(staged_cols[source.lower()], target) for source, target in columns)
         move = (f"INSERT INTO {quote(table)} ({target_cols}) SELECT {select} FROM {staging} "
                 f"WHERE {quote(staged_cols[unit_column.lower()])} = ?")
         claim = f"INSERT INTO {quote(ledger)} (TARGET, JOB_ID, UNIT_ID, ROW_COUNT, COMMITTED_AT) " \
@@ -177,7 +222,7 @@ def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: l
         count = f"UPDATE {quote(ledger)} SET ROW_COUNT = ? WHERE TARGET = ? AND JOB_ID = ? AND UNIT_ID = ?"
         conn.conn.setAutoCommit(False)
         for unit in todo:
-            want = expected.get(unit, 0)
+            want, digest = expected.get(unit, (0, 0))
             for attempt in range(max_restage + 1):
                 try:
                     conn.execute(claim, [target_name, job_id, unit])
@@ -192,6 +237,8 @@ def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: l
                 moved = conn.execute(move, [unit])
                 if moved == want:
                     conn.execute(count, [moved, target_name, job_id, unit])
+                    conn.execute(f"INSERT INTO {quote(digests)} (TARGET, JOB_ID, UNIT_ID, DIGEST) VALUES (?, ?, ?, ?)",
+                                 [target_name, job_id, unit, digest])
                     conn.conn.commit()
                     outcome[unit] = "committed"
                     break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import fractions
 import math
 import os
 
@@ -35,9 +36,9 @@ def norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return float(f"{v:.15g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.15g}")
+        return fractions.Fraction(v)  # exact, whatever the scale
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)

@@ -99,6 +99,95 @@ def test_rerun_with_changed_layout_or_input_is_refused(spark, tmp_path):
     assert loadonce.read_table(spark, url, "t", df.schema).count() == 30
 
 
+def test_rerun_with_a_changed_value_is_refused(spark, tmp_path):
+    url = target(tmp_path)
+    df = spark.range(30).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    changed = df.withColumn("v", F.when(F.col("k") == 17, 1).otherwise(F.col("v")))
+    loadonce.create_table(url, "t", df.schema)
+    load = lambda rows: loadonce.append(rows, url, "t", guard="ledger", job_id="j", units=4, unit_expr=F.col("k"))
+    load(df)
+    load(df.orderBy(F.desc("k")))  # the same rows in another order are the same input
+    with pytest.raises(loadonce.InputChanged, match="one fixed input"):
+        load(changed)
+    assert same_rows(loadonce.read_table(spark, url, "t", df.schema), df)
+
+
+def test_units_that_another_run_may_cut_differently_are_refused(spark, tmp_path):
+    url = target(tmp_path)
+    df = spark.range(30)
+    loadonce.create_table(url, "t", df.schema)
+    for unit in (F.monotonically_increasing_id(), F.spark_partition_id(), F.floor(F.rand() * 7)):
+        with pytest.raises(ValueError, match="same on every run"):
+            loadonce.append(df, url, "t", guard="ledger", job_id="j", units=4, unit_expr=unit)
+        with pytest.raises(ValueError, match="same on every run"):
+            loadonce.append(df.withColumn("u", unit), url, "t", guard="ledger", job_id="j", units=4, unit_column="u")
+    assert loadonce.read_table(spark, url, "t", df.schema).count() == 0
+
+
+class OddUnitsOnly(loadonce.UnitGuard):
+    def before_commit(self, job_id, unit_id, connection):
+        if unit_id % 2 == 0:
+            raise loadonce.DuplicateUnit(f"unit {unit_id}")
+
+
+def test_units_come_from_rows_without_a_job_id_too(spark, tmp_path):
+    url = target(tmp_path)
+    df = spark.range(50)
+    loadonce.create_table(url, "t", df.schema)
+    loadonce.append(df, url, "t", guard=OddUnitsOnly(), units=7, unit_expr=F.col("id"))
+    assert sorted(r.id for r in loadonce.read_table(spark, url, "t", df.schema).collect()) == [
+        i for i in range(50) if i % 7 % 2 == 1]
+
+
+def test_document_words_resume_with_other_splits(spark, tmp_path):
+    """A load that stops after some units is finished by a run that splits the word files differently."""
+    # made-up texts for the test
+    texts = spark.createDataFrame([(i, f"a{i} bb ccc\tdddd bb") for i in range(400)], "doc_id bigint, text string")
+    folder, url = str(tmp_path / "words"), target(tmp_path)
+    loads.split_words(texts.repartition(3)).write.partitionBy("unit").text(folder)
+    lines = spark.read.schema("value string, unit int").text(folder)
+    loadonce.ensure_ledger(url)
+    with sqlite3.connect(url[len("sqlite:///"):]) as conn:
+        conn.execute("CREATE TRIGGER stop BEFORE INSERT ON load_ledger WHEN (SELECT count(*) FROM load_ledger) >= 3 "
+                     "BEGIN SELECT RAISE(ABORT, 'made-up failure'); END")
+    with pytest.raises(Exception, match="made-up failure"):
+        loads.load_word_table(lines, url, "j", unit=F.col("unit"))
+    with sqlite3.connect(url[len("sqlite:///"):]) as conn:
+        assert conn.execute("SELECT count(*) FROM load_ledger").fetchone()[0] == 3
+        conn.execute("DROP TRIGGER stop")
+    spark.conf.set("spark.sql.files.minPartitionNum", "64")
+    try:
+        loads.load_word_table(spark.read.schema("value string, unit int").text(folder), url, "j", unit=F.col("unit"))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert same_rows(loads.read_words(spark, url), loads.words_of(loads.split_words(texts)))
+
+
+def test_wall_clock_times_survive_a_session_in_another_time_zone(spark, tmp_path):
+    url = target(tmp_path)
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # 02:30 does not exist in Berlin on that day, but is a valid time without a zone
+        df = spark.sql("SELECT timestamp_ntz'2026-03-29 02:30:00' AS t, "
+                       "array(timestamp_ntz'2026-03-29 02:30:00.000001', timestamp_ntz'0001-01-01 00:00:00') AS ts")
+        loadonce.create_table(url, "t", df.schema)
+        loadonce.append(df, url, "t")
+        assert loadonce.read_table(spark, url, "t", df.schema).collect() == df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_checked_load_stores_nothing_when_a_column_is_unsupported(spark, tmp_path):
+    url = target(tmp_path)
+    df = spark.range(3).withColumn("bad", F.create_map(F.lit("a"), F.col("id")))
+    report = loads.load_checked(df, url, "t").collect()
+    assert [(r.column_name, r.supported) for r in report] == [("id", True), ("bad", False)]
+    with pytest.raises(ValueError, match="does not exist"):
+        loadonce.read_table(spark, url, "t")
+    loads.load_checked(df.select("id"), url, "t")
+    assert loadonce.read_table(spark, url, "t", "id bigint").count() == 3
+
+
 def test_unsupported_columns_are_refused_before_any_row(spark, tmp_path):
     url = target(tmp_path)
     loadonce.create_table(url, "t", T.StructType([T.StructField("id", T.LongType())]))

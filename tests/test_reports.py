@@ -1,6 +1,7 @@
 """Reports over word lines, requests, attempts and the ledger, compared with reference SQL in DuckDB."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadonce.plans import attempt_log, ledger, words
 from loadonce.streaming import attempts as streaming
@@ -123,7 +124,7 @@ def test_stream_counts_survive_a_restart(spark, odd, tmp_path):
         for path in part:
             shutil.copy(path, source)
         streaming.monitor_runs(spark, source, df.schema, out, ck).awaitTermination()
-    assert diff(streaming.latest_counts(spark, out, streaming.RUN_KEYS), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
+    assert diff(streaming.current_counts(spark, out, streaming.RUN_KEYS), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
 
 
 def test_stream_ledger_compacts_and_survives_a_restart(spark, odd, tmp_path, monkeypatch):
@@ -157,3 +158,37 @@ def test_stream_ledger_compacts_and_survives_a_restart(spark, odd, tmp_path, mon
     again = spark.read.parquet(*files).where("logged_at IS NOT NULL")
     streaming.merge_batch(spark, base, runs, deltas)(again, replayed)
     assert diff(streaming.ledger_state(spark, base, deltas), streaming.STREAMED_LEDGER_SQL, odd) is None
+
+
+def test_an_attempt_logged_days_late_counts_once(spark, tmp_path):
+    """Attempts far out of order, and copies that arrive apart, in a stream stopped after each file."""
+    # made-up attempts for the test
+    first = [(1, 0, 0, "committed", "2026-01-05 10:00:00"), (1, 1, 0, None, "2026-01-05 10:00:01")]
+    second = [(1, 0, 0, "committed", "2026-01-05 10:00:00"), (1, 2, 0, "failed", "2026-01-03 09:00:00")]
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for rows in (first, second, second):
+        df = spark.createDataFrame(rows, "run_id bigint, unit_id int, attempt int, outcome string, logged_at string")
+        df = df.withColumn("logged_at", F.to_timestamp("logged_at"))
+        df.coalesce(1).write.mode("append").parquet(source)
+        streaming.monitor_runs(spark, source, df.schema, out, ck).awaitTermination()
+    got = streaming.current_counts(spark, out, streaming.RUN_KEYS).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 0, 0, 1, 1)]
+
+
+def test_median_of_an_even_count_is_the_lower_one(spark):
+    # made-up attempts for the test: 1, 1, 2.5 and 9 seconds for one target, one attempt for another
+    runs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "run_id bigint, target string")
+    ends = [(1, 0, "00:00:01"), (1, 1, "00:00:01"), (1, 2, "00:00:02.5"), (1, 3, "00:00:09"), (2, 0, "00:00:04")]
+    attempts = spark.createDataFrame([(r, u, 0, "committed", f"2026-01-01 {t}") for r, u, t in ends],
+                                     "run_id bigint, unit_id int, attempt int, outcome string, ended_at string")
+    attempts = attempts.select("run_id", "unit_id", "attempt", "outcome", F.col("ended_at").cast("timestamp"),
+                               F.lit("2026-01-01 00:00:00").cast("timestamp").alias("started_at"))
+    got = attempt_log.duration_stats(runs, attempts).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 4, 1000.0, 9000.0), ("b", 1, 4000.0, 4000.0)]
+
+
+@pytest.mark.parametrize("query,column", [(attempt_log.error_classes, "error"), (attempt_log.run_throughput, "outcome")])
+def test_attempts_are_filtered_in_the_scan(spark, small, query, column):
+    plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any(f"IsNotNull({column})" in line for line in pushed)

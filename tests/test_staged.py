@@ -58,3 +58,35 @@ def test_staged_rerun_and_refusals(spark):
     with pytest.raises(ValueError, match="save mode"):
         append_staged(df, url, "t", job_id="j3", units=4, mode="overwrite")
     assert read_jdbc_table(spark, url, "T", df.schema).count() == 20
+
+
+def test_text_longer_than_the_target_column_is_refused(spark):
+    url = new_target(spark)
+    df = spark.createDataFrame([(1, "x" * 100), (2, "y" * 101)], "k bigint, v string")  # made-up rows
+    with pytest.raises(ValueError, match="v \\(101 characters, column V takes 100\\)"):
+        append_staged(df, url, "t", job_id="j", units=2, unit_expr=F.col("k"))
+    append_staged(df.where("k = 1"), url, "T", job_id="k", units=2, unit_expr=F.col("k"))
+    append_staged(df.where("k = 1"), url, "t", job_id="k", units=2, unit_expr=F.col("k"))  # the same target
+    assert read_jdbc_table(spark, url, "T", df.schema).count() == 1
+
+
+class JavaError(Exception):
+    """A stand-in for an error from a JDBC driver, with the causes' SQL states."""
+
+    def __init__(self, *states, text=""):
+        super().__init__(text)
+        self.java_exception = None
+        for state in reversed(states):
+            self.java_exception = Cause(state, self.java_exception)
+
+
+class Cause:
+    def __init__(self, state, cause):
+        self.getSQLState, self.getCause = lambda: state, lambda: cause
+
+
+def test_only_the_sql_state_tells_a_duplicate():
+    assert staged.is_unique_violation(JavaError("23505"))
+    assert staged.is_unique_violation(JavaError("XJ208", "23505"))
+    assert not staged.is_unique_violation(JavaError("08006", text="job 23505: duplicate key?"))
+    assert not staged.is_unique_violation(ValueError("23505"))
