@@ -199,7 +199,8 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
            units: int | None = None, keys: list[str] | None = None, unit_expr: Column | None = None,
            batchsize: Any = None, isolation: str | None = None, on_duplicate: str | None = None,
            ledger: str = DEFAULT_LEDGER, mode: str | None = "append", create: bool = False,
-           target_name: str | None = None, on_commit: Any = None, unit_column: str | None = None) -> str:
+           target_name: str | None = None, on_commit: Any = None, unit_column: str | None = None,
+           properties: dict[str, str] | None = None) -> str:
     """Append ``df`` to the existing SQL table ``table`` at ``url``; return the job id.
 
     Every check that can fail is made on the driver before any row is sent:
@@ -212,16 +213,22 @@ def append(df: DataFrame, url: str, table: str, *, guard: Any = None, job_id: st
     ``"ledger"`` or a custom guard (see :mod:`loadonce.operators.guards`).
     ``on_duplicate``: ``"skip"`` (default) or ``"error"`` for a unit found
     already loaded.  ``on_commit``: an object with ``after_commit(job_id,
-    unit_id, row_count)`` run after each unit commits.
+    unit_id, row_count)`` run after each unit commits.  A ``jdbc:`` URL goes to
+    :func:`append_staged`, ``properties`` with it.
     """
     check_mode(mode)
     kind, guard_obj = resolve_guard(guard)
     level = normalise_isolation(isolation)
     dup = normalise_on_duplicate(on_duplicate)
     size = normalise_batchsize(batchsize)
+    if url.lower().startswith("jdbc:"):
+        if kind != "ledger" or on_commit is not None or create:
+            raise ValueError("jdbc: URLs take the ledger guard, no commit hook, and a table that exists")
+        return append_staged(df, url, table, job_id=job_id or uuid.uuid4().hex, units=units, keys=keys, unit_expr=unit_expr,
+                             unit_column=unit_column, batchsize=batchsize, on_duplicate=on_duplicate, ledger=ledger,
+                             target_name=target_name, properties=properties, isolation=isolation)
     if not sqlite.is_url(url):
-        raise ValueError(f"unsupported URL {url!r}; direct loads take sqlite:/// URLs, "
-                         "jdbc: URLs go through loadonce.append_staged")
+        raise ValueError(f"unsupported URL {url!r}; use sqlite:/// or jdbc:")
     if kind != "none" and level == "NONE":
         raise ValueError("a guard needs a transaction; isolation NONE would commit rows the guard cannot undo")
     if job_id is not None and kind == "none":
@@ -350,7 +357,8 @@ def load_receipts(spark: SparkSession, url: str, target: str, job_id: str, ledge
 def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: int, keys: list[str] | None = None,
                   unit_expr: Column | None = None, unit_column: str | None = None, batchsize: Any = None,
                   on_duplicate: str | None = None, ledger: str = DEFAULT_LEDGER, target_name: str | None = None,
-                  properties: dict[str, str] | None = None, mode: str | None = "append") -> str:
+                  properties: dict[str, str] | None = None, mode: str | None = "append",
+                  isolation: str | None = None) -> str:
     """Guarded load of ``df`` into ``table`` at a ``jdbc:`` URL through a staging table; return the job id.
 
     Units are assigned from row content as in :func:`append`.  The rows of the
@@ -358,12 +366,16 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
     is moved into the target with its marker in one transaction (see
     :mod:`loadonce.sources.staged`).  Needs a classic session (the moves are
     issued through the driver's JVM) and rights to create and drop a table.
+    ``table`` may name its schema; ``properties`` go to the JDBC driver.
     """
     from loadonce.sources import staged
 
     check_mode(mode)
     dup = normalise_on_duplicate(on_duplicate)
     size = normalise_batchsize(batchsize)
+    level = normalise_isolation(isolation)
+    if level == "NONE":
+        raise ValueError("a guard needs a transaction; isolation NONE would commit rows the guard cannot undo")
     if not staged.is_url(url):
         raise ValueError(f"staged loads take jdbc: URLs, got {url!r}")
     spark = df.sparkSession
@@ -382,27 +394,22 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
 
     conn = staged.Connection(spark, url, props)
     try:
-        stored = conn.table_name(table)
+        stored = conn.find(table)
         if stored is None:
             raise ValueError(f"target table {table} does not exist at {url}")
-        target_name = target_name or stored  # one target, however the caller spells it
+        target_name = target_name or stored.full_name  # one target, however the caller spells it
         target_cols = conn.columns(stored)
         case_sensitive = spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
         matches = S.match_columns(df.columns, [c.name for c in target_cols], case_sensitive)
         ledger_name = staged.ensure_ledger(conn, ledger)
-        jobs = conn.table_name(jobs_table(ledger))
-        if jobs is None:
-            jobs = jobs_table(ledger).upper()
-            conn.execute(f"CREATE TABLE {staged.quote(jobs)} (TARGET VARCHAR(1024) NOT NULL, "
-                         "JOB_ID VARCHAR(1024) NOT NULL, UNITS INTEGER NOT NULL, LAYOUT VARCHAR(64) NOT NULL, "
-                         "UNIQUE (TARGET, JOB_ID))")
+        jobs = staged.ensure_jobs(conn, jobs_table(ledger))
         try:
-            conn.execute(f"INSERT INTO {staged.quote(jobs)} (TARGET, JOB_ID, UNITS, LAYOUT) VALUES (?, ?, ?, ?)",
+            conn.execute(f"INSERT INTO {jobs} (TARGET, JOB_ID, UNITS, LAYOUT) VALUES (?, ?, ?, ?)",
                          [target_name, job_id, units, layout])
         except Exception as err:
             if not staged.is_unique_violation(err):
                 raise
-        pinned = conn.query(f"SELECT UNITS, LAYOUT FROM {staged.quote(jobs)} WHERE TARGET = ? AND JOB_ID = ?",
+        pinned = conn.query(f"SELECT UNITS, LAYOUT FROM {jobs} WHERE TARGET = ? AND JOB_ID = ?",
                             [target_name, job_id])[0]
         if (int(pinned[0]), str(pinned[1])) != (units, layout):
             raise LayoutChanged(f"job {job_id} on {target_name} was pinned to {pinned[0]} units with layout "
@@ -410,8 +417,8 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
         digests = staged.ensure_digests(conn, digests_table(ledger))
         number = lambda value: None if value is None else int(value)
         done = {int(unit): (number(count), number(digest)) for unit, count, digest in conn.query(
-            f"SELECT M.UNIT_ID, M.ROW_COUNT, D.DIGEST FROM {staged.quote(ledger_name)} M "
-            f"LEFT JOIN {staged.quote(digests)} D ON M.TARGET = D.TARGET AND M.JOB_ID = D.JOB_ID "
+            f"SELECT M.UNIT_ID, M.ROW_COUNT, D.DIGEST FROM {ledger_name} M "
+            f"LEFT JOIN {digests} D ON M.TARGET = D.TARGET AND M.JOB_ID = D.JOB_ID "
             "AND M.UNIT_ID = D.UNIT_ID WHERE M.TARGET = ? AND M.JOB_ID = ?",
             [target_name, job_id]) if 0 <= int(unit) < units}
     finally:
@@ -429,7 +436,7 @@ def append_staged(df: DataFrame, url: str, table: str, *, job_id: str, units: in
     columns = [(m.source, by_name[m.target]) for m in matches]
     staged.check_lengths(out.where(F.col(UNIT_COLUMN).isin(todo)), columns)
     staged.load_units(spark, out, UNIT_COLUMN, columns, url, stored, ledger_name, digests, target_name, job_id, todo,
-                      expected, props, size, dup)
+                      expected, props, size, dup, level)
     return job_id
 
 

@@ -49,20 +49,47 @@ class TargetColumn:
         return self.type.upper() in BOUNDED_TEXT
 
 
+@dataclass(frozen=True)
+class Table:
+    """A table as the database names it; as text, ready for use in SQL."""
+
+    schema: str | None
+    name: str
+
+    @property
+    def full_name(self) -> str:
+        return ".".join(part for part in (self.schema, self.name) if part)
+
+    def __str__(self) -> str:
+        return ".".join(quote(part) for part in (self.schema, self.name) if part)
+
+
 def is_url(url: str) -> bool:
     return url.lower().startswith("jdbc:")
 
 
 class Connection:
-    """A JDBC connection opened in the driver's JVM, with the few calls a staged load needs."""
+    """A JDBC connection opened in the driver's JVM, with the few calls a staged load needs.
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+    As in Spark's JDBC writer, the property ``driver`` names the driver's class. A database that lacks the
+    ``isolation`` level keeps its default, with a warning.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, isolation: str | None = None):
         jvm = spark._jvm
+        if driver := (properties or {}).get("driver"):
+            jvm.java.lang.Class.forName(driver)
         props = jvm.java.util.Properties()
         for k, v in (properties or {}).items():
             props.setProperty(k, v)
         self.jvm = jvm
         self.conn = jvm.java.sql.DriverManager.getConnection(url, props)
+        if isolation:
+            level = getattr(jvm.java.sql.Connection, f"TRANSACTION_{isolation}")
+            if self.conn.getMetaData().supportsTransactionIsolationLevel(level):
+                self.conn.setTransactionIsolation(level)
+            else:
+                log.warning("the database has no isolation level %s; its default is used", isolation)
 
     def close(self) -> None:
         self.conn.close()
@@ -100,31 +127,33 @@ class Connection:
         finally:
             stmt.close()
 
-    def table_name(self, table: str) -> str | None:
-        """The table's name as the database stores it, matched without regard to case."""
-        rs = self.conn.getMetaData().getTables(None, None, None, None)
-        found = None
+    def find(self, table: str) -> Table | None:
+        """The table ``name`` or ``schema.name``, matched without regard to case unless two differ in nothing else.
+
+        Without a schema it is looked for where the connection creates tables.
+        """
+        schema, _, name = table.rpartition(".")
+        schema = schema or self.conn.getSchema()
+        rs = self.conn.getMetaData().getTables(self.conn.getCatalog() or None, None, None, None)
+        found = []
         while rs.next():
-            if rs.getString("TABLE_TYPE") != "TABLE":
-                continue
-            name = rs.getString("TABLE_NAME")
-            if name == table:
-                return name
-            if name.lower() == table.lower():
-                found = name
-        return found
-
-    def columns(self, table: str) -> list[TargetColumn]:
+            if rs.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
+                found.append(Table(rs.getString("TABLE_SCHEM"), rs.getString("TABLE_NAME")))
+        same = [t for t in found if t.name.lower() == name.lower() and (t.schema or "").lower() == (schema or "").lower()]
+        return max(same, key=lambda t: (t.name == name, t.schema == schema), default=None)
+
+    def columns(self, table: Table) -> list[TargetColumn]:
         """The table's columns, in order."""
-        rs = self.conn.getMetaData().getColumns(None, None, table, None)
+        rs = self.conn.getMetaData().getColumns(self.conn.getCatalog() or None, table.schema, table.name, None)
         cols = []
         while rs.next():
-            cols.append((rs.getInt("ORDINAL_POSITION"), rs.getString("COLUMN_NAME"), rs.getString("TYPE_NAME"),
-                         rs.getInt("COLUMN_SIZE")))
+            if rs.getString("TABLE_NAME") == table.name and rs.getString("TABLE_SCHEM") == table.schema:  # not just alike
+                cols.append((rs.getInt("ORDINAL_POSITION"), rs.getString("COLUMN_NAME"), rs.getString("TYPE_NAME"),
+                             rs.getInt("COLUMN_SIZE")))
         return [TargetColumn(name, kind, size) for _, name, kind, size in sorted(cols)]
 
-    def unique_keys(self, table: str) -> list[set[str]]:
-        rs = self.conn.getMetaData().getIndexInfo(None, None, table, True, False)
+    def unique_keys(self, table: Table) -> list[set[str]]:
+        rs = self.conn.getMetaData().getIndexInfo(self.conn.getCatalog() or None, table.schema, table.name, True, False)
         keys: dict[str, set[str]] = {}
         while rs.next():
             name = rs.getString("INDEX_NAME")
@@ -133,6 +162,12 @@ class Connection:
                 keys.setdefault(name, set()).add(col.lower())
         return list(keys.values())
 
+    def find_or_create(self, table: str, columns: str) -> Table:
+        """The table, created with ``columns`` in the connection's own schema when missing."""
+        if self.find(table) is None:
+            self.execute(f"CREATE TABLE {quote(table.upper())} ({columns})")
+        return self.find(table)
+
 
 def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -148,28 +183,26 @@ def is_unique_violation(err: Exception) -> bool:
     return False
 
 
-def ensure_ledger(conn: Connection, ledger: str) -> str:
-    """The ledger's stored name; created with its unique key when missing, refused when it lacks one."""
-    name = conn.table_name(ledger)
-    if name is None:
-        conn.execute(f"CREATE TABLE {quote(ledger.upper())} (TARGET VARCHAR(1024) NOT NULL, "
-                     "JOB_ID VARCHAR(1024) NOT NULL, UNIT_ID INTEGER NOT NULL, ROW_COUNT BIGINT, "
-                     "COMMITTED_AT TIMESTAMP, UNIQUE (TARGET, JOB_ID, UNIT_ID))")
-        name = ledger.upper()
-    if {"target", "job_id", "unit_id"} not in conn.unique_keys(name):
+def ensure_ledger(conn: Connection, ledger: str) -> Table:
+    """The ledger; created with its unique key when missing, refused when it lacks one."""
+    found = conn.find_or_create(ledger, "TARGET VARCHAR(1024) NOT NULL, JOB_ID VARCHAR(1024) NOT NULL, UNIT_ID INTEGER NOT NULL, "
+                                        "ROW_COUNT BIGINT, COMMITTED_AT TIMESTAMP, UNIQUE (TARGET, JOB_ID, UNIT_ID)")
+    if {"target", "job_id", "unit_id"} not in conn.unique_keys(found):
         raise ValueError(f"ledger table {ledger} has no unique key on (target, job_id, unit_id); "
                          "markers would not stop duplicates")
-    return name
+    return found
+
+
+def ensure_jobs(conn: Connection, table: str) -> Table:
+    """The table with each job's pinned layout, created when missing."""
+    return conn.find_or_create(table, "TARGET VARCHAR(1024) NOT NULL, JOB_ID VARCHAR(1024) NOT NULL, UNITS INTEGER NOT NULL, "
+                                      "LAYOUT VARCHAR(64) NOT NULL, UNIQUE (TARGET, JOB_ID)")
 
 
-def ensure_digests(conn: Connection, table: str) -> str:
-    """The stored name of the table with a digest of each committed unit, created when missing."""
-    name = conn.table_name(table)
-    if name is None:
-        name = table.upper()
-        conn.execute(f"CREATE TABLE {quote(name)} (TARGET VARCHAR(1024) NOT NULL, JOB_ID VARCHAR(1024) NOT NULL, "
-                     "UNIT_ID INTEGER NOT NULL, DIGEST BIGINT NOT NULL, UNIQUE (TARGET, JOB_ID, UNIT_ID))")
-    return name
+def ensure_digests(conn: Connection, table: str) -> Table:
+    """The table with a digest of each committed unit, created when missing."""
+    return conn.find_or_create(table, "TARGET VARCHAR(1024) NOT NULL, JOB_ID VARCHAR(1024) NOT NULL, UNIT_ID INTEGER NOT NULL, "
+                                      "DIGEST BIGINT NOT NULL, UNIQUE (TARGET, JOB_ID, UNIT_ID)")
 
 
 def move_expr(column: str, target: TargetColumn) -> str:
@@ -197,29 +230,29 @@ def stage(df: DataFrame, url: str, staging: str, properties: dict[str, str], bat
 
 
 def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: list[tuple[str, TargetColumn]],
-               url: str, table: str, ledger: str, digests: str, target_name: str, job_id: str, todo: list[int],
+               url: str, table: Table, ledger: Table, digests: Table, target_name: str, job_id: str, todo: list[int],
                expected: dict[int, tuple[int, int]], properties: dict[str, str], batchsize: int, on_duplicate: str,
-               max_restage: int = 3) -> dict[int, str]:
+               isolation: str, max_restage: int = 3) -> dict[int, str]:
     """Stage the rows of ``todo`` units, then move each unit with its marker in one transaction.
 
     ``columns`` pairs each source column with the target column it fills, ``expected`` has each unit's row count and digest.
     Returns the outcome per unit: ``committed`` or ``duplicate``.
     """
     staging = f"LOADONCE_STAGE_{uuid.uuid4().hex[:16].upper()}"
-    conn = Connection(spark, url, properties)
+    conn = Connection(spark, url, properties, isolation)
     outcome: dict[int, str] = {}
     try:
         stage(out.where(F.col(unit_column).isin(todo)), url, staging, properties, batchsize, "errorifexists")
         # Databases fold unquoted names to upper or lower case.
-        staged_cols = {c.name.lower(): c.name for c in conn.columns(conn.table_name(staging))}
+        staged_cols = {c.name.lower(): c.name for c in conn.columns(conn.find(staging))}
         conn.execute(f"CREATE INDEX {staging}_UNIT ON {staging} ({quote(staged_cols[unit_column.lower()])})")
         target_cols = ", ".join(quote(target.name) for _, target in columns)
         select = ", ".join(move_expr(staged_cols[source.lower()], target) for source, target in columns)
-        move = (f"INSERT INTO {quote(table)} ({target_cols}) SELECT {select} FROM {staging} "
+        move = (f"INSERT INTO {table} ({target_cols}) SELECT {select} FROM {staging} "
                 f"WHERE {quote(staged_cols[unit_column.lower()])} = ?")
-        claim = f"INSERT INTO {quote(ledger)} (TARGET, JOB_ID, UNIT_ID, ROW_COUNT, COMMITTED_AT) " \
+        claim = f"INSERT INTO {ledger} (TARGET, JOB_ID, UNIT_ID, ROW_COUNT, COMMITTED_AT) " \
                 "VALUES (?, ?, ?, NULL, CURRENT_TIMESTAMP)"
-        count = f"UPDATE {quote(ledger)} SET ROW_COUNT = ? WHERE TARGET = ? AND JOB_ID = ? AND UNIT_ID = ?"
+        count = f"UPDATE {ledger} SET ROW_COUNT = ? WHERE TARGET = ? AND JOB_ID = ? AND UNIT_ID = ?"
         conn.conn.setAutoCommit(False)
         for unit in todo:
             want, digest = expected.get(unit, (0, 0))
@@ -237,7 +270,7 @@ def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: l
                 moved = conn.execute(move, [unit])
                 if moved == want:
                     conn.execute(count, [moved, target_name, job_id, unit])
-                    conn.execute(f"INSERT INTO {quote(digests)} (TARGET, JOB_ID, UNIT_ID, DIGEST) VALUES (?, ?, ?, ?)",
+                    conn.execute(f"INSERT INTO {digests} (TARGET, JOB_ID, UNIT_ID, DIGEST) VALUES (?, ?, ?, ?)",
                                  [target_name, job_id, unit, digest])
                     conn.conn.commit()
                     outcome[unit] = "committed"
@@ -254,7 +287,7 @@ def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: l
         try:
             conn.conn.rollback()
             conn.conn.setAutoCommit(True)
-            if conn.table_name(staging) is not None:
+            if conn.find(staging) is not None:
                 conn.execute(f"DROP TABLE {staging}")
         finally:
             conn.close()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loadonce.operators.load import append_staged, read_jdbc_table
+from loadonce.operators.load import append, append_staged, read_jdbc_table
 from loadonce.plans import loads
 from loadonce.sources import staged
 from tests.compare import diff
@@ -60,6 +60,26 @@ def test_staged_rerun_and_refusals(spark):
     assert read_jdbc_table(spark, url, "T", df.schema).count() == 20
 
 
+def test_tables_are_told_apart_by_schema(spark):
+    url = new_target(spark)
+    conn = staged.Connection(spark, url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, "SERIALIZABLE")
+    try:
+        conn.execute("CREATE SCHEMA OTHER")
+        conn.execute("CREATE TABLE OTHER.T (V VARCHAR(100), K BIGINT, MORE INT)")
+    finally:
+        conn.close()
+    df = spark.range(20).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    job = dict(guard="ledger", job_id="j", units=4, unit_expr=F.col("k"), isolation="serializable")
+    append(df, url, "other.t", **job)
+    append(df, url, "Other.T", **job)
+    assert read_jdbc_table(spark, url, "OTHER.T", df.schema).count() == 20
+    assert read_jdbc_table(spark, url, "T", df.schema).count() == 0
+    append(df.limit(5), url, "t", **job)  # the same job id, another target
+    assert read_jdbc_table(spark, url, "T", df.schema).count() == 5
+    with pytest.raises(ValueError, match="ledger guard"):
+        append(df, url, "t")
+
+
 def test_text_longer_than_the_target_column_is_refused(spark):
     url = new_target(spark)
     df = spark.createDataFrame([(1, "x" * 100), (2, "y" * 101)], "k bigint, v string")  # made-up rows
