@@ -131,7 +131,7 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 12
             batch = chosen[at:at + step]
             grams = list(gram_buckets(data[starts[batch][:, None] + np.arange(width)]))
             number = np.maximum(sum(inside.sum(axis=1) for _, inside in grams), LEAST)
-            weight = vectors @ row
+            weight = np.einsum("be,e->b", vectors, row)  # too little work for the threads that @ would start
             odds = sum(np.where(inside, weight[bucket], 0).sum(axis=1) for bucket, inside in grams) / number + bias
             error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic[owner[batch]]) * balance[batch]
             # All n-grams of a passage share its error, so one number a bucket carries the gradient of both layers.
@@ -139,9 +139,11 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 12
             for bucket, inside in grams:
                 each = np.broadcast_to((error / number)[:, None], bucket.shape)[inside]
                 pull += np.bincount(bucket[inside], weights=each, minlength=BUCKETS)
-            change = pull @ vectors
-            seen += pull * pull
-            vectors -= np.outer(rate * pull / np.sqrt(seen), row)
+            touched = np.flatnonzero(pull)
+            pull = pull[touched].astype(np.float32)
+            change = np.einsum("b,be->e", pull, vectors[touched])
+            seen[touched] += pull * pull
+            vectors[touched] -= np.outer(rate * pull / np.sqrt(seen[touched]), row)
             row_seen += float(change @ change)
             row -= (0.1 * change / math.sqrt(row_seen)).astype(np.float32)
             bias -= 0.05 * float(error.mean())
