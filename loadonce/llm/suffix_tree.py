@@ -1,20 +1,21 @@
 """Log probabilities of texts under a probabilistic suffix tree of words, learned and applied in blocks of documents.
 
 The root predicts a word by its count. A longer context becomes a state of its own only if the words seen after it
-diverge enough from what its shorter states predict. Contexts and words must make up a fixed share of the corpus to be
-considered, so the tree stays small however large the corpus is; word counts, which do grow, stay in Spark.
+diverge enough from what its shorter states predict. Every phrase seen LEAST_COUNT times takes part, so the tree grows
+with the corpus. Phrases, states and words are dealt to parts by hash: no task and no driver holds the whole tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadonce.llm.common import ready, small_batches, written
@@ -22,10 +23,10 @@ from loadonce.llm.quality import HashTable
 
 BLOCK_BYTES = 4 << 20
 CONTEXT_WORDS = 3
-#: Share of all tokens that a phrase must make up to take part in the tree, and the share its count may fall short by.
-SUPPORT, ERROR = 1e-5, 3e-6
-#: Tokens counted together at least; rarer phrases than ERROR of them are not passed on.
-GROUP_TOKENS = 1 << 20
+#: Times that a phrase must be seen in training to take part in the tree.
+LEAST_COUNT = 5
+#: Bits of a filter at most. A fuller filter lets more rare phrases through to be counted; it never drops one.
+FILTER_BITS = 1 << 31
 #: Words that a task counts at once, each once for every block that has it.
 PART_WORDS = 1 << 20
 #: Nats by which a context must explain the words after it better than its shorter states do, and the same per word.
@@ -35,11 +36,18 @@ PRIOR = 2.0
 END = xxhash.xxh64_intdigest(b"")
 #: An odd number that spreads the bits of what it multiplies.
 MIX = 0x9E3779B97F4A7C15
+#: Tells a context's key in the tree from that of the same words as a phrase.
+STATE = np.int64(MIX >> 2)
 
 BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, lengths binary, tokens binary, words binary, kinds bigint"
 RESULT = "id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes together, then their second ones and so on, which compresses better."""
+    return numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Documents (id, text, train) as blocks of token numbers, with the hash of each of the block's ``kinds`` of words."""
 
@@ -57,7 +65,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array([block]), pa.array([batch.column("ids").to_pylist()], pa.list_(pa.int64())),
                 pa.array([batch.column("train").to_pylist()], pa.list_(pa.bool_())), pa.array([np.array(lengths, np.int32).tobytes()]),
-                pa.array([numbers.astype(np.int32).tobytes()]), pa.array([words.tobytes()]), pa.array([len(words)])],
+                pa.array([packed(numbers)]), pa.array([words.tobytes()]), pa.array([len(words)])],
                 ["block", "ids", "train", "lengths", "tokens", "words", "kinds"])
             block += 1
 
@@ -65,12 +73,15 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows with binary values left where they are, read as arrays of 64 or 32 bits."""
-    types = {"words": np.uint64, "n": np.int64}
+    """Rows with binary values left where they are, read as arrays of 64 or 32 bits; a null is an empty one."""
+    types = {"words": np.uint64, "values": np.float32} | dict.fromkeys(("n", "context", "shorter", "keys"), np.int64)
     for batch in batches:
         for row in range(batch.num_rows):
-            yield {name: np.frombuffer(value.as_buffer(), types.get(name, np.int32)) if pa.types.is_binary(value.type) else value.as_py()
-                   for name, value in zip(batch.schema.names, (column[row] for column in batch.columns))}
+            found = {name: np.frombuffer(value.as_buffer() or b"", types.get(name, np.int32)) if pa.types.is_binary(value.type) else value.as_py()
+                     for name, value in zip(batch.schema.names, (column[row] for column in batch.columns))}
+            if "tokens" in found:
+                found["tokens"] = np.ascontiguousarray(found["tokens"].view(np.uint8).reshape(4, -1).T).view(np.int32).reshape(-1)
+            yield found
 
 
 def _owners(row: dict) -> np.ndarray:
@@ -78,14 +89,19 @@ def _owners(row: dict) -> np.ndarray:
     return np.repeat(np.arange(len(row["lengths"])), row["lengths"])
 
 
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Code of the phrases that are ``context`` without their last word and ``shorter`` without their first."""
+    code = (context.view(np.uint64) * np.uint64(MIX)) ^ shorter.view(np.uint64)
+    code = (code ^ code >> np.uint64(32)) * np.uint64(MIX)
+    return (code ^ code >> np.uint64(29)).view(np.int64) & np.int64(2 ** 62 - 1)
+
+
 def phrases(words: np.ndarray, length: int) -> np.ndarray:
     """Code of the ``length`` words that end at each place; phrases of different lengths have different codes."""
-    code = np.full(len(words), length * MIX % 2 ** 64, np.uint64)
-    for back in range(length - 1, -1, -1):
-        moved = words[:len(words) - back]
-        code[back:] = (code[back:] ^ moved) * np.uint64(MIX)
-        code ^= code >> np.uint64(29)
-    return code.view(np.int64) & np.int64(2 ** 62 - 1)
+    code = joined(words, words)
+    for _ in range(length - 1):
+        code[1:] = joined(code[:-1], code[1:])
+    return code
 
 
 def _places(owner: np.ndarray) -> np.ndarray:
@@ -94,56 +110,70 @@ def _places(owner: np.ndarray) -> np.ndarray:
     return np.arange(len(owner)) - np.repeat(begins, np.diff(np.r_[begins, len(owner)]))
 
 
-def _frequent(groups: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Phrases of up to CONTEXT_WORDS + 1 words that hold more than ERROR of the tokens, with their counts.
+def _filter(codes: DataFrame) -> Broadcast:
+    """A Bloom filter of the ``codes``, each with two bits."""
+    bits = min(FILTER_BITS, 1 << max(15, (16 * codes.count()).bit_length()))
+    slot = codes.select(F.explode(F.array(*(F.pmod(F.shiftright(codes[0], by), F.lit(bits)) + 1 for by in (0, 30)))).alias("slot"))
+    rows = slot.groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    held = np.zeros((bits >> 15, 4096), np.uint8)
+    for at, part in zip(*(column.to_pylist() for column in rows.toArrow().columns)):
+        held[at - 1] = np.frombuffer(part, np.uint8)
+    return codes.sparkSession.sparkContext.broadcast(held.reshape(-1))
 
-    Besides a phrase's code there are those of all but its last word, of all but its first, and its last word.
-    """
-    words, place = (np.concatenate(part) for part in zip(*groups))
-    at, out, drop = np.arange(len(words)), [], int(len(words) * ERROR)
-    shorter, often = np.zeros(len(words), np.int64), np.ones(len(words), bool)
-    for length in range(1, CONTEXT_WORDS + 2):
-        at = at[(place[at] >= length - 1) & often[at - 1]]  # both shorter phrases in a frequent one are frequent
-        code = phrases(words, length)
-        number, gram = pd.factorize(code[at])
-        n = np.bincount(number, minlength=len(gram))
-        first = np.empty(len(gram), np.int64)
-        first[number] = at
-        kept = n > drop
-        first, context = first[kept], first[kept] - (length > 1)
-        out.append((np.full(len(first), length), gram[kept], shorter[context], shorter[first], n[kept]))
-        at, shorter = at[kept[number]], code
-        often = np.zeros(len(words), bool)
-        often[at] = True
-    names = ("length", "gram", "context", "shorter", "n")
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)], names)
-
-
-def _count_phrases(blocks: DataFrame, tokens: int) -> DataFrame:
-    """(length, gram, context, shorter, n) of the phrases that make up at least SUPPORT of the training tokens.
-
-    Tasks take whole blocks until they hold GROUP_TOKENS and pass on no phrase below ERROR of those. A count so falls
-    short by ERROR of the corpus at most, and what is shuffled is bounded by the number of tasks.
+
+def _may_hold(held: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    found = np.ones(len(codes), bool)
+    for by in (0, 30):
+        slot = codes >> by & np.int64(8 * len(held) - 1)
+        found &= (held[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
+def _first(number: np.ndarray, kinds: int) -> np.ndarray:
+    """A place at which each of the numbers below ``kinds`` stands."""
+    first = np.empty(kinds, np.int64)
+    first[number] = np.arange(len(number))
+    return first
+
+
+def _count_phrases(blocks: DataFrame, length: int, parts: int, often: Broadcast | None) -> DataFrame:
+    """(gram, context, shorter, n) of the phrases of ``length`` words seen LEAST_COUNT times or more in training.
+
+    ``context`` is the phrase without its last word and ``shorter`` without its first. Neither is rarer than the phrase,
+    so phrases of which ``often`` lacks one are not counted. A block sends each phrase once.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, held = [], 0
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             owner = _owners(row)
             train = np.array(row["train"], bool)[owner]
-            if train.any():
-                groups.append((row["words"][row["tokens"][train]], _places(owner[train])))
-                held += len(groups[-1][0])
-            if held >= GROUP_TOKENS:
-                yield _frequent(groups)
-                groups, held = [], 0
-        if groups:
-            yield _frequent(groups)
+            if not train.any():
+                continue
+            code = phrases(row["words"][row["tokens"][train]], max(length - 1, 1))
+            at = np.flatnonzero(_places(owner[train]) >= length - 1)
+            if often:
+                held = _may_hold(often.value, code)
+                at = at[held[at] & held[at - 1]]
+            context, shorter = code[at - (length > 1)], code[at]
+            number, gram = pd.factorize(joined(context, shorter) if length > 1 else shorter)
+            first, n = _first(number, len(gram)), np.bincount(number, minlength=len(gram)).astype(np.int64)
+            context, shorter, part = context[first], shorter[first], gram % parts
+            order = np.argsort((part << 40) + (context >> 22))  # equal contexts side by side take less room
+            edge = np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
+            cells = np.flatnonzero(np.diff(edge))
+            cut = lambda values: pa.array([values[order[edge[p]:edge[p + 1]]].tobytes() for p in cells], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(cells), cut(context), cut(shorter), cut(n)], ["part", "context", "shorter", "n"])
 
-    few = blocks.select("train", "lengths", "tokens", "words").coalesce(max(1, tokens // (2 * GROUP_TOKENS)))
-    found = few.mapInArrow(count, "length bigint, gram bigint, context bigint, shorter bigint, n bigint")
-    least = max(5, int(tokens * SUPPORT))
-    return found.groupBy("length", "gram", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def add(group: pa.Table) -> pa.Table:
+        context, shorter, n = (np.concatenate(c) for c in zip(*((r["context"], r["shorter"], r["n"]) for r in _rows(group.to_batches()))))
+        number, gram = pd.factorize(joined(context, shorter) if length > 1 else shorter)
+        first, total = _first(number, len(gram)), np.zeros(len(gram), np.int64)
+        np.add.at(total, number, n)
+        kept = total >= LEAST_COUNT
+        return pa.table({"gram": gram[kept], "context": context[first[kept]], "shorter": shorter[first[kept]], "n": total[kept]})
+
+    dealt = blocks.select("train", "lengths", "tokens", "words").mapInArrow(deal, "part bigint, context binary, shorter binary, n binary")
+    return dealt.groupBy("part").applyInArrow(add, "gram bigint, context bigint, shorter bigint, n bigint")
 
 
 def _parts(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,66 +216,109 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, n binary, tokens bigint, kinds bigint")
 
 
-@dataclass
-class SuffixTree:
-    """States by context code with the share left to shorter states, and next words with their own share."""
+def _diverge(group: pa.Table) -> pa.Table:
+    """Whole contexts with the words after them: which ones predict those better than their shorter states do.
 
-    states: tuple[np.ndarray, np.ndarray]
-    followers: tuple[np.ndarray, np.ndarray]
+    ``before`` is how often the context was seen and ``p`` the shorter states' prediction. ``p`` becomes the prediction
+    with this context, and ``share`` the word's own part in it, 0 where the context is no state. ``rest``, the part left
+    to shorter states, stands at one word of each state and is 0 elsewhere.
+    """
+    gram, context, n, before, p = (group.column(c).to_numpy() for c in ("gram", "context", "n", "before", "p"))
+    state, kinds = pd.factorize(context)
+    first = _first(state, len(kinds))
+    told = np.bincount(state, weights=n, minlength=len(kinds))
+    total = np.maximum(told, before[first])
+    rest = (total - told + PRIOR) / (total + PRIOR)
+    share = n / (total + PRIOR)[state]
+    better = share + rest[state] * p
+    gain = np.bincount(state, weights=n * np.log(better / p), minlength=len(kinds)) + (total - told) * np.log(rest)
+    chance = np.bincount(state, minlength=len(kinds))  # what counts gain by fitting their own noise, at most
+    kept = (gain >= LEAST_GAIN + chance) & (gain >= LEAST_DIVERGENCE * total)
+    left = np.zeros(len(gram))
+    left[first[kept]] = rest[kept]
+    return pa.table({"gram": gram, "context": context, "n": n, "p": np.where(kept[state], better, p),
+                     "share": np.where(kept[state], share, 0), "rest": left})
+
+
+def grow(blocks: DataFrame, tokens: int, kinds: int) -> DataFrame:
+    """(key, value) of the tree, grown from short contexts to long ones.
+
+    A state's key has the share left to shorter states, and a phrase's key its last word's own share after the others.
+    """
+    parts, tree = tokens // PART_WORDS + 1, None
+    known = written(_count_phrases(blocks, 1, parts, None), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
+    for length in range(2, CONTEXT_WORDS + 2):
+        found = _count_phrases(blocks, length, parts, _filter(known.select("gram")))
+        found = found.join(known.select(F.col("gram").alias("context"), F.col("n").alias("before")), "context")
+        found = found.join(known.select(F.col("gram").alias("shorter"), "p"), "shorter")
+        found = found.groupBy(F.pmod("context", F.lit(parts))).applyInArrow(
+            _diverge, "gram bigint, context bigint, n bigint, p double, share double, rest double")
+        known = written(found, "states")
+        level = known.where("share > 0").select(F.col("gram").alias("key"), F.col("share").alias("value")).union(
+            known.where("rest > 0").select(F.col("context").bitwiseXOR(F.lit(int(STATE))), "rest"))
+        tree = tree.union(level) if tree else level
+    return tree
+
+
+def _keys(row: dict, held: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of a block's phrases that the tree may hold, in order of their parts, and where each part begins and ends."""
+    words, place, keys = row["words"][row["tokens"]], _places(_owners(row)), []
+    for length in range(1, CONTEXT_WORDS + 2):
+        code = phrases(words, length)[place >= length - 1]
+        keys += [key[_may_hold(held, key)] for key in (code, code ^ STATE)]
+    keys = pd.unique(np.concatenate(keys))
+    part = keys % parts
+    return keys[np.argsort(part, kind="stable")], np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
 
 
-def build(grams: dict[str, np.ndarray], tokens: int, kinds: int) -> SuffixTree:
-    """Grow the tree from short contexts to long ones, keeping those that pass the divergence test."""
-    known = {"gram": np.empty(0, np.int64), "n": np.empty(0), "p": np.empty(0)}
-    states, followers = [], []
-    for length in range(1, CONTEXT_WORDS + 2):
-        here = {name: column[grams["length"] == length] for name, column in grams.items()}
-        if length == 1:
-            p = (here["n"] + 1) / (tokens + kinds + 1)
-        else:
-            place = [np.minimum(np.searchsorted(known["gram"], here[c]), max(len(known["gram"]) - 1, 0)) for c in ("context", "shorter")]
-            whole = np.ones(len(here["gram"]), bool)
-            for at, name in zip(place, ("context", "shorter")):
-                whole &= known["gram"][at] == here[name] if len(known["gram"]) else False
-            here = {name: column[whole] for name, column in here.items()}
-            before, p = known["n"][place[0][whole]], known["p"][place[1][whole]].copy()
-            context, state = np.unique(here["context"], return_inverse=True)
-            told = np.bincount(state, weights=here["n"], minlength=len(context))
-            total = np.zeros(len(context))
-            np.maximum.at(total, state, before)
-            total = np.maximum(total, told)
-            rest = (total - told + PRIOR) / (total + PRIOR)
-            share = here["n"] / (total + PRIOR)[state]
-            better = share + rest[state] * p
-            gain = np.bincount(state, weights=here["n"] * np.log(better / p), minlength=len(context)) + (total - told) * np.log(rest)
-            chance = np.bincount(state, minlength=len(context))  # what counts gain by fitting their own noise, at most
-            kept = (gain >= LEAST_GAIN + chance) & (gain >= LEAST_DIVERGENCE * total)
-            states.append((context[kept], rest[kept]))
-            followers.append((here["gram"][kept[state]], share[kept[state]]))
-            p = np.where(kept[state], better, p)
-        order = np.argsort(here["gram"])
-        known = {"gram": here["gram"][order], "n": here["n"][order].astype(float), "p": p[order]}
-    join = lambda parts: tuple(np.concatenate(c) for c in zip(*parts))
-    return SuffixTree(join(states), join(followers))
-
-
-def score(words: np.ndarray, owner: np.ndarray, root: np.ndarray, states: HashTable, followers: HashTable) -> np.ndarray:
+def _look_up(blocks: DataFrame, tree: DataFrame, held: Broadcast, parts: int) -> DataFrame:
+    """(block, part, values): the tree's values for each part of a block's keys, 0 for those it lacks."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, edge = _keys(row, held.value, parts)
+            cells = np.flatnonzero(np.diff(edge))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), row["block"])), pa.array(cells),
+                                              pa.array([keys[edge[p]:edge[p + 1]].tobytes() for p in cells], pa.binary())], ["block", "part", "keys"])
+
+    def answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        table = HashTable(tree.column("key").to_numpy(), tree.column("value").to_numpy())
+        values = [table.get(row["keys"])[0].astype(np.float32).tobytes() for row in _rows(asked.to_batches())]
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"), "values": pa.array(values, pa.binary())})
+
+    asked = blocks.select("block", "lengths", "tokens", "words").mapInArrow(ask, "block bigint, part bigint, keys binary")
+    tree = tree.withColumn("part", F.pmod("key", F.lit(parts)))
+    return asked.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(answer, "block bigint, part bigint, values binary")
+
+
+def score(words: np.ndarray, owner: np.ndarray, root: np.ndarray, tree: HashTable) -> np.ndarray:
     """log10 probability of each token: the longest state that is a suffix of the words before it predicts it.
 
     ``root`` has each token's probability by its count alone. A state's own prediction is smoothed by the next shorter
     state's, so the states are applied from the shortest on.
     """
     p, place = root.copy(), _places(owner) if len(owner) else owner
-    before = None
     for length in range(1, CONTEXT_WORDS + 1):
         at = np.flatnonzero(place >= length)
-        rest, found = states.get(phrases(words, length)[at - 1])
+        rest, found = tree.get(phrases(words, length)[at - 1] ^ STATE)
         at, rest = at[found], rest[found]
-        own, _ = followers.get(phrases(words, length + 1)[at])
+        own, _ = tree.get(phrases(words, length + 1)[at])
         p[at] = own + rest * p[at]
     return np.log10(p)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Each step's shuffled data go when its result is written, so that the steps' data do not add up on disk."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base, score) for every row of ``docs``, learning from rows where ``train`` holds.
 
@@ -260,28 +333,32 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
     spark = ready(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("ids"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text"))
-    blocks = written(_blocks(rows), "token-blocks", group_rows=4)
-    parts = (blocks.agg(F.sum("kinds")).first()[0] or 0) // PART_WORDS + 1
-    counts = written(_count_words(blocks, parts), "word-counts")
-    tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    grams = _count_phrases(blocks, tokens).toArrow()
-    tree = build({name: grams.column(name).to_numpy() for name in grams.column_names}, tokens, kinds)
-    shared = spark.sparkContext.broadcast(tree)
+    with _shuffles_removed(spark):
+        blocks = written(_blocks(rows), "token-blocks", group_rows=4)
+        parts = (blocks.agg(F.sum("kinds")).first()[0] or 0) // PART_WORDS + 1
+        counts = written(_count_words(blocks, parts), "word-counts")
+        tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+        tree = grow(blocks, tokens, kinds)
+        held_keys, shards = _filter(tree.select("key")), tokens // PART_WORDS + 1
+        states = written(_look_up(blocks, tree, held_keys, shards), "block-states")
 
     def apply(held: pa.Table, known: pa.Table) -> pa.Table:
-        states, followers = HashTable(*shared.value.states), HashTable(*shared.value.followers)
         row, = _rows(held.to_batches())
+        told = sorted(_rows(known.to_batches()), key=lambda part: part["part"])  # each has counts or values
+        (keys, _), values = _keys(row, held_keys.value, shards), np.concatenate([part["values"] for part in told])
+        tree = HashTable(keys[values > 0], values[values > 0])
         words, owner = row["words"], _owners(row)
         count = np.empty(len(words))
         order, _ = _parts(words, parts)
-        count[order] = np.concatenate([part["n"] for part in sorted(_rows(known.to_batches()), key=lambda part: part["part"])])
+        count[order] = np.concatenate([part["n"] for part in told])
         count = count[row["tokens"]]
         root = (count + 1) / (tokens + kinds + 1)
         total = lambda x: np.bincount(owner, weights=x, minlength=len(row["ids"]))
         return pa.table({
             "id": pa.array(row["ids"], pa.int64()), "n_tokens": row["lengths"].astype(np.int64), "n_known": total(count > 0).astype(np.int64),
-            "base": total(np.log10(root)), "score": total(score(words[row["tokens"]], owner, root, states, followers))})
+            "base": total(np.log10(root)), "score": total(score(words[row["tokens"]], owner, root, tree))})
 
     texts = blocks.select("block", "ids", "lengths", "tokens", "words").groupBy("block")
-    found = texts.cogroup(counts.select("block", "part", "n").groupBy("block")).applyInArrow(apply, RESULT)
+    known = counts.select("block", "part", "n").unionByName(states, allowMissingColumns=True)
+    found = texts.cogroup(known.groupBy("block")).applyInArrow(apply, RESULT)
     return found.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base", "score")

@@ -37,19 +37,20 @@ def test_counts_and_base_scores_on_documents(spark, small, monkeypatch):
     assert sum(r.score - r.base for r in found if held_out(r.doc_id)) > 0
 
 
-def tree_of(docs):
+def tree_of(spark, docs):
     """The suffix tree of documents whose words are numbers, with the count of each word."""
-    words = np.array([w for d in docs for w in (*d, 0)], np.uint64)
-    owner = np.repeat(np.arange(len(docs)), [len(d) + 1 for d in docs])
-    batch = suffix_tree._frequent([(words, suffix_tree._places(owner))])
-    grams = {name: batch.column(name).to_numpy() for name in batch.schema.names}
-    grams = {name: column[grams["n"] >= 5] for name, column in grams.items()}
-    count = Counter(words.tolist())
-    return suffix_tree.build(grams, len(words), len(count)), count, len(words), len(count)
+    tokens = np.array([w for d in docs for w in (*d, 0)])
+    lengths = np.array([len(d) + 1 for d in docs], np.int32)
+    words = np.arange(tokens.max() + 1, dtype=np.uint64)
+    block = (0, list(range(len(docs))), [True] * len(docs), bytearray(lengths.tobytes()), bytearray(suffix_tree.packed(tokens)),
+             bytearray(words.tobytes()), len(words))
+    count = Counter(tokens.tolist())
+    tree = suffix_tree.grow(spark.createDataFrame([block], suffix_tree.BLOCKS), len(tokens), len(count)).toArrow()
+    return HashTable(tree["key"].to_numpy(), tree["value"].to_numpy()), count, len(tokens), len(count)
 
 
 @pytest.fixture(scope="module")
-def learned():
+def learned(spark):
     """A corpus in which one phrase often follows its first word, and its tree."""
     rng = random.Random(1)
     docs = []
@@ -59,29 +60,38 @@ def learned():
             at = rng.randrange(50)
             words[at:at] = [1, 2, 3, 4]
         docs.append(words)
-    return tree_of(docs)
+    return tree_of(spark, docs)
 
 
 def test_next_word_probabilities_add_up_to_one(learned):
     tree, count, total, kinds = learned
-    tables = HashTable(*tree.states), HashTable(*tree.followers)
     every = [*count, 999]  # 999 stands for all unseen words
     for history in ([], [1], [1, 2], [17, 1, 2, 3], [20, 30]):
         words = np.array([w for last in every for w in (*history, last)], np.uint64)
         owner = np.repeat(np.arange(len(every)), len(history) + 1)
         root = np.array([(count[int(w)] + 1) / (total + kinds + 1) for w in words])
-        p = 10 ** suffix_tree.score(words, owner, root, *tables)
+        p = 10 ** suffix_tree.score(words, owner, root, tree)
         assert p[len(history)::len(history) + 1].sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_contexts_are_kept_only_where_they_tell_something(learned):
-    state = HashTable(*learned[0].states)
-    code = lambda *words: suffix_tree.phrases(np.array(words, np.uint64), len(words))[-1:]
+def test_contexts_are_kept_only_where_they_tell_something(spark, learned):
+    state = learned[0]
+    code = lambda *words: suffix_tree.phrases(np.array(words, np.uint64), len(words))[-1:] ^ suffix_tree.STATE
     assert state.get(code(1))[1].all() and state.get(code(3))[1].all()
     assert not state.get(code(1, 2))[1].any()  # after 2 comes 3, whatever was before
     rng = random.Random(2)
-    tree, *_ = tree_of([[rng.randint(10, 60) for _ in range(5000)] for _ in range(5)])
-    assert len(tree.states[0]) == 0  # words drawn independently
+    tree, *_ = tree_of(spark, [[rng.randint(10, 60) for _ in range(5000)] for _ in range(5)])
+    assert (tree.keys == -1).all()  # words drawn independently
+
+
+def test_a_phrase_counts_however_large_the_corpus_is(spark):
+    rng = random.Random(3)
+    docs = [[rng.randint(10, 2000) for _ in range(1000)] for _ in range(1200)]
+    for doc in docs[:8]:
+        doc[500:500] = [1, 2, 3]
+    tree, *_ = tree_of(spark, docs)
+    code = lambda *words: suffix_tree.phrases(np.array(words, np.uint64), len(words))[-1:]
+    assert tree.get(code(1) ^ suffix_tree.STATE)[1].all() and tree.get(code(1, 2))[0] == pytest.approx(0.8)  # 8 of 8, and a prior of 2
 
 
 def test_odd_rows(spark):
