@@ -1,4 +1,4 @@
-"""Benchmark items that training documents contain, edited copies included: rare word n-grams propose, alignment decides."""
+"""Benchmark items that training documents contain, edited copies included: shared word n-grams propose, alignment decides."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ class Items:
         self.ids, words = [ids[i] for i in kept], [words[i] for i in kept]
         self.number = {word: n for n, word in enumerate(sorted({w for item in words for w in item}), 1)}
         self.words = [np.array([self.number[w] for w in item], np.int64) for item in words]
+        self.sizes = np.array([len(item) for item in self.words], np.int64)
         found = [(self.codes(item), i) for i, item in enumerate(self.words)]
         codes = np.concatenate([c for (_, c), _ in found]) if found else np.empty(0, np.int64)
         item = np.concatenate([np.full(len(c), i) for (_, c), i in found]) if found else np.empty(0, np.int64)
@@ -60,17 +61,17 @@ class Items:
         each = np.repeat(np.arange(len(codes)), many)
         return places[each], low[each] + np.arange(len(each)) - np.repeat(np.cumsum(many) - many, many)
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Keep each item's rarer half of seeds, by how often the documents hold them.
+    def likely(self, item: np.ndarray, start: np.ndarray, words: int, least: float) -> np.ndarray:
+        """Which hits, sorted by item and start, may begin a passage with a similarity of ``least``.
 
-        Rarity is measured within the item, so one that leaked into very many documents keeps its seeds.
+        Such a passage loses at most 1 - ``least`` of the item's words to edits. An edit breaks at most SEED_WORDS - 1
+        seeds for each word it costs and moves those after it by as much, so enough seeds are left close together.
         """
-        if not len(self.seeds):
-            return
-        keep, order = np.zeros(len(self.seeds), bool), np.argsort(self.item, kind="stable")
-        for mine in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            keep[mine] = counts[mine] <= np.median(counts[mine])
-        self.seeds, self.item, self.place = self.seeds[keep], self.item[keep], self.place[keep]
+        size = self.sizes[item]
+        lost = np.floor((1 - least) * size + 1e-9).astype(np.int64)
+        key = item * (words + 2 * int(self.sizes.max()) + 1) + start
+        near = np.searchsorted(key, key + lost, side="right") - np.arange(len(key))
+        return near >= size - SEED_WORDS + 1 - (SEED_WORDS - 1) * lost
 
     def find(self, text: bytes, least: float) -> list[tuple[int | None, float, int]]:
         """(item id, similarity, end) of the best passage for each item in ``text``; ``end`` counts words up to its last."""
@@ -81,6 +82,7 @@ class Items:
         item, start = self.item[seeds], places - self.place[seeds]
         best: dict[int, tuple[float, int]] = {}
         order = np.lexsort((start, item))
+        order = order[self.likely(item[order], start[order], len(words), least)]
         done = (-1, 0)  # item and end of the passage already aligned
         for i, at in zip(item[order].tolist(), start[order].tolist()):
             size = len(self.words[i])
@@ -111,30 +113,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / len(item), end
 
 
-def _slices(benchmark: DataFrame, docs: DataFrame, item_column: str, text_column: str) -> Iterator[Broadcast]:
-    """The benchmark in parts of bounded size, with the seeds that are rare in ``docs``."""
+def _slices(benchmark: DataFrame, item_column: str, text_column: str) -> Iterator[Broadcast]:
+    """The benchmark in parts of bounded size."""
     items = benchmark.select(F.col(item_column).cast("bigint").alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))
     items = items.where("text is not null")
     slices = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES)
     for part in range(slices):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == part).collect()
-        found = Items([r.id for r in rows], [bytes(r.text) for r in rows])
-        shared = docs.sparkSession.sparkContext.broadcast(found)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, total = shared.value, np.zeros(len(shared.value.seeds), np.int64)
-            for batch in small_batches(batches, "text"):
-                for text in batch.column("text").to_pylist():
-                    total += np.bincount(items.hits(items.read(text or b""))[1], minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"seed": seen, "n": total[seen]})
-
-        counts = np.zeros(len(found.seeds))
-        text = docs.select(F.col("text"))
-        for row in text.mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-            counts[row.seed] = row.n
-        found.keep_rare(counts)
-        yield docs.sparkSession.sparkContext.broadcast(found)
+        yield benchmark.sparkSession.sparkContext.broadcast(Items([r.id for r in rows], [bytes(r.text) for r in rows]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, id_column: str = "doc_id", text_column: str = "text",
@@ -151,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, id_col
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))
     schema = "id bigint, item_id bigint, similarity double, end_word bigint"
     found = spark.createDataFrame([], schema)
-    for shared in _slices(benchmark, rows, item_column, item_text_column):
+    for shared in _slices(benchmark, item_column, item_text_column):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
@@ -170,8 +156,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, tex
                   item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a benchmark item, exactly or edited; all other rows stay as they are."""
     ready(docs.sparkSession)
-    texts = docs.select(F.col(text_column).cast("string").cast("binary").alias("text"))
-    parts = list(_slices(benchmark, texts, item_column, item_text_column))
+    parts = list(_slices(benchmark, item_column, item_text_column))
     for shared in parts:
 
         @F.pandas_udf("boolean")

@@ -57,6 +57,14 @@ def test_planted_copies_are_found_and_nothing_else(planted, monkeypatch, slice_b
     assert {r.doc_id for r in kept.collect()} == set(range(300)) - {doc for doc, _ in want}
 
 
+def test_a_copy_with_every_fifth_word_changed_is_found(spark):
+    item = WORDS[:20]
+    copy = ["changed" if at % 5 == 0 else word for at, word in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(["before", *copy, "after"])), (2, "another text")], "doc_id bigint, text string")
+    found = leaks.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 1, pytest.approx(0.65))]
+
+
 def test_an_item_in_every_document_is_still_found(spark):
     item = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(i, f"w{i} {item} z{i}") for i in range(50)], "doc_id bigint, text string")
