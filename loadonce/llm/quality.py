@@ -205,14 +205,21 @@ def judge(scored: DataFrame, trusted: DataFrame, quantile: float = 0.999, perple
     """``scored`` with its language's threshold and whether the document's perplexity is within it.
 
     A language's threshold is the ``quantile`` of the perplexities of its trusted documents that the model has not
-    seen. Languages without any, null among them, take the threshold over all languages. Documents without a
+    seen. A few documents do not show that quantile: the fewer there are, the more counts their median times the same
+    quantile of perplexity over median in all languages, where that is higher. Languages without any trusted documents,
+    null among them, take the threshold over all languages. Documents without a
     perplexity are accepted, as is everything when nothing is trusted. ``scored`` is read twice, so write it first.
     """
     heard = scored.select(F.col(id_column).alias("trusted id"), F.col(lang_column).alias("of"), F.col(perplexity).alias("x"))
     heard = heard.join(_ids(trusted, id_column).where(_held_out()), "trusted id", "left_semi").where("x is not null")
     limit = F.percentile_approx("x", F.lit(quantile), F.lit(10000))
     overall = heard.agg(limit).first()[0]
-    by_lang = heard.where("of is not null").groupBy(F.col("of").alias("lang of the limit")).agg(limit.alias("limit of the lang"))
+    by_lang = heard.where("of is not null").groupBy(F.col("of").alias("lang of the limit")).agg(
+        limit.alias("own"), F.percentile_approx("x", F.lit(0.5), F.lit(10000)).alias("middle"), F.count("*").alias("n"))
+    spread = heard.join(by_lang, F.col("of") == F.col("lang of the limit")).select((F.col("x") / F.col("middle")).alias("x")).agg(limit).first()[0]
+    few = 1 - F.least(F.lit(1.0), F.col("n") * (1 - quantile))
+    shared = F.greatest(F.col("middle") * F.lit(spread).cast("double") - F.col("own"), F.lit(0.0))
+    by_lang = by_lang.select("lang of the limit", (F.col("own") + few * shared).alias("limit of the lang"))
     most = F.coalesce("limit of the lang", F.lit(overall).cast("double"))
     columns = [c for c in scored.columns if c not in (threshold, accepted)]
     return scored.join(by_lang, F.col(lang_column) == F.col("lang of the limit"), "left").select(

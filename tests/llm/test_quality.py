@@ -90,3 +90,13 @@ def test_good_text_is_kept_and_noise_is_not(spark):
     assert all(r.accepted and r.perplexity is None for r in judged if not r.text)
     assert judge(docs.limit(0), trusted).count() == 0
     assert judge(docs, trusted.limit(0)).where("accepted").count() == len(rows)
+
+
+def test_a_language_with_few_trusted_documents_keeps_its_clean_ones(spark):
+    rng = random.Random(6)
+    rows = [(i, lang, middle * math.exp(rng.gauss(0, 0.1))) for i, (lang, middle) in enumerate([("en", 4.0)] * 4000 + [("fr", 7.0)] * 1000)]
+    scored = spark.createDataFrame(rows, "doc_id bigint, lang string, perplexity double")
+    trusted = spark.createDataFrame([(i,) for i in [*range(3000), *range(4000, 4025)]], "doc_id bigint")
+    judged = quality.judge(scored, trusted).where("lang = 'fr'")
+    assert judged.where("accepted").count() >= 980
+    assert judged.agg(F.max("threshold")).first()[0] < 14  # noise is still told apart
