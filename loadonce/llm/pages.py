@@ -38,6 +38,8 @@ WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 #: Pages of a host from which on its style tree is trusted, and the importance below which a branch goes.
 LEAST_PAGES, LEAST_IMPORTANCE, CONTENT_SHARE = 10, 0.3, 0.9
+#: Paths of elements inside an article, of which a template names single texts: path, zero byte, digest.
+IN_ARTICLE = r"/(article|main)[./]"
 
 
 @dataclass
@@ -145,6 +147,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[str, int, bool]]]:
     return nodes, texts
 
 
+def _digest(texts: list[tuple[str, int, bool]], node: Node) -> int:
+    text = "".join(t for t, _, _ in texts[node.begin:node.end])
+    return xxhash.xxh64_intdigest(" ".join(text.split()).encode("utf-8", "replace")) >> 1
+
+
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """Text of the page's article, one line a block, without furniture and the branches whose paths are in ``template``.
 
@@ -152,9 +159,11 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     """
     nodes, texts = parse(page or "")
     gone, inside = [False] * len(nodes), [False] * len(nodes)
+    repeating = {path.partition("\0")[0] for path in template if "\0" in path}
     for i, node in enumerate(nodes[1:], 1):
         whole = node.tag in ("html", "body", "main", "article")
-        gone[i] = node.furniture or not whole and (gone[node.parent] or node.path in template)
+        gone[i] = node.furniture or not whole and (gone[node.parent] or node.path in template or
+                                                  node.path in repeating and f"{node.path}\0{_digest(texts, node)}" in template)
         inside[i] = inside[node.parent] or node.tag in ("main", "article") and not gone[i]
     only = any(inside)
     blocks: list[list[str]] = []
@@ -181,7 +190,8 @@ def style_tree(pages: DataFrame, least_pages: int = LEAST_PAGES, least: float =
 
     ``pages`` has host and html. For each element path, the presentation is the sequence of its child elements and the
     content its text. Either one's importance is its entropy over the host's occurrences: 0 if all are the same, 1 if
-    all differ. A path's importance is nine tenths content, one tenth presentation.
+    all differ. A path's importance is nine tenths content, one tenth presentation. Inside an article only the text that
+    most of the path's occurrences share goes, so headings that recur on a large site stay.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +204,7 @@ def style_tree(pages: DataFrame, least_pages: int = LEAST_PAGES, least: float =
                     gone[i] = node.furniture or gone[node.parent]
                     if gone[i] or node.tag in INLINE or node.tag in ("html", "body", "main", "article"):
                         continue
-                    text = "".join(t for t, _, _ in texts[node.begin:node.end])
-                    out.append((host, node.path, True, xxhash.xxh64_intdigest(" ".join(text.split()).encode("utf-8", "replace")) >> 1))
+                    out.append((host, node.path, True, _digest(texts, node)))
                     out.append((host, node.path, False, xxhash.xxh64_intdigest(" ".join(node.children)) >> 1))
             columns = list(zip(*out)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_(), pa.int64()))],
@@ -205,24 +214,27 @@ def style_tree(pages: DataFrame, least_pages: int = LEAST_PAGES, least: float =
     alike = seen.groupBy("host", "path", "content", "feature").count()
     total, n = F.sum("count"), F.col("count")
     entropy = alike.groupBy("host", "path", "content").agg(
-        total.alias("pages"), (1 - F.sum(n * F.log(n)) / (total * F.log(F.greatest(total, F.lit(2))))).alias("entropy"))
+        total.alias("pages"), (1 - F.sum(n * F.log(n)) / (total * F.log(F.greatest(total, F.lit(2))))).alias("entropy"),
+        F.max(F.struct("count", "feature")).alias("top"))
     share = F.when(F.col("content"), CONTENT_SHARE).otherwise(1 - CONTENT_SHARE)
-    importance = entropy.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.sum(F.col("entropy") * share).alias("importance"))
+    importance = entropy.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.sum(F.col("entropy") * share).alias("importance"),
+                                                    F.max(F.when(F.col("content"), F.col("top"))).alias("top"))
     low = importance.where((F.col("pages") >= least_pages) & (F.col("importance") < least))
-    return low.groupBy("host").agg(F.collect_set("path").alias("template"))
+    text = F.when(2 * F.col("top.count") > F.col("pages"), F.concat("path", F.lit("\0"), F.col("top.feature").cast("string")))
+    return low.groupBy("host").agg(F.collect_set(F.when(F.col("path").rlike(IN_ARTICLE), text).otherwise(F.col("path"))).alias("template"))
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(id, url, text) for every row of ``pages``: its main text, empty if there is none.
 
-    Each host's template comes from all of its pages. It has a few paths, so Spark sends the templates to the pages
+    Each host's template comes from all of its different pages, each counted once. It has a few paths, so Spark sends the templates to the pages
     unless there are too many hosts; then pages meet them by host. Null html counts as empty, and pages without a host
     share one. Other columns are not read.
     """
     ready(pages.sparkSession)
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).cast("string").alias("html"))
     rows = rows.withColumn("host", _host("url"))
-    rows = rows.join(written(style_tree(rows), "style-trees"), "host", "left").select("id", "url", "html", "template")
+    rows = rows.join(written(style_tree(rows.select("host", "html").distinct()), "style-trees"), "host", "left").select("id", "url", "html", "template")
     types = dict(rows.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

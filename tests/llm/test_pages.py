@@ -50,6 +50,14 @@ def test_template_branches_go_and_own_text_stays(spark):
     assert pages.extract(df.limit(0)).count() == 0
 
 
+def test_headings_that_recur_stay_in_articles(spark):
+    page = lambda i: f"<article><h1>Title {i}</h1><h2>Part {i % 4}</h2><p>Text {i}</p><div>Tell your friends</div></article>"
+    rows = [("https://large.example/", page(i), f"Title {i}\nPart {i % 4}\nText {i}") for i in range(300)]
+    rows += [("https://copies.example/", page(max(i, 100)), f"Title {max(i, 100)}\nPart {max(i, 100) % 4}\nText {max(i, 100)}") for i in range(120)]
+    df = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "page_id bigint, url string, html string, want string")
+    assert {r.page_id: r.text for r in pages.extract(df).collect()} == {n: row[2] for n, row in enumerate(rows)}
+
+
 def test_importance_is_entropy_over_the_site(spark):
     texts = ["same"] * 16 + [f"own {i}" for i in range(4)]
     rows = spark.createDataFrame([("h", f"<p>{t}</p>") for t in texts], "host string, html string")
