@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadonce.llm import leaks, packing, pages, quality, shards, simhash, suffix_tree, tokens, toxicity, vectors
+from loadonce.llm import codes, copies, divergence, leaks, packing, pages, quality, shards, simhash, suffix_tree, tokens, toxicity, vectors
 from loadonce.llm.common import id_remainder, written
 from loadonce.sources.tables import read
 
@@ -83,3 +83,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(read(spark, data_dir, "documents", ["doc_id", "text"]), _tokenizer(), SEQUENCE_TOKENS)
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words stray from its language and from every other source, to find odd or broken sources."""
+    return divergence.audit(read(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of all documents with the same text: the latest, by its id."""
+    found = copies.find_copies(read(spark, data_dir, "documents", ["doc_id", "text"]), keep="largest")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in four bytes, what that costs in precision, also by label, and a digest of the codebooks."""
+    coded, books = codes.compress(read(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(codes.codebooks_digest(books)).alias("codebooks_sha256"))
