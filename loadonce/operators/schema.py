@@ -152,6 +152,34 @@ def encode(df: DataFrame) -> DataFrame:
     return df.select([encode_column(F.col(f"`{f.name}`"), f.name, f.dataType).alias(f.name) for f in df.schema.fields])
 
 
+def as_is(dt: T.DataType, native: bool, arrays: bool) -> bool:
+    """Whether a database with ``native`` values, and perhaps ``arrays``, stores a column of ``dt`` without encoding it."""
+    return native and (arrays or not isinstance(dt, T.ArrayType))
+
+
+def stored_column(c: Column, dt: T.DataType, native: bool, arrays: bool) -> Column:
+    return c if as_is(dt, native, arrays) else encode_column(c, "", dt)
+
+
+# Standard SQL types for databases that take values as such, spelled as PostgreSQL accepts them.
+_NATIVE: dict[type, str] = {
+    T.ByteType: "SMALLINT", T.ShortType: "SMALLINT", T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.FloatType: "REAL",
+    T.DoubleType: "DOUBLE PRECISION", T.BooleanType: "BOOLEAN", T.StringType: "TEXT", T.BinaryType: "BYTEA",
+    T.TimestampType: "TIMESTAMP WITH TIME ZONE", T.TimestampNTZType: "TIMESTAMP", T.DateType: "DATE",
+}
+
+
+def declared_type(dt: T.DataType, native: bool, arrays: bool) -> str:
+    """SQL type to declare a column of ``dt`` with."""
+    if not native:
+        return sql_type(dt)
+    if isinstance(dt, T.ArrayType):
+        return declared_type(dt.elementType, native, arrays) + "[]" if arrays else "TEXT"
+    if isinstance(dt, T.DecimalType):
+        return f"NUMERIC({dt.precision},{dt.scale})"
+    return _NATIVE.get(type(dt), "TEXT")
+
+
 # --- decoding -----------------------------------------------------------------
 
 

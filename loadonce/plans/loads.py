@@ -13,6 +13,7 @@ sees the same units and stores nothing twice.
 
 from __future__ import annotations
 
+import functools
 import os
 import threading
 from contextlib import closing
@@ -27,7 +28,8 @@ from loadonce.operators.load import (DEFAULT_LEDGER, append, append_staged, crea
                                      load_receipts, read_jdbc_table, read_table)
 from loadonce.plans.words import DEMO_UNITS, unit_of_line, word_lines
 from loadonce.session import scratch_dir
-from loadonce.sources import sqlite, tables
+from loadonce.sources import tables
+from loadonce.sources.databases import Database, database
 from loadonce.sources.staged import DERBY_MAX_VARCHAR, Connection
 
 WORDS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("len", T.IntegerType())])
@@ -140,8 +142,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     url = fresh_target(spark)
     cols = [(f.name, S.sql_type(f.dataType)) for f in reversed(df.schema.fields)]
     cols[0] = (cols[0][0].upper(), cols[0][1])
-    with closing(sqlite.connect(url)) as conn:
-        sqlite.create_table(conn, "requests", cols + [("note", "TEXT")])
+    create_table(url, "requests", T.StructType(), cols + [("note", "TEXT")])
     append(df, url, "requests")
     return read_table(spark, url, "requests", df.schema)
 
@@ -220,8 +221,9 @@ def append_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     create_table(url, "session_log", df.schema)
     append(df, url, "session_log")
     append(df, url, "session_log")
-    with closing(sqlite.connect(url)) as conn:
-        if sqlite.table_exists(conn, DEFAULT_LEDGER):
+    target = database(url)
+    with closing(target.connect()) as conn:
+        if target.find(conn, DEFAULT_LEDGER):
             raise RuntimeError("an unguarded load wrote a ledger")
     return read_table(spark, url, "session_log", df.schema)
 
@@ -311,6 +313,29 @@ def load_receipts_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_receipts(spark, url, "lines", "load_receipts")
 
 
+def load_schema(sources: dict[str, DataFrame], target: str | Database, schema: str, job_id: str, units: int = DEMO_UNITS,
+                batchsize: int = DEMO_BATCHSIZE) -> None:
+    """Load each source into its namesake in ``schema``, all under one job id.
+
+    Every executor sends its units over its own connections. A run that was stopped is finished by running it again.
+    """
+    for name, rows in sources.items():
+        append(rows, target, f"{schema}.{name}", guard="ledger", job_id=job_id, units=units, batchsize=batchsize)
+
+
+def stored_totals(spark: SparkSession, target: str | Database, schemas: list[str], sources: dict[str, T.StructType]) -> DataFrame:
+    """Rows, sum of the first column and null values of every table in the given schemas, read back from the database."""
+    out = []
+    for schema in schemas:
+        for name, columns in sources.items():
+            rows = read_table(spark, target, f"{schema}.{name}", columns)
+            nulls = sum((F.col(c).isNull().cast("int") for c in rows.columns), F.lit(0))
+            out.append(rows.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(rows.columns[0]).cast("bigint").alias("key_sum"),
+                                F.coalesce(F.sum(nulls), F.lit(0)).cast("bigint").alias("n_nulls")).select(
+                F.lit(schema).alias("schema_name"), F.lit(name).alias("table_name"), "n_rows", "key_sum", "n_nulls"))
+    return functools.reduce(DataFrame.unionByName, out)
+
+
 def embedded_derby_target(spark: SparkSession) -> str:
     """A ``jdbc:`` URL of a new embedded Derby database under the shared checkpoint folder.
 
@@ -420,6 +445,14 @@ APPEND_ISOLATION_SQL = """
 SELECT iso AS isolation, count(*) AS n_rows
 FROM session_log CROSS JOIN (VALUES ('NONE'), ('READ_COMMITTED'), ('SERIALIZABLE')) v(iso) GROUP BY 1"""
 WORD_LINES_SQL = "SELECT file_name, line_no, value FROM word_lines"
+STAR_KEYS = {"region": "r_regionkey", "nation": "n_nationkey", "supplier": "s_suppkey", "customer": "c_custkey", "part": "p_partkey",
+             "orders": "o_orderkey", "lineitem": "l_orderkey"}
+STAR_TABLES = list(STAR_KEYS)
+STAR_SCHEMA_TOTALS_SQL = " UNION ALL ".join(f"""
+SELECT 'sales' AS schema_name, '{table}' AS table_name, count(*) AS n_rows, CAST(sum({key}) AS BIGINT) AS key_sum,
+       CAST(coalesce(sum(len(list_filter(v, lambda x: x IS NULL))), 0) AS BIGINT) AS n_nulls
+FROM (SELECT CAST({key} AS BIGINT) AS {key}, list_value(*COLUMNS(*)) AS v FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table}))
+UNION ALL SELECT 'archive', '{table}', 0, NULL, 0""" for table, key in STAR_KEYS.items())
 APPEND_UNCHECKED_SQL = """
 SELECT job_id, partition_id FROM session_log UNION ALL SELECT job_id, partition_id FROM session_log"""
 ID_AND_LONG_SQL = "SELECT id, c_long FROM typed_rows"

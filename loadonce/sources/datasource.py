@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any, Iterator
@@ -29,7 +28,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from loadonce.operators.guards import DuplicateUnit, InputChanged, load_object
-from loadonce.sources import sqlite
+from loadonce.sources.databases import Database, Table
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +48,18 @@ class UnitReceipt(WriterCommitMessage):
     round_trips: int
 
 
-def _storable(column) -> list:
-    """Python values of an Arrow column; a float NaN becomes the text ``NaN``, which SQLite keeps as is
-    (it would store a NaN bound as a number as NULL)."""
+def digests_table(ledger: str) -> str:
+    """Table with a digest of each committed unit's rows, beside the ledger."""
+    return ledger + "_digests"
+
+
+def _storable(column, nan_as_text: bool) -> list:
+    """Python values of an Arrow column; a float NaN becomes the text ``NaN`` where the database would lose it."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
     values = column.to_pylist()
-    if pa.types.is_floating(column.type) and pc.any(pc.is_nan(column)).as_py():
+    if nan_as_text and pa.types.is_floating(column.type) and pc.any(pc.is_nan(column)).as_py():
         return ["NaN" if v is not None and v != v else v for v in values]
     return values
 
@@ -65,21 +68,17 @@ def _number(v):
     return float(v) if isinstance(v, str) else v
 
 
-def _now_micros() -> int:
-    return time.time_ns() // 1000
-
-
 class UnitWriter(DataSourceArrowWriter):
     def __init__(self, options: dict[str, str], schema: StructType):
-        self.url = options["url"]
-        self.table = options["dbtable"]
+        self.database: Database = load_object(options["database"])
+        self.table = Table(*json.loads(options["dbtable"]))
         self.columns = json.loads(options["columns"])
         self.guard = options.get("guard", "none")
         self.guard_object = options.get("guard_object") or None
         self.hook_object = options.get("hook_object") or None
         self.job_id = options.get("job_id", "")
-        self.target_name = options.get("target_name", self.table)
-        self.ledger = options.get("ledger", "load_ledger")
+        self.target_name = options.get("target_name", self.table.full_name)
+        self.ledger, self.digests = (Table(*t) for t in json.loads(options.get("ledger") or "[[null, null], [null, null]]"))
         self.units = int(options.get("units") or 0)
         self.unit_column = options.get("unit_column") or None
         self.batchsize = int(options.get("batchsize") or 1000)
@@ -103,7 +102,6 @@ class UnitWriter(DataSourceArrowWriter):
         unit = ctx.partitionId() if ctx is not None else 0
         data_idx = [i for i, n in enumerate(self.names) if n != self.unit_column]
         unit_idx = self.names.index(self.unit_column) if self.unit_column else None
-        sql = sqlite.insert_sql(self.table, self.columns)
         guard = load_object(self.guard_object) if self.guard_object else None
         hook = load_object(self.hook_object) if self.hook_object else None
 
@@ -112,34 +110,36 @@ class UnitWriter(DataSourceArrowWriter):
         # Read and convert a bounded first part of the unit before taking the database's write lock, so
         # units waiting for the lock still do their share of the transfer work.
         head = self._prefetch(iterator, data_idx, unit_idx, unit)
-        conn = sqlite.connect(self.url)
+        db = self.database
+        conn = db.connect()
         level = None
         try:
-            level = sqlite.begin(conn, self.isolation)
+            level = db.begin(conn, self.isolation)
+            if level is None and self.guard != "none":
+                raise RuntimeError("a guard needs a transaction, and this database has none")
             if self.guard == "ledger" and not self._claim(conn, unit):
                 return self._duplicate(conn, unit, level, len(head) + self._count(iterator, unit_idx, unit))
-            rows, trips = self._send(conn, sql, head, iterator, data_idx, unit_idx, unit)
+            rows, trips = self._send(conn, head, iterator, data_idx, unit_idx, unit)
             want, digest = (self.expected or {}).get(unit, (0, 0))
             if self.expected is not None and rows != want:
                 raise RuntimeError(f"unit {unit} received {rows} rows but holds {want}; not committing a partial unit")
             if self.guard == "ledger":
-                conn.execute(f"UPDATE {sqlite.quote(self.ledger)} SET row_count = ? "
-                             "WHERE target = ? AND job_id = ? AND unit_id = ?",
-                             (rows, self.target_name, self.job_id, unit))
+                db.execute(conn, "UPDATE {} SET row_count = ? WHERE target = ? AND job_id = ? AND unit_id = ?",
+                           [rows, *self._key(unit)], [self.ledger])
                 if self.expected is not None:
-                    conn.execute(f"INSERT INTO {sqlite.quote(sqlite.digests_table(self.ledger))} VALUES (?, ?, ?, ?)",
-                                 (self.target_name, self.job_id, unit, digest))
+                    db.execute(conn, "INSERT INTO {} (target, job_id, unit_id, digest) VALUES (?, ?, ?, ?)",
+                               [*self._key(unit), digest], [self.digests])
             if guard is not None:
                 try:
                     guard.before_commit(self.job_id, unit, conn)
                 except DuplicateUnit:
                     return self._duplicate(conn, unit, level, rows)
             if level is not None:
-                conn.execute("COMMIT")
+                db.commit(conn)
         except BaseException:
-            if level is not None and conn.in_transaction:
+            if level is not None:
                 try:
-                    conn.execute("ROLLBACK")
+                    db.rollback(conn)
                 except Exception:  # keep the original error
                     log.exception("rollback failed for unit %s", unit)
             raise
@@ -149,27 +149,31 @@ class UnitWriter(DataSourceArrowWriter):
             hook.after_commit(self.job_id, unit, rows)
         return UnitReceipt(unit, rows, "committed", level, trips)
 
-    def _claim(self, conn, unit: int) -> bool:
+    def _key(self, unit: int) -> tuple[str, str, int]:
+        return self.target_name, self.job_id, unit
+
+    def _claim(self, conn, unit: int, rows: int | None = None) -> bool:
         """Insert the unit's marker; False when the unit is already loaded."""
         try:
-            conn.execute(f"INSERT INTO {sqlite.quote(self.ledger)} (target, job_id, unit_id, row_count, committed_at) "
-                         "VALUES (?, ?, ?, NULL, ?)", (self.target_name, self.job_id, unit, _now_micros()))
+            self.database.execute(conn, "INSERT INTO {} (target, job_id, unit_id, row_count, committed_at) VALUES (?, ?, ?, ?, ?)",
+                                  [*self._key(unit), rows, self.database.now()], [self.ledger])
         except Exception as err:
-            if sqlite.is_unique_violation(err):
+            if self.database.is_unique_violation(err):
                 return False
             raise
         return True
 
     def _duplicate(self, conn, unit: int, level, rows: int) -> UnitReceipt:
-        if conn.in_transaction:
-            conn.execute("ROLLBACK")
+        self.database.rollback(conn)
         if self.guard == "ledger":
-            got = conn.execute(f"SELECT row_count FROM {sqlite.quote(self.ledger)} "
-                               "WHERE target = ? AND job_id = ? AND unit_id = ?",
-                               (self.target_name, self.job_id, unit)).fetchone()
-            if got is not None and got[0] is not None and got[0] != rows:
-                raise InputChanged(f"unit {unit} of job {self.job_id} was loaded with {got[0]} rows "
-                                   f"but now holds {rows}; one job id must mean one fixed input")
+            got = self.database.execute(
+                conn, "SELECT m.row_count, d.digest FROM {} m LEFT JOIN {} d ON d.target = m.target AND d.job_id = m.job_id "
+                      "AND d.unit_id = m.unit_id WHERE m.target = ? AND m.job_id = ? AND m.unit_id = ?",
+                self._key(unit), [self.ledger, self.digests]).fetchone()
+            now = (rows, (self.expected or {}).get(unit, (0, None))[1])
+            if got is not None and any(None not in pair and pair[0] != pair[1] for pair in zip(got, now)):
+                raise InputChanged(f"unit {unit} of job {self.job_id} was loaded with {got[0]} rows but now holds {rows} "
+                                   "or other values; one job id must mean one fixed input")
         if self.on_duplicate == "error":
             raise DuplicateUnit(f"unit {unit} of job {self.job_id} is already loaded into {self.target_name}")
         return UnitReceipt(unit, rows, "duplicate", level, 0)
@@ -199,14 +203,13 @@ class UnitWriter(DataSourceArrowWriter):
             return head
         for batch in iterator:
             self._check_unit(batch, unit_idx, unit)
-            head.extend(zip(*[_storable(batch.column(i)) for i in data_idx]))
+            head.extend(zip(*[_storable(batch.column(i), self.database.nan_as_text) for i in data_idx]))
             seen += batch.nbytes
             if seen >= self.prefetch_bytes:
                 break
         return head
 
-    def _send(self, conn, sql: str, head: list[tuple], iterator, data_idx, unit_idx,
-              unit: int) -> tuple[int, int]:
+    def _send(self, conn, head: list[tuple], iterator, data_idx, unit_idx, unit: int) -> tuple[int, int]:
         """Send ``head`` and then the rest of the unit in round trips of exactly ``batchsize`` rows (the last
         may be short)."""
         pending: list[tuple] = head
@@ -218,7 +221,7 @@ class UnitWriter(DataSourceArrowWriter):
             nonlocal trips
             start = 0
             while len(pending) - start >= size:
-                sqlite.executemany(conn, sql, pending[start:start + size])
+                self.database.insert_rows(conn, self.table, self.columns, pending[start:start + size])
                 start += size
                 trips += 1
             return pending[start:] if start else pending
@@ -226,12 +229,11 @@ class UnitWriter(DataSourceArrowWriter):
         pending = flush(pending)
         for batch in iterator:
             self._check_unit(batch, unit_idx, unit)
-            cols = [_storable(batch.column(i)) for i in data_idx]
-            pending.extend(zip(*cols))
+            pending.extend(zip(*[_storable(batch.column(i), self.database.nan_as_text) for i in data_idx]))
             rows += batch.num_rows
             pending = flush(pending)
         if pending:
-            sqlite.executemany(conn, sql, pending)
+            self.database.insert_rows(conn, self.table, self.columns, pending)
             trips += 1
         return rows, trips
 
@@ -245,73 +247,52 @@ class UnitWriter(DataSourceArrowWriter):
         missing = [u for u in range(self.units) if u not in seen]
         if not missing:
             return
-        with closing(sqlite.connect(self.url)) as conn:
-            conn.execute("BEGIN IMMEDIATE")
-            try:
-                for u in missing:
-                    conn.execute(f"INSERT OR IGNORE INTO {sqlite.quote(self.ledger)} "
-                                 "(target, job_id, unit_id, row_count, committed_at) VALUES (?, ?, ?, 0, ?)",
-                                 (self.target_name, self.job_id, u, _now_micros()))
-                    got = conn.execute(f"SELECT row_count FROM {sqlite.quote(self.ledger)} WHERE target = ? "
-                                       "AND job_id = ? AND unit_id = ?", (self.target_name, self.job_id, u)).fetchone()
-                    if got[0] not in (0, None):
-                        raise InputChanged(f"unit {u} of job {self.job_id} holds {got[0]} rows but the input is empty")
-                conn.execute("COMMIT")
-            except BaseException:
-                conn.execute("ROLLBACK")
-                raise
+        with closing(self.database.connect()) as conn:
+            for unit in missing:
+                self.database.begin(conn, self.isolation)
+                if self._claim(conn, unit, rows=0):
+                    self.database.commit(conn)
+                else:
+                    self._duplicate(conn, unit, None, 0)
 
     def abort(self, messages: list[UnitReceipt | None]) -> None:
         done = sorted(m.unit_id for m in messages if m is not None and m.status == "committed")
-        log.warning("load into %s failed; units committed before the failure stay: %s", self.table, done)
+        log.warning("load into %s failed; units committed before the failure stay: %s", self.table.full_name, done)
 
 
 @dataclass
-class RowRange(InputPartition):
-    lo: int
-    hi: int
+class Slice(InputPartition):
+    where: str
 
 
-class RangeReader(DataSourceReader):
-    """Reads a table in rowid ranges, one Spark partition per range, as Arrow batches."""
+class SliceReader(DataSourceReader):
+    """Reads a table in the slices its database offers, one Spark partition each, as Arrow batches."""
 
     def __init__(self, options: dict[str, str], schema: StructType):
-        self.url = options["url"]
-        self.table = options["dbtable"]
+        self.database: Database = load_object(options["database"])
+        self.table = Table(*json.loads(options["dbtable"]))
         self.columns = json.loads(options["columns"])
         self.rows_per_partition = int(options.get("rows_per_partition") or 100_000)
         self.schema = schema
 
     def partitions(self):
-        rng = sqlite.fetch_row_range(self.url, self.table)
-        if rng is None:
-            return [RowRange(0, -1)]
-        lo, hi, n = rng
-        parts = max(1, -(-n // self.rows_per_partition))
-        step = -(-(hi - lo + 1) // parts)
-        return [RowRange(a, min(hi, a + step - 1)) for a in range(lo, hi + 1, step)]
-
-    def read(self, partition: RowRange):
+        with closing(self.database.connect()) as conn:
+            return [Slice(where) for where in self.database.slices(conn, self.table, self.rows_per_partition)] or [Slice("1 = 0")]
+
+    def read(self, partition: Slice):
         import pyarrow as pa
 
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow_schema = to_arrow_schema(self.schema)
-        if partition.hi < partition.lo:
-            return
-        cols = ", ".join(sqlite.quote(c) for c in self.columns)
-        with closing(sqlite.connect(self.url)) as conn:
-            cur = conn.execute(f"SELECT {cols} FROM {sqlite.quote(self.table)} WHERE rowid BETWEEN ? AND ?",
-                               (partition.lo, partition.hi))
-            while True:
-                chunk = cur.fetchmany(10_000)
-                if not chunk:
-                    break
+        with closing(self.database.connect()) as conn:
+            cursor = self.database.execute(conn, f"SELECT {', '.join(['{}'] * len(self.columns))} FROM {{}} WHERE {partition.where}",
+                                           names=[*self.columns, self.table])
+            while chunk := cursor.fetchmany(10_000):
                 arrays = []
-                for i, col in enumerate(zip(*chunk)):
-                    t = arrow_schema.field(i).type
-                    values = [_number(v) for v in col] if pa.types.is_floating(t) else list(col)
-                    arrays.append(pa.array(values, type=t))
+                for field, values in zip(arrow_schema, zip(*chunk)):
+                    values = [_number(v) for v in values] if pa.types.is_floating(field.type) else list(values)
+                    arrays.append(pa.array(values, type=field.type))
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
@@ -328,5 +309,5 @@ class LoadOnceDataSource(DataSource):
             raise ValueError("save mode overwrite is not supported; loads only append")
         return UnitWriter(self.options, schema)
 
-    def reader(self, schema: StructType) -> RangeReader:
-        return RangeReader(self.options, schema)
+    def reader(self, schema: StructType) -> SliceReader:
+        return SliceReader(self.options, schema)

@@ -1,121 +1,95 @@
-"""SQLite as a load target, reached directly from the executors over DB-API.
+"""SQLite as a load target.
 
-URLs look like ``sqlite:///absolute/path/to/file.db``.  Every task opens its own
-connection, so the file must sit on storage all executors can reach.  SQLite
-admits one writer at a time; a unit's transaction takes the write lock at its
-start (``BEGIN IMMEDIATE``) and the others wait on the busy timeout.
+URLs look like ``sqlite:///absolute/path/to/file.db``. SQLite serves one machine: its write-ahead log does not work on
+network file systems, so driver and executors have to run on the host that holds the file. It admits one writer at a
+time; a unit's transaction takes the write lock at its start (``BEGIN IMMEDIATE``) and the others wait for it.
+
+The property ``schemas`` names schemas, parted by commas; each is a file of its own beside the database.
 """
 
 from __future__ import annotations
 
-import logging
 import sqlite3
-from contextlib import closing
-from typing import Any, Iterable
-
-log = logging.getLogger(__name__)
 
-# Transaction isolation levels a request may name, as JDBC spells them.
-LEVELS = ("NONE", "READ_UNCOMMITTED", "READ_COMMITTED", "REPEATABLE_READ", "SERIALIZABLE")
-# What SQLite offers: its transactions are serializable, and read-uncommitted is
-# a reader setting of shared-cache connections.
-SUPPORTED_LEVELS = ("READ_UNCOMMITTED", "SERIALIZABLE")
-DEFAULT_LEVEL = "SERIALIZABLE"
+from loadonce.sources.databases import Database, Table
 
 BUSY_TIMEOUT_SECONDS = 600.0
 
 
-def is_url(url: str) -> bool:
-    return url.lower().startswith("sqlite:")
-
-
-def path_of(url: str) -> str:
-    if not is_url(url):
-        raise ValueError(f"not a sqlite URL: {url!r}")
-    rest = url[len("sqlite:"):]
-    if rest.startswith("///"):
-        return rest[2:]
-    if rest.startswith("//"):
-        raise ValueError(f"use sqlite:///absolute/path, got {url!r}")
-    return rest
-
-
-def connect(url: str) -> sqlite3.Connection:
-    conn = sqlite3.connect(path_of(url), timeout=BUSY_TIMEOUT_SECONDS, isolation_level=None,
-                           check_same_thread=False)
-    conn.execute("PRAGMA journal_mode=WAL")
-    conn.execute("PRAGMA synchronous=NORMAL")
-    return conn
-
-
-def digests_table(ledger: str) -> str:
-    return ledger + "_digests"
-
-
-def quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def begin(conn: sqlite3.Connection, level: str) -> str | None:
-    """Open a transaction at ``level``; return the level in force, or None for no transaction.
-
-    A level SQLite lacks falls back to its default with a warning.
-    """
-    if level == "NONE":
+class SQLite(Database):
+    """Tables in a SQLite file. Its transactions are serializable; read-uncommitted is a setting of readers."""
+
+    native_values = False
+    nan_as_text = True  # a NaN bound as a number would become NULL
+
+    def path(self) -> str:
+        rest = self.url[len("sqlite:"):]
+        if rest.startswith("///"):
+            return rest[2:]
+        if rest.startswith("//"):
+            raise ValueError(f"use sqlite:///absolute/path, got {self.url!r}")
+        return rest
+
+    def connect(self) -> sqlite3.Connection:
+        conn = self.driver_module("sqlite3").connect(self.path(), timeout=BUSY_TIMEOUT_SECONDS, isolation_level=None, check_same_thread=False)
+        conn.execute("PRAGMA journal_mode=WAL")
+        conn.execute("PRAGMA synchronous=NORMAL")
+        for schema in filter(None, self.properties.get("schemas", "").split(",")):
+            conn.execute(f"ATTACH DATABASE ? AS {self.quote(schema)}", [f"{self.path()}.{schema}"])
+            conn.execute(f"PRAGMA {self.quote(schema)}.journal_mode=WAL")
+        return conn
+
+    def default_level(self, conn: sqlite3.Connection) -> str:
+        return "SERIALIZABLE"
+
+    def has_level(self, conn: sqlite3.Connection, level: str) -> bool:
+        return level in ("READ_UNCOMMITTED", "SERIALIZABLE")
+
+    def start(self, conn: sqlite3.Connection, level: str | None) -> None:
+        if level is not None:
+            conn.execute(f"PRAGMA read_uncommitted={1 if level == 'READ_UNCOMMITTED' else 0}")
+            conn.execute("BEGIN IMMEDIATE")
+
+    def commit(self, conn: sqlite3.Connection) -> None:
+        if conn.in_transaction:
+            conn.execute("COMMIT")
+
+    def rollback(self, conn: sqlite3.Connection) -> None:
+        if conn.in_transaction:
+            conn.execute("ROLLBACK")
+
+    def is_unique_violation(self, err: BaseException) -> bool:
+        return isinstance(err, sqlite3.IntegrityError) and "UNIQUE" in str(err).upper()
+
+    def find(self, conn: sqlite3.Connection, name: str) -> Table | None:
+        """As in other databases; attached files are schemas."""
+        schema, _, table = name.rpartition(".")
+        for within, wanted in ((None, name), (schema, table)):
+            if within == "" or within and within.lower() not in {row[1].lower() for row in conn.execute("PRAGMA database_list")}:
+                continue
+            master = f"{self.quote(within)}.sqlite_master" if within else "sqlite_master"
+            found = conn.execute(f"SELECT name FROM {master} WHERE type IN ('table', 'view') AND lower(name) = lower(:n)",
+                                 {"n": wanted}).fetchone()
+            if found:
+                return Table(within, found[0])
         return None
-    if level not in SUPPORTED_LEVELS:
-        log.warning("isolation level %s is not supported by SQLite; using its default %s", level, DEFAULT_LEVEL)
-        level = DEFAULT_LEVEL
-    conn.execute(f"PRAGMA read_uncommitted={1 if level == 'READ_UNCOMMITTED' else 0}")
-    conn.execute("BEGIN IMMEDIATE")
-    return level
-
-
-def table_exists(conn: sqlite3.Connection, table: str) -> bool:
-    row = conn.execute("SELECT 1 FROM sqlite_master WHERE type IN ('table','view') AND name = ?", (table,)).fetchone()
-    return row is not None
 
-
-def table_columns(conn: sqlite3.Connection, table: str) -> list[tuple[str, str]]:
-    """``(name, declared type)`` of each column, in table order."""
-    rows = conn.execute(f"PRAGMA table_info({quote(table)})").fetchall()
-    return [(r[1], r[2] or "") for r in rows]
-
-
-def unique_keys(conn: sqlite3.Connection, table: str) -> list[set[str]]:
-    """Column sets of the table's unique indexes and primary key."""
-    keys = []
-    for idx in conn.execute(f"PRAGMA index_list({quote(table)})").fetchall():
-        if idx[2]:
-            cols = conn.execute(f"PRAGMA index_info({quote(idx[1])})").fetchall()
-            keys.append({c[2] for c in cols})
-    pk = {r[1] for r in conn.execute(f"PRAGMA table_info({quote(table)})").fetchall() if r[5]}
-    if pk:
-        keys.append(pk)
-    return keys
-
-
-def create_table(conn: sqlite3.Connection, table: str, columns: Iterable[tuple[str, str]]) -> None:
-    cols = ", ".join(f"{quote(n)} {t}" for n, t in columns)
-    conn.execute(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({cols})")
-
-
-def insert_sql(table: str, columns: list[str]) -> str:
-    return f"INSERT INTO {quote(table)} ({', '.join(quote(c) for c in columns)}) VALUES ({', '.join('?' * len(columns))})"
-
-
-def is_unique_violation(err: BaseException) -> bool:
-    return isinstance(err, sqlite3.IntegrityError) and "UNIQUE" in str(err).upper()
-
-
-def executemany(conn: sqlite3.Connection, sql: str, rows: list[tuple[Any, ...]]) -> None:
-    conn.executemany(sql, rows)
-
-
-def fetch_row_range(url: str, table: str) -> tuple[int, int, int] | None:
-    """``(min rowid, max rowid, count)`` or None for an empty table."""
-    with closing(connect(url)) as conn:
-        lo, hi, n = conn.execute(f"SELECT min(rowid), max(rowid), count(*) FROM {quote(table)}").fetchone()
-    if n == 0:
-        return None
-    return lo, hi, n
+    def _pragma(self, conn: sqlite3.Connection, what: str, table: Table, name: str | None = None) -> list[tuple]:
+        schema = f"{self.quote(table.schema)}." if table.schema else ""
+        return conn.execute(f"PRAGMA {schema}{what}({self.quote(name or table.name)})").fetchall()
+
+    def columns(self, conn: sqlite3.Connection, table: Table) -> list[tuple[str, str]]:
+        return [(row[1], row[2] or "") for row in self._pragma(conn, "table_info", table)]
+
+    def unique_keys(self, conn: sqlite3.Connection, table: Table) -> list[set[str]]:
+        keys = [{column[2] for column in self._pragma(conn, "index_info", table, index[1])}
+                for index in self._pragma(conn, "index_list", table) if index[2]]
+        primary = {row[1] for row in self._pragma(conn, "table_info", table) if row[5]}
+        return keys + [primary] if primary else keys
+
+    def slices(self, conn: sqlite3.Connection, table: Table, rows: int) -> list[str]:
+        low, high, n = self.execute(conn, "SELECT min(rowid), max(rowid), count(*) FROM {}", names=[table]).fetchone()
+        if not n:
+            return []
+        step = -(-(high - low + 1) // -(-n // rows))
+        return [f"rowid BETWEEN {at} AND {min(high, at + step - 1)}" for at in range(low, high + 1, step)]

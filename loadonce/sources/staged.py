@@ -1,39 +1,50 @@
-"""The staged transport: guarded loads into databases reached through JDBC (``jdbc:`` URLs).
+"""Loads into databases reached through JDBC (``jdbc:`` URLs).
 
 Python workers cannot use the JVM's JDBC drivers, so a guarded load cannot put
 its rows and its marker into one transaction from the executors.  Instead:
 
 1. Spark's own JDBC writer copies the rows, with their unit id, into a staging
    table private to this run (parallel, one transaction per partition).
-2. For every unit not yet in the ledger, one database transaction claims the
-   unit's marker, moves the unit's rows with ``INSERT ... SELECT`` and checks the
-   moved count against the count Spark computed for that unit.  The statements
-   are issued from the driver through the JVM; no row passes through the driver.
+2. For every unit not yet loaded, one database transaction claims the unit's
+   marker, moves the unit's rows with ``INSERT ... SELECT``, checks the moved
+   count against the count Spark computed for that unit and asks the user's guard,
+   if any. Several units move side by side, each over a connection of its own.
+   The statements are issued from the driver through the JVM; no row passes
+   through the driver.
 3. The staging table is dropped.
 
 Staging is at-least-once: a staging task that committed but whose result was
 lost runs again and stages its rows twice.  The count check catches that: the
 unit is rolled back, its staged rows are replaced, and the move is retried.
 A unit is never moved partly.
+
+A load without a guard has nothing to check: Spark's writer fills the target itself.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadonce.functions.text import utf16_length
+from loadonce.operators.guards import DuplicateUnit
+from loadonce.sources.databases import LEVELS, UNIQUE_VIOLATION, agreed_level
 
 log = logging.getLogger(__name__)
 
 # Longest VARCHAR Derby accepts.
 DERBY_MAX_VARCHAR = 32672
-UNIQUE_VIOLATION = "23505"
+# SQL states of class 40 report a transaction undone for the sake of another; it can be run again.
+UNDONE = "40"
+MAX_ROUNDS = 4
 # Column types that hold at most as many characters as they declare.
 BOUNDED_TEXT = ("VARCHAR", "CHAR", "CHARACTER VARYING", "BPCHAR")
 
@@ -71,8 +82,8 @@ def is_url(url: str) -> bool:
 class Connection:
     """A JDBC connection opened in the driver's JVM, with the few calls a staged load needs.
 
-    As in Spark's JDBC writer, the property ``driver`` names the driver's class. A database that lacks the
-    ``isolation`` level keeps its default, with a warning.
+    As in Spark's JDBC writer, the property ``driver`` names the driver's class. ``level`` is the isolation level in force:
+    the one asked for, or what the database has in its place, see :func:`~loadonce.sources.databases.agreed_level`.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, isolation: str | None = None):
@@ -84,12 +95,12 @@ class Connection:
             props.setProperty(k, v)
         self.jvm = jvm
         self.conn = jvm.java.sql.DriverManager.getConnection(url, props)
+        self.level = None
         if isolation:
-            level = getattr(jvm.java.sql.Connection, f"TRANSACTION_{isolation}")
-            if self.conn.getMetaData().supportsTransactionIsolationLevel(level):
-                self.conn.setTransactionIsolation(level)
-            else:
-                log.warning("the database has no isolation level %s; its default is used", isolation)
+            levels = {name: 0 if name == "NONE" else getattr(jvm.java.sql.Connection, f"TRANSACTION_{name}") for name in LEVELS}
+            self.level = jdbc_level(self.conn.getMetaData(), isolation, levels)
+            if self.level:
+                self.conn.setTransactionIsolation(levels[self.level])
 
     def close(self) -> None:
         self.conn.close()
@@ -134,11 +145,19 @@ class Connection:
         """
         schema, _, name = table.rpartition(".")
         schema = schema or self.conn.getSchema()
-        rs = self.conn.getMetaData().getTables(self.conn.getCatalog() or None, None, None, None)
+        known = self.conn.getMetaData()
+        listed, schemas = known.getSchemas(), []
+        while listed.next():
+            schemas.append(listed.getString("TABLE_SCHEM"))
         found = []
-        while rs.next():
-            if rs.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
-                found.append(Table(rs.getString("TABLE_SCHEM"), rs.getString("TABLE_NAME")))
+        for each in [s for s in schemas if s.lower() == (schema or "").lower()] or [None]:
+            # The call takes a pattern, in which a name's underscores would match any character.
+            escape = known.getSearchStringEscape()
+            pattern = each and "".join(escape + c if c in ("_", "%", escape) else c for c in each)
+            rs = known.getTables(self.conn.getCatalog() or None, pattern, None, None)
+            while rs.next():
+                if rs.getString("TABLE_TYPE") in ("TABLE", "PARTITIONED TABLE"):
+                    found.append(Table(rs.getString("TABLE_SCHEM"), rs.getString("TABLE_NAME")))
         same = [t for t in found if t.name.lower() == name.lower() and (t.schema or "").lower() == (schema or "").lower()]
         return max(same, key=lambda t: (t.name == name, t.schema == schema), default=None)
 
@@ -169,18 +188,59 @@ class Connection:
         return self.find(table)
 
 
+def jdbc_level(known: Any, asked: str, levels: dict[str, int]) -> str | None:
+    """The isolation level that a connection with the metadata ``known`` can have, given JDBC's numbers of all levels."""
+    names = {number: name for name, number in levels.items() if number}
+    return agreed_level(asked, known.supportsTransactions, lambda: names.get(known.getDefaultTransactionIsolation()),
+                        lambda level: known.supportsTransactionIsolationLevel(levels[level]))
+
+
+class Session:
+    """A unit's open transaction as guards know it from DB-API: ``execute`` and ``cursor``, values marked with ``?``."""
+
+    def __init__(self, connection: Connection):
+        self.connection = connection
+        self.rowcount = -1
+        self.rows: list[tuple] = []
+
+    def cursor(self) -> Session:
+        return Session(self.connection)
+
+    def execute(self, sql: str, params: Any = ()) -> Session:
+        if sql.lstrip()[:6].upper() in ("SELECT", "VALUES") or sql.lstrip()[:4].upper() == "WITH":
+            self.rows = self.connection.query(sql, list(params))
+            self.rowcount = len(self.rows)
+        else:
+            self.rows, self.rowcount = [], self.connection.execute(sql, list(params))
+        return self
+
+    def fetchone(self) -> tuple | None:
+        return self.rows.pop(0) if self.rows else None
+
+    def fetchall(self) -> list[tuple]:
+        rows, self.rows = self.rows, []
+        return rows
+
+    def close(self) -> None:
+        self.rows = []
+
+
 def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def is_unique_violation(err: Exception) -> bool:
-    """Whether a statement failed on a unique key, by the SQL state that the driver reports."""
-    cause = getattr(err, "java_exception", None)
+def sql_states(err: BaseException) -> list[str]:
+    """The SQL states that the driver reports for an error and its causes."""
+    cause, states = getattr(err, "java_exception", None), []
     while cause is not None:
-        if hasattr(cause, "getSQLState") and cause.getSQLState() == UNIQUE_VIOLATION:
-            return True
+        if hasattr(cause, "getSQLState") and cause.getSQLState():
+            states.append(cause.getSQLState())
         cause = cause.getCause()
-    return False
+    return states
+
+
+def is_unique_violation(err: BaseException) -> bool:
+    return UNIQUE_VIOLATION in sql_states(err)
 
 
 def ensure_ledger(conn: Connection, ledger: str) -> Table:
@@ -223,72 +283,173 @@ def check_lengths(df: DataFrame, columns: list[tuple[str, TargetColumn]]) -> Non
         raise ValueError("text too long for the target: " + ", ".join(too_long))
 
 
+def has_arrays(spark: SparkSession, url: str) -> bool:
+    """Whether Spark's dialect of the database has array columns, which its JDBC writer then fills natively."""
+    jvm = spark._jvm
+    kind = jvm.org.apache.spark.sql.types.DataType.fromDDL("array<int>")
+    return bool(jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).getJDBCType(kind).isDefined())
+
+
+def takes_rows_directly(url: str, columns: list[tuple[str, TargetColumn]]) -> bool:
+    """Whether Spark's JDBC writer can fill these columns: Derby refuses its nulls in columns of bounded text."""
+    return not url.lower().startswith("jdbc:derby:") or not any(target.bounded_text for _, target in columns)
+
+
+def write_rows(df: DataFrame, url: str, table: Table, columns: list[tuple[str, TargetColumn]], properties: dict[str, str], batchsize: int,
+               isolation: str) -> None:
+    """Append the rows with Spark's JDBC writer, one connection and transaction for each partition."""
+    named = df.select(*[F.col(f"`{source}`").alias(target.name) for source, target in columns])
+    named.write.jdbc(url, str(table), mode="append", properties={**properties, "batchsize": str(batchsize), "isolationLevel": isolation})
+
+
 def stage(df: DataFrame, url: str, staging: str, properties: dict[str, str], batchsize: int, mode: str) -> None:
     props = dict(properties)
     props["batchsize"] = str(batchsize)
     df.write.jdbc(url, staging, mode=mode, properties=props)
 
 
-def load_units(spark: SparkSession, out: DataFrame, unit_column: str, columns: list[tuple[str, TargetColumn]],
-               url: str, table: Table, ledger: Table, digests: Table, target_name: str, job_id: str, todo: list[int],
-               expected: dict[int, tuple[int, int]], properties: dict[str, str], batchsize: int, on_duplicate: str,
-               isolation: str, max_restage: int = 3) -> dict[int, str]:
-    """Stage the rows of ``todo`` units, then move each unit with its marker in one transaction.
+@dataclass(frozen=True)
+class Marker:
+    """Where a ledger-guarded load marks its units, and keeps a digest of each."""
 
-    ``columns`` pairs each source column with the target column it fills, ``expected`` has each unit's row count and digest.
-    Returns the outcome per unit: ``committed`` or ``duplicate``.
-    """
-    staging = f"LOADONCE_STAGE_{uuid.uuid4().hex[:16].upper()}"
-    conn = Connection(spark, url, properties, isolation)
-    outcome: dict[int, str] = {}
+    ledger: Table
+    digests: Table
+
+
+def pin_layout(conn: Connection, jobs: Table, target: str, job_id: str, units: int, layout: str) -> tuple[int, str]:
+    """Record the job's unit count and layout on its first run; returns what is recorded."""
     try:
-        stage(out.where(F.col(unit_column).isin(todo)), url, staging, properties, batchsize, "errorifexists")
-        # Databases fold unquoted names to upper or lower case.
-        staged_cols = {c.name.lower(): c.name for c in conn.columns(conn.find(staging))}
-        conn.execute(f"CREATE INDEX {staging}_UNIT ON {staging} ({quote(staged_cols[unit_column.lower()])})")
-        target_cols = ", ".join(quote(target.name) for _, target in columns)
-        select = ", ".join(move_expr(staged_cols[source.lower()], target) for source, target in columns)
-        move = (f"INSERT INTO {table} ({target_cols}) SELECT {select} FROM {staging} "
-                f"WHERE {quote(staged_cols[unit_column.lower()])} = ?")
-        claim = f"INSERT INTO {ledger} (TARGET, JOB_ID, UNIT_ID, ROW_COUNT, COMMITTED_AT) " \
-                "VALUES (?, ?, ?, NULL, CURRENT_TIMESTAMP)"
-        count = f"UPDATE {ledger} SET ROW_COUNT = ? WHERE TARGET = ? AND JOB_ID = ? AND UNIT_ID = ?"
-        conn.conn.setAutoCommit(False)
-        for unit in todo:
-            want, digest = expected.get(unit, (0, 0))
-            for attempt in range(max_restage + 1):
-                try:
-                    conn.execute(claim, [target_name, job_id, unit])
-                except Exception as err:
+        conn.execute(f"INSERT INTO {jobs} (TARGET, JOB_ID, UNITS, LAYOUT) VALUES (?, ?, ?, ?)", [target, job_id, units, layout])
+    except Exception as err:
+        if not is_unique_violation(err):
+            raise
+    count, pinned = conn.query(f"SELECT UNITS, LAYOUT FROM {jobs} WHERE TARGET = ? AND JOB_ID = ?", [target, job_id])[0]
+    return int(count), str(pinned)
+
+
+def committed_units(conn: Connection, marker: Marker, target: str, job_id: str) -> dict[int, tuple[int | None, int | None]]:
+    """Units of a job that have a marker, with the count and digest of their rows."""
+    number = lambda value: None if value is None else int(value)
+    return {int(unit): (number(count), number(digest)) for unit, count, digest in conn.query(
+        f"SELECT M.UNIT_ID, M.ROW_COUNT, D.DIGEST FROM {marker.ledger} M LEFT JOIN {marker.digests} D ON M.TARGET = D.TARGET "
+        "AND M.JOB_ID = D.JOB_ID AND M.UNIT_ID = D.UNIT_ID WHERE M.TARGET = ? AND M.JOB_ID = ?", [target, job_id])}
+
+
+@dataclass(frozen=True)
+class StagedLoad:
+    """One run's way from the staging table to the target.
+
+    ``columns`` pairs each source column with the target column it fills, ``contents`` has each unit's row count and
+    digest. A ledger-guarded load has a ``marker``, one with a user's policy a ``guard``; ``hook`` runs after each commit.
+    """
+
+    spark: SparkSession
+    url: str
+    properties: dict[str, str]
+    isolation: str
+    batchsize: int
+    table: Table
+    columns: list[tuple[str, TargetColumn]]
+    unit_column: str
+    target_name: str
+    job_id: str
+    contents: dict[int, tuple[int, int]]
+    marker: Marker | None
+    guard: Any
+    hook: Any
+    on_duplicate: str
+
+    def run(self, rows: DataFrame, todo: list[int], connections: int) -> dict[int, str]:
+        """Stage the rows of ``todo`` units and move them; returns each unit's outcome, ``committed`` or ``duplicate``.
+
+        When a unit fails, those that are moving or waiting still get their turn, so that a rerun finds less to do.
+        """
+        staging = f"LOADONCE_STAGE_{uuid.uuid4().hex[:16].upper()}"
+        outcome: dict[int, str] = {}
+        with closing(Connection(self.spark, self.url, self.properties)) as conn:
+            try:
+                stage(rows.where(F.col(self.unit_column).isin(todo)), self.url, staging, self.properties, self.batchsize, "errorifexists")
+                # Databases fold unquoted names to upper or lower case.
+                staged = {c.name.lower(): c.name for c in conn.columns(conn.find(staging))}
+                unit_column = quote(staged[self.unit_column.lower()])
+                conn.execute(f"CREATE INDEX {staging}_UNIT ON {staging} ({unit_column})")
+                select = ", ".join(move_expr(staged[source.lower()], target) for source, target in self.columns)
+                move = (f"INSERT INTO {self.table} ({', '.join(quote(target.name) for _, target in self.columns)}) "
+                        f"SELECT {select} FROM {staging} WHERE {unit_column} = ?")
+                for _ in range(MAX_ROUNDS):
+                    with ThreadPoolExecutor(max(1, min(connections, len(todo)))) as pool:
+                        moves = {unit: pool.submit(self.move_unit, move, unit) for unit in todo}
+                    failed = [m.exception() for m in moves.values() if m.exception()]
+                    if failed:
+                        raise failed[0]
+                    outcome |= {unit: m.result() for unit, m in moves.items()}
+                    todo = [unit for unit in todo if outcome[unit] in ("miscounted", "undone")]
+                    if not todo:
+                        return outcome
+                    connections = 1  # what had to give way to another unit will not meet one again
+                    if again := [unit for unit in todo if outcome[unit] == "miscounted"]:
+                        log.warning("units %s were not staged as they are; staging them again", again)
+                        conn.execute(f"DELETE FROM {staging} WHERE {unit_column} IN ({', '.join(map(str, again))})")
+                        stage(rows.where(F.col(self.unit_column).isin(again)), self.url, staging, self.properties, self.batchsize, "append")
+                raise RuntimeError(f"units {todo} could not be moved in {MAX_ROUNDS} rounds: " + ", ".join(outcome[u] for u in todo))
+            finally:
+                if conn.find(staging) is not None:
+                    conn.execute(f"DROP TABLE {staging}")
+
+    def move_unit(self, move: str, unit: int) -> str:
+        """Move one unit over a connection of its own.
+
+        Returns ``committed``, ``duplicate``, ``miscounted`` when it was not staged as it is, or ``undone`` when the database
+        gave another transaction the right of way. The last two leave nothing behind.
+        """
+        with closing(Connection(self.spark, self.url, self.properties, self.isolation)) as conn:
+            guarded = self.marker is not None or self.guard is not None
+            if conn.level is None and guarded:
+                raise RuntimeError("a guard needs a transaction, and this database has none")
+            conn.conn.setAutoCommit(conn.level is None)
+            try:
+                outcome = self._move(conn, move, unit)
+            except BaseException as err:
+                if conn.level is not None:
                     conn.conn.rollback()
-                    if not is_unique_violation(err):
-                        raise
-                    if on_duplicate == "error":
-                        raise RuntimeError(f"unit {unit} of job {job_id} is already loaded into {target_name}")
-                    outcome[unit] = "duplicate"
-                    break
-                moved = conn.execute(move, [unit])
-                if moved == want:
-                    conn.execute(count, [moved, target_name, job_id, unit])
-                    conn.execute(f"INSERT INTO {digests} (TARGET, JOB_ID, UNIT_ID, DIGEST) VALUES (?, ?, ?, ?)",
-                                 [target_name, job_id, unit, digest])
-                    conn.conn.commit()
-                    outcome[unit] = "committed"
-                    break
-                conn.conn.rollback()
-                if attempt == max_restage:
-                    raise RuntimeError(f"unit {unit} staged {moved} rows instead of {want} after "
-                                       f"{max_restage} re-stagings")
-                log.warning("unit %s staged %s rows instead of %s; staging it again", unit, moved, want)
-                conn.execute(f"DELETE FROM {staging} WHERE {quote(staged_cols[unit_column.lower()])} = ?", [unit])
-                conn.conn.commit()
-                stage(out.where(F.col(unit_column) == unit), url, staging, properties, batchsize, "append")
-    finally:
-        try:
+                if not any(state.startswith(UNDONE) for state in sql_states(err)):
+                    raise
+                log.warning("unit %s gave way to another transaction; it will be moved again", unit)
+                return "undone"
+        if outcome == "committed" and self.hook is not None:
+            self.hook.after_commit(self.job_id, unit, self.contents.get(unit, (0, 0))[0])
+        return outcome
+
+    def _move(self, conn: Connection, move: str, unit: int) -> str:
+        want, digest = self.contents.get(unit, (0, 0))
+        key = [self.target_name, self.job_id, unit]
+        if self.marker:
+            try:
+                conn.execute(f"INSERT INTO {self.marker.ledger} (TARGET, JOB_ID, UNIT_ID, ROW_COUNT, COMMITTED_AT) "
+                             "VALUES (?, ?, ?, ?, CURRENT_TIMESTAMP)", [*key, want])
+            except Exception as err:
+                if not is_unique_violation(err):
+                    raise
+                return self._duplicate(conn, unit)
+        moved = conn.execute(move, [unit])
+        if moved != want:
+            if conn.level is None:
+                raise RuntimeError(f"unit {unit} moved {moved} rows instead of {want}, and there is no transaction to undo it")
             conn.conn.rollback()
-            conn.conn.setAutoCommit(True)
-            if conn.find(staging) is not None:
-                conn.execute(f"DROP TABLE {staging}")
-        finally:
-            conn.close()
-    return outcome
+            return "miscounted"
+        if self.marker:
+            conn.execute(f"INSERT INTO {self.marker.digests} (TARGET, JOB_ID, UNIT_ID, DIGEST) VALUES (?, ?, ?, ?)", [*key, digest])
+        if self.guard is not None:
+            try:
+                self.guard.before_commit(self.job_id, unit, Session(conn))
+            except DuplicateUnit:
+                return self._duplicate(conn, unit)
+        if conn.level is not None:
+            conn.conn.commit()
+        return "committed"
+
+    def _duplicate(self, conn: Connection, unit: int) -> str:
+        conn.conn.rollback()
+        if self.on_duplicate == "error":
+            raise DuplicateUnit(f"unit {unit} of job {self.job_id} is already loaded into {self.target_name}")
+        return "duplicate"

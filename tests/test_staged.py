@@ -76,8 +76,8 @@ def test_tables_are_told_apart_by_schema(spark):
     assert read_jdbc_table(spark, url, "T", df.schema).count() == 0
     append(df.limit(5), url, "t", **job)  # the same job id, another target
     assert read_jdbc_table(spark, url, "T", df.schema).count() == 5
-    with pytest.raises(ValueError, match="ledger guard"):
-        append(df, url, "t")
+    append(df, url, "t")
+    assert read_jdbc_table(spark, url, "T", df.schema).count() == 25
 
 
 def test_text_longer_than_the_target_column_is_refused(spark):
