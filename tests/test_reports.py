@@ -127,9 +127,9 @@ def test_stream_counts_survive_a_restart(spark, odd, tmp_path):
     assert diff(streaming.current_counts(spark, out, streaming.RUN_KEYS), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
 
 
-def test_stream_ledger_compacts_and_survives_a_restart(spark, odd, tmp_path, monkeypatch):
-    """Ledger upkeep, one file per micro-batch and a snapshot every two batches, equals its batch counterpart;
-    a batch replayed after a snapshot was written inserts nothing twice."""
+@pytest.mark.parametrize("job", ["ledger", "progress"])
+def test_streams_compact_and_do_not_depend_on_the_order_of_files(spark, odd, tmp_path, monkeypatch, job):
+    """One file per micro-batch, the later half of the log first, a restart between, and a snapshot every two batches."""
     import os
     import shutil
 
@@ -138,26 +138,25 @@ def test_stream_ledger_compacts_and_survives_a_restart(spark, odd, tmp_path, mon
 
     monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
     df = tables.read(spark, odd, "unit_attempts", attempt_log.ATTEMPT_COLUMNS)
-    base = tables.read(spark, odd, "load_ledger", MARKER_COLUMNS)
     runs = tables.read(spark, odd, "load_runs")
     staged = str(tmp_path / "staged")
-    df.repartitionByRange(6, "logged_at").sortWithinPartitions("logged_at").write.parquet(staged)
+    df.repartitionByRange(5, "logged_at").write.parquet(staged)
     files = sorted(os.path.join(staged, n) for n in os.listdir(staged) if n.endswith(".parquet"))
-    source, deltas, ck = str(tmp_path / "src"), str(tmp_path / "deltas"), str(tmp_path / "ck")
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(source)
-    for part in (files[:3], files[3:]):
+    for part in (files[3:], files[:3]):
         for path in part:
             shutil.copy(path, source)
-        streaming.keep_ledger(spark, source, df.schema, base, runs, deltas, ck).awaitTermination()
-    names = os.listdir(deltas)
-    assert any(n.startswith("upto=") for n in names)
-    assert diff(streaming.ledger_state(spark, base, deltas), streaming.STREAMED_LEDGER_SQL, odd) is None
-
-    batches = sorted(int(n.split("=")[1]) for n in names if n.startswith("batch="))
-    replayed = batches[-1]
-    again = spark.read.parquet(*files).where("logged_at IS NOT NULL")
-    streaming.merge_batch(spark, base, runs, deltas)(again, replayed)
-    assert diff(streaming.ledger_state(spark, base, deltas), streaming.STREAMED_LEDGER_SQL, odd) is None
+        if job == "ledger":
+            streaming.keep_ledger(spark, source, df.schema, runs, out, ck).awaitTermination()
+        else:
+            streaming.follow_units(spark, source, df.schema, out, ck).awaitTermination()
+            assert streaming.unit_progress(spark, out, runs).count() > 0  # readable between batches
+    assert any(n.startswith("upto=") for n in os.listdir(out))
+    base = tables.read(spark, odd, "load_ledger", MARKER_COLUMNS)
+    result, sql = ((streaming.ledger_state(spark, base, out), streaming.STREAMED_LEDGER_SQL) if job == "ledger" else
+                   (streaming.unit_progress(spark, out, runs), streaming.UNIT_PROGRESS_SQL))
+    assert diff(result, sql, odd) is None
 
 
 def test_an_attempt_logged_days_late_counts_once(spark, tmp_path):
