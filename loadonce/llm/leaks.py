@@ -83,15 +83,14 @@ class Items:
         best: dict[int, tuple[float, int]] = {}
         order = np.lexsort((start, item))
         order = order[self.likely(item[order], start[order], len(words), least)]
-        done = (-1, 0)  # item and end of the passage already aligned
+        done = (-1, 0)  # item and end of the stretch already aligned, which may lie beyond the text's end
         for i, at in zip(item[order].tolist(), start[order].tolist()):
             size = len(self.words[i])
             slack = size // 3 + 2
             if done[0] == i and at + size <= done[1]:
                 continue
-            low, high = max(0, at - slack), min(len(words), at + size + 2 * slack)
-            done = (i, high)
-            similarity, end = align(self.words[i], words[low:high])
+            low, done = max(0, at - slack), (i, at + size + 2 * slack)
+            similarity, end = align(self.words[i], words[low:done[1]])
             if similarity >= least and similarity > best.get(i, (0.0,))[0]:
                 best[i] = (similarity, low + end)
         return [(self.ids[i], *found) for i, found in best.items()]

@@ -65,6 +65,15 @@ def test_a_copy_with_every_fifth_word_changed_is_found(spark):
     assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 1, pytest.approx(0.65))]
 
 
+def test_repeated_words_are_aligned_once_for_each_stretch(monkeypatch):
+    item, text, calls, real = b"same " * 100, b"same " * 1000, [], leaks.align
+    monkeypatch.setattr(leaks, "align", lambda *args: calls.append(1) or real(*args))
+    (found,) = leaks.Items([1], [item]).find(text, 0.6)
+    assert found[:2] == (1, 1.0) and len(calls) < 30
+    (found,) = leaks.Items([1], [b" ".join(w.encode() for w in WORDS[:40])]).find(b"x " * 500 + b" ".join(w.encode() for w in WORDS[:40]), 0.6)
+    assert found == (1, 1.0, 540)
+
+
 def test_an_item_in_every_document_is_still_found(spark):
     item = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(i, f"w{i} {item} z{i}") for i in range(50)], "doc_id bigint, text string")
