@@ -11,6 +11,8 @@ from loadonce.llm.common import ready
 
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 8192
+#: Scores beyond 64 bits count as this, or as less than nothing by as much.
+MOST = 2 ** 63 - 1
 #: Shares of each sorted list read before the bounds are compared again.
 DEPTHS = (0.25, 0.5, 0.75)
 
@@ -60,7 +62,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024, id_col
 
     Components become floor(scale * component), so scores are whole numbers. ``is_query`` is the condition that makes
     a row a query as well. Rows with a null id, no vector, or a null or non-finite component take no part; vectors of
-    different lengths are never compared. Rows that repeat an id are each a
+    different lengths are never compared. Scores beyond 64 bits are cut to the nearest number within. Rows that repeat an id are each a
     candidate, but none for their own id; if that is a query, what they find is ranked together.
 
     Blocks of queries meet blocks of vectors, so that memory is bounded however many there are; each meeting returns
@@ -92,7 +94,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024, id_col
             candidates = [np.r_[0:begin, end:len(ids)] for begin, end in own]
         out = []
         for query, weights, rows in zip(asking["id"], q, candidates):
-            score = (v[rows] @ weights).astype(np.int64)
+            score = v[rows] @ weights
+            if score.dtype == object:
+                score = np.array([min(max(s, -MOST), MOST) for s in score], np.int64)
+            score = score.astype(np.int64)
             top = np.lexsort((ids[rows], -score))[:k]
             out.append(pd.DataFrame({"query_id": query, "id": ids[rows][top], "score": score[top]}))
         return pd.concat([none, *out])

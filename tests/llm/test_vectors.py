@@ -54,6 +54,14 @@ def test_large_components_stay_exact(spark):
     assert search(spark, rows) == brute_force(rows)
 
 
+def test_scores_beyond_64_bits_are_cut(spark):
+    rows = [(0, [1e12, 0.0]), (1, [1e12, 0.0]), (2, [3e30, 0.0]), (3, [-1e12, 0.0]), (4, [1.0, 0.0])]
+    most = 2 ** 63 - 1
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = [tuple(r) for r in vectors.nearest(df, F.col("vec_id") % 100 == 0).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, most), (0, 2, 2, most), (0, 3, 4, 1024 ** 2 * 10 ** 12), (0, 4, 3, -most)]
+
+
 def test_reading_stops_before_the_lists_end():
     rng = np.random.default_rng(0)
     held = np.floor(rng.exponential(40, (4000, 4)) ** 2)
