@@ -17,8 +17,9 @@ TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in range(25
 PIECE_BYTES = 1 << 20
 #: Distinct terms a task holds before it passes its counts on.
 HELD_TERMS = 1 << 20
-#: Entries of the term-major index that one task reads at once, and results it returns at once.
-BLOCK_ENTRIES = 1 << 20
+#: Entries of the term-major index that one task reads at once: more than the least only where there would be more
+#: results than entries. And results that it returns at once.
+LEAST_ENTRIES, MOST_ENTRIES = 1 << 16, 1 << 20
 BLOCK_RESULTS = 1 << 22
 
 
@@ -111,7 +112,8 @@ def distances(terms: np.ndarray, rows: np.ndarray, p: np.ndarray, floor: np.ndar
 def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value) for every two sources of a language, both ways round."""
     entries, most = kept.count(), groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
-    blocks, parts = -(-max(entries, 1) // BLOCK_ENTRIES), -(-max(most, 1) ** 2 // BLOCK_RESULTS)
+    in_block = min(max(LEAST_ENTRIES, most ** 2), MOST_ENTRIES)
+    blocks, parts = -(-max(entries, 1) // in_block), -(-max(most, 1) ** 2 // BLOCK_RESULTS)
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
     index = kept.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"),
                         every(parts).alias("part"))

@@ -56,9 +56,9 @@ def hash_of(source):
     return sum((source or "").encode())
 
 
-@pytest.mark.parametrize("sizes", [(1 << 20, 1 << 22, 1 << 20), (40, 20, 10)])
+@pytest.mark.parametrize("sizes", [(1 << 16, 1 << 20, 1 << 22, 1 << 20), (10, 40, 20, 10)])
 def test_matches_brute_force(spark, monkeypatch, sizes):
-    for name, size in zip(("BLOCK_ENTRIES", "BLOCK_RESULTS", "PIECE_BYTES"), sizes):
+    for name, size in zip(("LEAST_ENTRIES", "MOST_ENTRIES", "BLOCK_RESULTS", "PIECE_BYTES"), sizes):
         monkeypatch.setattr(divergence, name, size)
     rows = made_up_rows(400)
     assert audit(spark, rows, min_texts=12) == brute_force(rows, 12)
