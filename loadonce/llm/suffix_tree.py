@@ -265,8 +265,9 @@ def _keys(row: dict, held: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarr
     words, place, keys = row["words"][row["tokens"]], _places(_owners(row)), []
     for length in range(1, CONTEXT_WORDS + 2):
         code = phrases(words, length)[place >= length - 1]
+        code = pd.unique(code)  # phrases of other lengths have other codes, so each length can be thinned out alone
         keys += [key[_may_hold(held, key)] for key in (code, code ^ STATE)]
-    keys = pd.unique(np.concatenate(keys))
+    keys = np.concatenate(keys)
     part = keys % parts
     return keys[np.argsort(part, kind="stable")], np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
 
