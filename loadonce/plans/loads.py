@@ -13,7 +13,6 @@ sees the same units and stores nothing twice.
 
 from __future__ import annotations
 
-import functools
 import os
 import threading
 from contextlib import closing
@@ -324,16 +323,19 @@ def load_schema(sources: dict[str, DataFrame], target: str | Database, schema: s
 
 
 def stored_totals(spark: SparkSession, target: str | Database, schemas: list[str], sources: dict[str, T.StructType]) -> DataFrame:
-    """Rows, sum of the first column and null values of every table in the given schemas, read back from the database."""
+    """Rows, sum of the first column and null values of every table in the given schemas, read back from the database.
+
+    One table is summed up after the other: within one plan, Spark would keep a Python process open beside its driver for
+    each table it is about to read.
+    """
     out = []
     for schema in schemas:
         for name, columns in sources.items():
             rows = read_table(spark, target, f"{schema}.{name}", columns)
             nulls = sum((F.col(c).isNull().cast("int") for c in rows.columns), F.lit(0))
-            out.append(rows.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(rows.columns[0]).cast("bigint").alias("key_sum"),
-                                F.coalesce(F.sum(nulls), F.lit(0)).cast("bigint").alias("n_nulls")).select(
-                F.lit(schema).alias("schema_name"), F.lit(name).alias("table_name"), "n_rows", "key_sum", "n_nulls"))
-    return functools.reduce(DataFrame.unionByName, out)
+            totals = rows.agg(F.count(F.lit(1)), F.sum(rows.columns[0]).cast("bigint"), F.coalesce(F.sum(nulls), F.lit(0)).cast("bigint"))
+            out.append((schema, name, *totals.first()))
+    return spark.createDataFrame(out, "schema_name string, table_name string, n_rows bigint, key_sum bigint, n_nulls bigint")
 
 
 def embedded_derby_target(spark: SparkSession) -> str:
