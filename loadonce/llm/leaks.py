@@ -24,9 +24,9 @@ class Items:
     """Benchmark items as word numbers, with their word n-grams as seeds."""
 
     def __init__(self, ids: list[int | None], texts: list[bytes]):
-        words = [text.translate(WORDS).split() for text in texts]
-        kept = [i for i, w in enumerate(words) if len(w) >= SEED_WORDS]
-        self.ids, words = [ids[i] for i in kept], [words[i] for i in kept]
+        all_words = [text.translate(WORDS).split() for text in texts]
+        kept = [i for i, w in enumerate(all_words) if len(w) >= SEED_WORDS]
+        self.ids, words = [ids[i] for i in kept], [all_words[i] for i in kept]
         self.number = {word: n for n, word in enumerate(sorted({w for item in words for w in item}), 1)}
         self.words = [np.array([self.number[w] for w in item], np.int64) for item in words]
         self.sizes = np.array([len(item) for item in self.words], np.int64)
@@ -36,11 +36,24 @@ class Items:
         place = np.concatenate([p for (p, _), _ in found]) if found else np.empty(0, np.int64)
         order = np.argsort(codes, kind="stable")
         self.seeds, self.item, self.place = codes[order], item[order], place[order]
+        self.short: dict[tuple[bytes, ...], list[int | None]] = {}
+        for i, w in zip(ids, all_words):
+            if 0 < len(w) < SEED_WORDS:
+                self.short.setdefault(tuple(w), []).append(i)
 
-    def read(self, text: bytes) -> np.ndarray:
-        """The text's words as numbers, 0 for a word that no item has."""
+    def read(self, words: list[bytes]) -> np.ndarray:
+        """The words as numbers, 0 for a word that no item has."""
         number = self.number.get
-        return np.array([number(w, 0) for w in text.translate(WORDS).split()], np.int64)
+        return np.array([number(w, 0) for w in words], np.int64)
+
+    def find_short(self, words: list[bytes]) -> list[tuple[int | None, float, int]]:
+        """Items too short for a seed, where they first stand in ``words`` unchanged."""
+        first: dict[tuple[bytes, ...], int] = {}
+        for size in {len(item) for item in self.short}:
+            for end, phrase in enumerate(zip(*(words[i:] for i in range(size))), size):
+                if phrase in self.short:
+                    first.setdefault(phrase, end)
+        return [(i, 1.0, end) for phrase, end in first.items() for i in self.short[phrase]]
 
     def codes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and codes of the n-grams made of known words only."""
@@ -75,10 +88,11 @@ class Items:
 
     def find(self, text: bytes, least: float) -> list[tuple[int | None, float, int]]:
         """(item id, similarity, end) of the best passage for each item in ``text``; ``end`` counts words up to its last."""
-        words = self.read(text)
+        parted = text.translate(WORDS).split()
+        short, words = self.find_short(parted), self.read(parted)
         places, seeds = self.hits(words)
         if not len(places):
-            return []
+            return short
         item, start = self.item[seeds], places - self.place[seeds]
         best: dict[int, tuple[float, int]] = {}
         order = np.lexsort((start, item))
@@ -93,7 +107,7 @@ class Items:
             similarity, end = align(self.words[i], words[low:done[1]])
             if similarity >= least and similarity > best.get(i, (0.0,))[0]:
                 best[i] = (similarity, low + end)
-        return [(self.ids[i], *found) for i, found in best.items()]
+        return short + [(self.ids[i], *found) for i, found in best.items()]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -129,8 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, id_col
     Similarity is the alignment's score over the item's number of words: 1 for an exact copy, 0.6 with every fifth
     word changed. Only the best passage of an item in a
     document is returned; ``end_word`` is the number of words up to its last. Words are runs of letters and digits in
-    any case. Null texts hold nothing; items of fewer than three words are not searched for. Repeated rows and items
-    give repeated results. Other columns are not read.
+    any case. Items of one or two words have to occur unchanged. Null texts hold nothing, and items without words are in no
+    document. Repeated rows and items give repeated results. Other columns are not read.
     """
     spark = ready(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").cast("binary").alias("text"))

@@ -40,6 +40,8 @@ WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 LEAST_PAGES, LEAST_IMPORTANCE, CONTENT_SHARE = 10, 0.3, 0.9
 #: Paths of elements inside an article, of which a template names single texts: path, zero byte, digest.
 IN_ARTICLE = r"/(article|main)[./]"
+#: Elements that carry an article's own text. They and what holds them stay in it, however often their text recurs.
+PROSE = set("h1 h2 h3 h4 h5 h6 p li dt dd td th caption figcaption blockquote pre".split())
 
 
 @dataclass
@@ -190,8 +192,9 @@ def style_tree(pages: DataFrame, least_pages: int = LEAST_PAGES, least: float =
 
     ``pages`` has host and html. For each element path, the presentation is the sequence of its child elements and the
     content its text. Either one's importance is its entropy over the host's occurrences: 0 if all are the same, 1 if
-    all differ. A path's importance is nine tenths content, one tenth presentation. Inside an article only the text that
-    most of the path's occurrences share goes, so headings that recur on a large site stay.
+    all differ. A path's importance is nine tenths content, one tenth presentation. Inside an article, headings,
+    paragraphs and the like always stay with what holds them; of other elements the text that most of a path's occurrences
+    share goes.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,11 +202,15 @@ def style_tree(pages: DataFrame, least_pages: int = LEAST_PAGES, least: float =
             out: list[tuple[str, str, bool, int]] = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 nodes, texts = parse(page or "")
-                gone = [False] * len(nodes)
+                gone, prose = [False] * len(nodes), [node.tag in PROSE for node in nodes]
+                for i in range(len(nodes) - 1, 0, -1):
+                    prose[nodes[i].parent] |= prose[i] and not nodes[i].furniture
                 for i, node in enumerate(nodes[1:], 1):
                     gone[i] = node.furniture or gone[node.parent]
                     if gone[i] or node.tag in INLINE or node.tag in ("html", "body", "main", "article"):
                         continue
+                    if prose[i] and re.search(IN_ARTICLE, node.path):
+                        continue
                     out.append((host, node.path, True, _digest(texts, node)))
                     out.append((host, node.path, False, xxhash.xxh64_intdigest(" ".join(node.children)) >> 1))
             columns = list(zip(*out)) or [(), (), (), ()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadonce.llm import codes, copies, divergence, leaks, packing, pages, quality, shards, simhash, suffix_tree, tokens, toxicity, vectors
 from loadonce.llm.common import id_remainder, written
+from loadonce.session import shared_folder
 from loadonce.sources.tables import read
 
 SEQUENCE_TOKENS = 1024
@@ -73,8 +74,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
-    counts = tokens.count_tokens(read(spark, data_dir, "documents", ["doc_id", "text"]), _tokenizer())
+    """Bytes and tokens of every document, and whether it exceeds one training sequence.
+
+    Counts are kept beside the sessions' own folders in the shared checkpoint folder, so that a later run encodes only
+    texts that are new.
+    """
+    cache = shared_folder(spark).rpartition("/")[0] + "/token-count-cache"
+    counts = tokens.count_tokens(read(spark, data_dir, "documents", ["doc_id", "text"]), _tokenizer(), cache)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
 
 

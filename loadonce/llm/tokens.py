@@ -115,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None, id_c
 
     known = None
     if cache and _exists(spark, cache):
-        known = spark.read.parquet(cache).where(F.col("version") == version).select("digest", "n_tokens")
+        known = spark.read.schema("version string, digest binary, n_tokens bigint").parquet(cache).where(F.col("version") == version).select("digest", "n_tokens")
         known = known.dropDuplicates(["digest"])  # two runs at once may have stored the same content
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +135,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None, id_c
                                               "n_tokens": pa.array([len(to_ids(t)) for _, t in new], pa.int64())})
 
     missing = rows.select("digest", "text")
-    if known is not None:
-        missing = missing.join(known, "digest", "left_anti")
     missing = missing.mapInArrow(distinct, missing.schema).repartition("digest")
+    if known is not None:  # meets the texts where they were just sent, so they are not shuffled again
+        missing = missing.join(known, "digest", "left_anti")
     counted = missing.mapInArrow(encode, "digest binary, n_tokens bigint")
     if cache:
         before = known

@@ -124,8 +124,10 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 12
             np.maximum.at(best, owner, odds)
             use = (toxic[owner] == 0) | (odds >= np.minimum(best[owner], 0.0))
         chosen = random.permutation(np.flatnonzero(use))
-        share = toxic[owner[chosen]].mean()
-        balance = np.where(toxic[owner] == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
+        # A toxic text weighs the same however long it is, as most passages of a long one are ordinary text.
+        weigh = np.where(toxic[owner] == 1, 1 / np.maximum(np.bincount(owner[chosen], minlength=len(parts)), 1)[owner], 1.0)
+        total = np.bincount(toxic[owner[chosen]].astype(int), weights=weigh[chosen], minlength=2)
+        balance = weigh * (0.5 * len(chosen) / np.maximum(total, 1e-3 * len(chosen)))[toxic[owner].astype(int)]
         step = int(np.clip(len(chosen) // 64, 16, 256))  # few texts still make enough steps
         for at in range(0, len(chosen), step):
             batch = chosen[at:at + step]
@@ -148,7 +150,7 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, epochs: int = 12
             row -= (0.1 * change / math.sqrt(row_seen)).astype(np.float32)
             bias -= 0.05 * float(error.mean())
     model = ToxicityModel((vectors @ row).astype(np.float32), bias, 1.0, 0.0)
-    worst = np.concatenate([np.maximum.reduceat(*model.passages(texts[at:at + 200])) for at in range(0, len(texts), 200)])
+    worst = in_chunks(texts, lambda part: np.maximum.reduceat(*model.passages(part)))
     model.slope, model.shift = _logistic(worst, toxic)
     return model
 
@@ -159,12 +161,12 @@ def _odds(model: ToxicityModel, data: np.ndarray, starts: np.ndarray) -> np.ndar
     return sum(np.where(inside, model.weight[bucket], 0).sum(axis=1) for bucket, inside in grams) / number + model.bias
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, text_bytes: int = 8192, id_column: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id_column: str = "doc_id",
         text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Train on a bounded sample of labelled documents: ``per_label`` of each label, by a hash of the id.
 
-    Of a text over ``text_bytes`` long that many bytes are taken, in pieces spread evenly over it. Rows without a
-    label or with any but 0 and 1 are not used.
+    Their texts are used whole, so the driver holds as much as 2 * ``per_label`` documents are long. Of rows that share an
+    id and a label one counts. Rows without a label or with any but 0 and 1 are not used; a null text is an empty one.
     """
     wanted = labels.select(F.col(id_column).alias("labelled"), F.col(label_column).cast("int").alias("is_toxic"))
     sample = None
@@ -173,13 +175,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, text_bytes: i
         sample = part if sample is None else sample.union(part)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_column).alias("labelled"), text.alias("bytes")).join(F.broadcast(sample), "labelled")
-    pieces, piece = max(1, text_bytes // 512), 512
-    spread = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(
-        F.col("bytes"), (i * (F.octet_length("bytes") - piece) / max(pieces - 1, 1)).cast("int") + 1, F.lit(piece)))
-    short = F.when(F.octet_length("bytes") <= text_bytes, F.array("bytes")).otherwise(spread)
-    found = rows.select("labelled", "is_toxic", short.alias("pieces")).collect()
+    found = rows.groupBy("labelled", "is_toxic").agg(F.min("bytes").alias("bytes")).collect()
     found.sort(key=lambda r: (r.labelled, r.is_toxic))
-    return train([b" ".join(map(bytes, r.pieces)) for r in found], np.array([r.is_toxic for r in found]))
+    return train([bytes(r.bytes) for r in found], np.array([r.is_toxic for r in found]))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

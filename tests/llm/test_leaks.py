@@ -74,6 +74,25 @@ def test_repeated_words_are_aligned_once_for_each_stretch(monkeypatch):
     assert found == (1, 1.0, 540)
 
 
+def test_items_of_one_or_two_words_are_found_unchanged_only(spark):
+    docs = spark.createDataFrame([(1, "Blue, whale blue whale"), (2, "whale blue"), (3, "bluewhale"), (4, "a krill swarm")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "blue whale"), (2, "KRILL"), (3, "blue whale"), (4, " - ")], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.similarity, r.end_word) for r in leaks.find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 1.0, 2), (1, 3, 1.0, 2), (4, 2, 1.0, 2)}
+    assert {r.doc_id for r in leaks.without_leaks(docs, items).collect()} == {2, 3}
+
+
+def test_a_search_equals_aligning_every_item_with_every_text():
+    rng = random.Random(9)
+    for _ in range(150):
+        items = [rng.choices(WORDS[:12], k=rng.randint(1, 14)) for _ in range(4)]
+        text = rng.choices(WORDS[:12], k=rng.randint(0, 30))
+        numbers = {w: n for n, w in enumerate(WORDS)}
+        whole = [leaks.align(np.array([numbers[w] for w in item]), np.array([numbers[w] for w in text], int))[0] for item in items]
+        found = leaks.Items(list(range(4)), [" ".join(item).encode() for item in items]).find(" ".join(text).encode(), 0.8)
+        assert {i: s for i, s, _ in found} == {i: pytest.approx(s) for i, s in enumerate(whole) if s >= 0.8}
+
+
 def test_an_item_in_every_document_is_still_found(spark):
     item = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(i, f"w{i} {item} z{i}") for i in range(50)], "doc_id bigint, text string")

@@ -58,6 +58,12 @@ def test_headings_that_recur_stay_in_articles(spark):
     assert {r.page_id: r.text for r in pages.extract(df).collect()} == {n: row[2] for n, row in enumerate(rows)}
 
 
+def test_the_same_subheading_on_every_page_stays(spark):
+    page = "<div class=q7><a href=/>Start</a></div><article><h1>Title {0}</h1><div><h2>Summary</h2><p>Text {0}</p></div><div>Send to a friend</div></article>"
+    df = spark.createDataFrame([(i, "https://same.example/", page.format(i)) for i in range(40)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in pages.extract(df).collect()} == {i: f"Title {i}\nSummary\nText {i}" for i in range(40)}
+
+
 def test_importance_is_entropy_over_the_site(spark):
     texts = ["same"] * 16 + [f"own {i}" for i in range(4)]
     rows = spark.createDataFrame([("h", f"<p>{t}</p>") for t in texts], "host string, html string")

@@ -2,10 +2,11 @@
 
 import hashlib
 import math
+import os
 
 import pytest
 
-from loadonce.llm import queries
+from loadonce.llm import queries, tokens
 
 
 @pytest.fixture()
@@ -47,3 +48,18 @@ def test_vector_codes(spark, tables):
     assert found.columns == ["vec_id", "code", "error", "label_error", "codebooks_sha256"]
     books = hashlib.sha256(",".join(["0,1024,2048"] * 4).encode()).hexdigest()
     assert {tuple(r) for r in found.collect()} == {(i, f"{i:02x}" * 4, 0, 0, books) for i in range(3)}
+
+
+def test_document_token_counts_are_kept_for_later_runs(spark, tables, monkeypatch):
+    rows = [(1, "one two", "en", "s", 7), (2, None, "en", "s", 0), (3, "é " * 1100, "fr", "s", 2200)]
+    folder = tables(documents=(rows, DOCUMENTS))
+    encode = tokens.library_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {(i, len((t or "").encode()), len(encode(t or "")), len(encode(t or "")) > 1024) for i, t, *_ in rows}
+    found = queries.document_token_counts(spark, folder)
+    assert found.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"] and {tuple(r) for r in found.collect()} == want
+
+    def fail(path):
+        raise AssertionError("a text was encoded again")
+
+    monkeypatch.setattr(tokens, "encoder", lambda path: lambda text: fail(path))
+    assert {tuple(r) for r in queries.document_token_counts(spark, folder).collect()} == want

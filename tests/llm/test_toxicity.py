@@ -61,8 +61,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert toxicity.score_documents(docs.limit(0), toxicity.fit(docs.limit(0), marks.limit(0))).count() == 0
 
 
-def test_long_texts_are_sampled_evenly_for_training(spark):
+def test_training_reads_whole_texts_and_repeated_rows_once(spark, monkeypatch):
     long = " ".join(PLAIN * 500)
-    docs = spark.createDataFrame([(1, long + " blasted"), (2, long)], "doc_id bigint, text string")
-    marks = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, toxic int")
-    assert toxicity.fit(docs, marks, text_bytes=2048).scores([long.encode()]).shape == (1,)
+    docs = spark.createDataFrame([(1, long + " blasted " + long), (2, long), (2, long), (3, None)], "doc_id bigint, text string")
+    marks = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id bigint, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: (texts, toxic.tolist()))
+    assert toxicity.fit(docs, marks) == ([(long + " blasted " + long).encode(), long.encode(), b""], [1, 0, 0])
