@@ -135,17 +135,18 @@ def committed_units(db: Database, ledger: str, target: str, job_id: str) -> dict
     return {unit: (count, digest) for unit, count, digest in rows}
 
 
-def unit_contents(df: DataFrame) -> dict[int, tuple[int, int]]:
+def unit_contents(df: DataFrame, compare: list[str] | None = None) -> dict[int, tuple[int, int]]:
     """Count and digest of the rows in each unit of the input.
 
-    The digest is a sum of row hashes, so the order of rows does not matter.
+    The digest is a sum of row hashes over the columns ``compare``, all by
+    default, so the order of rows does not matter.
     One partial aggregate over the unit column (combined map-side, so a large
     unit costs no more than a small one); its result has one row per non-empty
     unit, so only that much reaches the driver.  Each unit's writer commits
     only after receiving exactly this many rows, so a task cut short can never
     commit part of a unit.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns if c != UNIT_COLUMN])
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in compare or df.columns if c != UNIT_COLUMN])
     # The lower half of each hash: a sum of these cannot overflow below two billion rows in a unit.
     per_unit = df.groupBy(UNIT_COLUMN).agg(F.count(F.lit(1)), F.sum(row_hash.bitwiseAND(F.lit(0xFFFFFFFF))))
     return {unit: (count, digest) for unit, count, digest in per_unit.collect()}
@@ -212,7 +213,7 @@ def append(df: DataFrame, url: str | Database, table: str, *, guard: Any = None,
            batchsize: Any = None, isolation: str | None = None, on_duplicate: str | None = None,
            ledger: str = DEFAULT_LEDGER, mode: str | None = "append", create: bool = False,
            target_name: str | None = None, on_commit: Any = None, unit_column: str | None = None,
-           properties: dict[str, str] | None = None) -> str:
+           properties: dict[str, str] | None = None, compare: list[str] | None = None) -> str:
     """Append ``df`` to the existing SQL table ``table`` (or ``schema.table``) at ``url``; return the job id.
 
     The same call serves every address: executors reach ``sqlite:`` and ``postgresql:`` addresses, or any
@@ -229,7 +230,9 @@ def append(df: DataFrame, url: str | Database, table: str, *, guard: Any = None,
     ``"ledger"`` or a custom guard (see :mod:`loadonce.operators.guards`).
     ``on_duplicate``: ``"skip"`` (default) or ``"error"`` for a unit found
     already loaded.  ``on_commit``: an object with ``after_commit(job_id,
-    unit_id, row_count)`` run after each unit commits.
+    unit_id, row_count)`` run after each unit commits.  ``compare``: the columns
+    by which a rerun is held to be the same input (default: all).  Leave out
+    sums of floats, whose last digits depend on the order Spark adds them in.
     """
     check_mode(mode)
     kind, guard_obj = resolve_guard(guard)
@@ -245,7 +248,7 @@ def append(df: DataFrame, url: str | Database, table: str, *, guard: Any = None,
             raise ValueError("jdbc: addresses take tables that exist")
         return append_staged(df, url, table, guard=guard, job_id=job_id, units=units, keys=keys, unit_expr=unit_expr,
                              unit_column=unit_column, batchsize=batchsize, on_duplicate=on_duplicate, ledger=ledger,
-                             target_name=target_name, properties=properties, isolation=isolation, on_commit=on_commit)
+                             target_name=target_name, properties=properties, isolation=isolation, on_commit=on_commit, compare=compare)
     db = database(url, properties)
     spark = df.sparkSession
     source, df, unit_expr = _split_unit(df, unit_column, unit_expr)
@@ -283,7 +286,7 @@ def append(df: DataFrame, url: str | Database, table: str, *, guard: Any = None,
         out = with_units(source, df.columns, units, unit, repeatable=given)
         if kind == "ledger":
             pin_layout(db, ledger, target_name, job_id, units, layout_digest(df.schema, units, spec))
-        expected = unit_contents(out)
+        expected = unit_contents(out, compare)
         if kind == "ledger":
             done = {u: n for u, n in committed_units(db, ledger, target_name, job_id).items() if 0 <= u < units}
             if done:
@@ -391,7 +394,7 @@ def append_staged(df: DataFrame, url: str, table: str, *, units: int | None = No
                   keys: list[str] | None = None, unit_expr: Column | None = None, unit_column: str | None = None, batchsize: Any = None,
                   on_duplicate: str | None = None, ledger: str = DEFAULT_LEDGER, target_name: str | None = None,
                   properties: dict[str, str] | None = None, mode: str | None = "append",
-                  isolation: str | None = None, on_commit: Any = None, connections: int = 8) -> str:
+                  isolation: str | None = None, on_commit: Any = None, connections: int = 8, compare: list[str] | None = None) -> str:
     """Load ``df`` into ``table`` at a ``jdbc:`` URL; return the job id. Options are those of :func:`append`.
 
     With a guard or a commit hook, rows are staged with Spark's JDBC writer; then each unit is moved into the target in a
@@ -443,7 +446,7 @@ def append_staged(df: DataFrame, url: str, table: str, *, units: int | None = No
         units = units or connections
     # Rows are computed twice, to count and to stage them, so they have to be the same even within one run.
     rows = with_units(source, df.columns, units, unit, repeatable=True)
-    out, contents = as_text(rows), unit_contents(rows)
+    out, contents = as_text(rows), unit_contents(rows, compare)
     done: dict[int, tuple[int | None, int | None]] = {}
     marker = None
     if kind == "ledger":

@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ["word_lines", "load_runs", "unit_attempts", "load_ledger", "session_log", "load_targets", "typed_rows",
-          "documents", "region", "nation", "supplier", "customer", "part", "orders", "lineitem"]
+          "documents", "region", "nation", "supplier", "customer", "part", "orders", "lineitem", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
