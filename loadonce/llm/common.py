@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -50,19 +51,30 @@ def in_chunks(texts: Iterable[bytes | None], score: Callable[[list[bytes]], np.n
     return np.concatenate([*out, score(held)] if held else out)
 
 
-def written(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
-    """Write ``df`` to a fresh folder in the cluster's shared checkpoint folder and read it back.
+def written(df: DataFrame, name: str, group_rows: int | None = None, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder in ``folder``, by default the cluster's shared checkpoint folder, and read it back.
 
     Cuts the lineage: what is lost with an executor is read again, not computed again. Readers hold a row group at a
     time, so tables whose rows take megabytes need few rows in each: ``group_rows``.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     writer = df.write.option("parquet.block.row.count.limit", group_rows) if group_rows else df.write
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`written` for tables that nothing reads after the block, which deletes them at its end."""
+    folder = f"{shared_folder(spark)}/passing-{uuid.uuid4().hex}"
+    try:
+        yield lambda df, name: written(df, name, folder=folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ready(spark: SparkSession) -> SparkSession:
     """Make this package importable on the executors."""
     ensure_ready(spark)

@@ -7,8 +7,9 @@ with the corpus. Phrases, states and words are dealt to parts by hash: no task a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadonce.llm.common import ready, small_batches, written
+from loadonce.llm.common import passing_tables, ready, small_batches, written
 from loadonce.llm.quality import HashTable
 
 BLOCK_BYTES = 4 << 20
@@ -96,12 +97,17 @@ def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return (code ^ code >> np.uint64(29)).view(np.int64) & np.int64(2 ** 62 - 1)
 
 
+def growing_phrases(words: np.ndarray) -> Iterator[np.ndarray]:
+    """Codes of the phrases that end at each place, first those of one word, then of two and so on."""
+    code = joined(words, words)
+    while True:
+        yield code
+        code = np.r_[code[:1], joined(code[:-1], code[1:])]
+
+
 def phrases(words: np.ndarray, length: int) -> np.ndarray:
     """Code of the ``length`` words that end at each place; phrases of different lengths have different codes."""
-    code = joined(words, words)
-    for _ in range(length - 1):
-        code[1:] = joined(code[:-1], code[1:])
-    return code
+    return next(islice(growing_phrases(words), length - 1, None))
 
 
 def _places(owner: np.ndarray) -> np.ndarray:
@@ -240,20 +246,20 @@ def _diverge(group: pa.Table) -> pa.Table:
                      "share": np.where(kept[state], share, 0), "rest": left})
 
 
-def grow(blocks: DataFrame, tokens: int, kinds: int) -> DataFrame:
-    """(key, value) of the tree, grown from short contexts to long ones.
+def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
+    """(key, value) of the tree, grown from short contexts to long ones; ``keep`` writes each step's table.
 
     A state's key has the share left to shorter states, and a phrase's key its last word's own share after the others.
     """
     parts, tree = tokens // PART_WORDS + 1, None
-    known = written(_count_phrases(blocks, 1, parts, None), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
+    known = keep(_count_phrases(blocks, 1, parts, None), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
     for length in range(2, CONTEXT_WORDS + 2):
         found = _count_phrases(blocks, length, parts, _filter(known.select("gram")))
         found = found.join(known.select(F.col("gram").alias("context"), F.col("n").alias("before")), "context")
         found = found.join(known.select(F.col("gram").alias("shorter"), "p"), "shorter")
         found = found.groupBy(F.pmod("context", F.lit(parts))).applyInArrow(
             _diverge, "gram bigint, context bigint, n bigint, p double, share double, rest double")
-        known = written(found, "states")
+        known = keep(found, "states")
         level = known.where("share > 0").select(F.col("gram").alias("key"), F.col("share").alias("value")).union(
             known.where("rest > 0").select(F.col("context").bitwiseXOR(F.lit(int(STATE))), "rest"))
         tree = tree.union(level) if tree else level
@@ -263,10 +269,11 @@ def grow(blocks: DataFrame, tokens: int, kinds: int) -> DataFrame:
 def _keys(row: dict, held: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Different keys of a block's phrases that the tree may hold, in order of their parts, and where each part begins and ends."""
     words, place, keys = row["words"][row["tokens"]], _places(_owners(row)), []
-    for length in range(1, CONTEXT_WORDS + 2):
-        code = phrases(words, length)[place >= length - 1]
-        code = pd.unique(code)  # phrases of other lengths have other codes, so each length can be thinned out alone
-        keys += [key[_may_hold(held, key)] for key in (code, code ^ STATE)]
+    for length, code in enumerate(islice(growing_phrases(words), CONTEXT_WORDS + 1), 1):
+        code = pd.unique(code[place >= length - 1])  # phrases of other lengths have other codes, so each length can be thinned out alone
+        # Single words have no context, and the longest phrases are none.
+        asked = [code] * (length > 1) + [code ^ STATE] * (length <= CONTEXT_WORDS)
+        keys += [key[_may_hold(held, key)] for key in asked]
     keys = np.concatenate(keys)
     part = keys % parts
     return keys[np.argsort(part, kind="stable")], np.r_[0, np.cumsum(np.bincount(part, minlength=parts))]
@@ -299,11 +306,11 @@ def score(words: np.ndarray, owner: np.ndarray, root: np.ndarray, tree: HashTabl
     state's, so the states are applied from the shortest on.
     """
     p, place = root.copy(), _places(owner) if len(owner) else owner
-    for length in range(1, CONTEXT_WORDS + 1):
+    for length, (context, phrase) in enumerate(islice(pairwise(growing_phrases(words)), CONTEXT_WORDS), 1):
         at = np.flatnonzero(place >= length)
-        rest, found = tree.get(phrases(words, length)[at - 1] ^ STATE)
+        rest, found = tree.get(context[at - 1] ^ STATE)
         at, rest = at[found], rest[found]
-        own, _ = tree.get(phrases(words, length + 1)[at])
+        own, _ = tree.get(phrase[at])
         p[at] = own + rest * p[at]
     return np.log10(p)
 
@@ -334,12 +341,12 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
     spark = ready(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("ids"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary").alias("text"))
-    with _shuffles_removed(spark):
+    with _shuffles_removed(spark), passing_tables(spark) as keep:
         blocks = written(_blocks(rows), "token-blocks", group_rows=4)
         parts = (blocks.agg(F.sum("kinds")).first()[0] or 0) // PART_WORDS + 1
         counts = written(_count_words(blocks, parts), "word-counts")
         tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-        tree = grow(blocks, tokens, kinds)
+        tree = grow(blocks, tokens, kinds, keep)
         held_keys, shards = _filter(tree.select("key")), tokens // PART_WORDS + 1
         states = written(_look_up(blocks, tree, held_keys, shards), "block-states")
 
