@@ -263,7 +263,7 @@ def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame,
         level = known.where("share > 0").select(F.col("gram").alias("key"), F.col("share").alias("value")).union(
             known.where("rest > 0").select(F.col("context").bitwiseXOR(F.lit(int(STATE))), "rest"))
         tree = tree.union(level) if tree else level
-    return tree
+    return tree.select("key", F.col("value").cast("float"))
 
 
 def _keys(row: dict, held: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -346,7 +346,8 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
         parts = (blocks.agg(F.sum("kinds")).first()[0] or 0) // PART_WORDS + 1
         counts = written(_count_words(blocks, parts), "word-counts")
         tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-        tree = grow(blocks, tokens, kinds, keep)
+        with passing_tables(spark) as keep_step:  # the steps' tables go before the tree is looked up
+            tree = keep(grow(blocks, tokens, kinds, keep_step), "tree")
         held_keys, shards = _filter(tree.select("key")), tokens // PART_WORDS + 1
         states = written(_look_up(blocks, tree, held_keys, shards), "block-states")
 
