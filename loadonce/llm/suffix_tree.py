@@ -44,9 +44,9 @@ BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, lengths binary,
 RESULT = "id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes together, then their second ones and so on, which compresses better."""
-    return numbers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(numbers: np.ndarray, kind: type = np.int32) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on, which compresses better."""
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes() if len(numbers) else b""
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -74,14 +74,19 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows with binary values left where they are, read as arrays of 64 or 32 bits; a null is an empty one."""
-    types = {"words": np.uint64, "values": np.float32} | dict.fromkeys(("n", "context", "shorter", "keys"), np.int64)
+    """Rows with binary values left where they are, read as arrays of 64 or 32 bits; a null is an empty one.
+
+    Packed ones are put together again.
+    """
+    types = {"words": np.uint64} | dict.fromkeys(("n", "context", "shorter", "keys"), np.int64)
+    packed_types = {"tokens": np.int32, "seen": np.int64, "values": np.float32}
     for batch in batches:
         for row in range(batch.num_rows):
             found = {name: np.frombuffer(value.as_buffer() or b"", types.get(name, np.int32)) if pa.types.is_binary(value.type) else value.as_py()
                      for name, value in zip(batch.schema.names, (column[row] for column in batch.columns))}
-            if "tokens" in found:
-                found["tokens"] = np.ascontiguousarray(found["tokens"].view(np.uint8).reshape(4, -1).T).view(np.int32).reshape(-1)
+            for name in found.keys() & packed_types.keys():
+                kind = np.dtype(packed_types[name])
+                found[name] = np.ascontiguousarray(found[name].view(np.uint8).reshape(kind.itemsize, -1).T).view(kind).reshape(-1)
             yield found
 
 
@@ -189,7 +194,7 @@ def _parts(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
-    """(block, part, n, tokens, kinds): for each part of a block's words their counts in all training texts.
+    """(block, part, seen, tokens, kinds): for each part of a block's words their counts in all training texts.
 
     ``tokens`` and ``kinds``, summed over all rows, are the number of training tokens and of different ones. Words are
     dealt to parts by hash, many to a row. A block has a word once at most, so even the most frequent word brings no
@@ -215,11 +220,11 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
         ends = np.cumsum([len(r["words"]) for r in rows])
         first = np.arange(len(rows)) == 0
         return pa.table({"block": group.column("block"), "part": group.column("part"),
-                         "n": pa.array([total[part].tobytes() for part in np.split(number, ends[:-1])], pa.binary()),
+                         "seen": pa.array([packed(total[part], np.int64) for part in np.split(number, ends[:-1])], pa.binary()),
                          "tokens": first * total.sum(), "kinds": first * np.count_nonzero(total)})
 
     dealt = blocks.select("block", "train", "lengths", "tokens", "words").mapInArrow(deal, "block bigint, part bigint, words binary, n binary")
-    return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, n binary, tokens bigint, kinds bigint")
+    return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, seen binary, tokens bigint, kinds bigint")
 
 
 def _diverge(group: pa.Table) -> pa.Table:
@@ -291,7 +296,7 @@ def _look_up(blocks: DataFrame, tree: DataFrame, held: Broadcast, parts: int) ->
 
     def answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
         table = HashTable(tree.column("key").to_numpy(), tree.column("value").to_numpy())
-        values = [table.get(row["keys"])[0].astype(np.float32).tobytes() for row in _rows(asked.to_batches())]
+        values = [packed(table.get(row["keys"])[0], np.float32) for row in _rows(asked.to_batches())]
         return pa.table({"block": asked.column("block"), "part": asked.column("part"), "values": pa.array(values, pa.binary())})
 
     asked = blocks.select("block", "lengths", "tokens", "words").mapInArrow(ask, "block bigint, part bigint, keys binary")
@@ -359,7 +364,7 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
         words, owner = row["words"], _owners(row)
         count = np.empty(len(words))
         order, _ = _parts(words, parts)
-        count[order] = np.concatenate([part["n"] for part in told])
+        count[order] = np.concatenate([part["seen"] for part in told])
         count = count[row["tokens"]]
         root = (count + 1) / (tokens + kinds + 1)
         total = lambda x: np.bincount(owner, weights=x, minlength=len(row["ids"]))
@@ -368,6 +373,6 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
             "base": total(np.log10(root)), "score": total(score(words[row["tokens"]], owner, root, tree))})
 
     texts = blocks.select("block", "ids", "lengths", "tokens", "words").groupBy("block")
-    known = counts.select("block", "part", "n").unionByName(states, allowMissingColumns=True)
+    known = counts.select("block", "part", "seen").unionByName(states, allowMissingColumns=True)
     found = texts.cogroup(known.groupBy("block")).applyInArrow(apply, RESULT)
     return found.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base", "score")
