@@ -76,8 +76,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024, id_col
     n, asked = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("q").cast("long")), F.lit(0))).first()
     across, down = -(-max(asked, 1) // QUERY_BLOCK), -(-max(n, 1) // VECTOR_BLOCK)
     blocks = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    queries = rows.where("q").select("id", "v", "size", F.pmod(F.xxhash64("id"), F.lit(across)).alias("a"), blocks(down).alias("b"))
-    others = rows.select("id", "v", "size", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(down)).alias("b"), blocks(across).alias("a"))
+    # An int like the others: Spark sends a long of the same value to another partition, where the blocks would miss each other.
+    block = lambda count, *by: F.pmod(F.xxhash64("id", *by), F.lit(count)).cast("int")
+    queries = rows.where("q").select("id", "v", "size", block(across).alias("a"), blocks(down).alias("b"))
+    others = rows.select("id", "v", "size", block(down, F.lit(1)).alias("b"), blocks(across).alias("a"))
 
     def meet(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "id": [], "score": []}).astype("int64")

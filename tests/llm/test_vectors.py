@@ -40,6 +40,22 @@ def test_matches_brute_force(spark, monkeypatch, blocks):
     assert search(spark, rows) == brute_force(rows)
 
 
+def test_blocks_meet_when_they_lie_in_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 2)
+    monkeypatch.setattr(vectors, "VECTOR_BLOCK", 100)
+    rng = random.Random(3)
+    rows = as_float32([(i, [rng.gauss(0, 0.3) for _ in range(4)]) for i in range(500)])
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert search(spark, rows) == brute_force(rows)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_odd_vectors(spark):
     rows = as_float32([(0, [0.5, -0.5]), (1, [1.0, float("nan")]), (2, [1.0, None]), (3, None), (None, [1.0, 1.0]), (4, [float("inf"), 0.0]),
                        (5, [-0.0005, 0.0]), (100, [0.0, 0.0]), (6, [-1.0, 1.0])])
