@@ -106,6 +106,15 @@ def test_approximate_duration_quantiles_within_rank_error(spark, odd):
             assert ranks and any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks)
 
 
+def test_attempts_counted_before_are_not_sent_to_every_executor(spark, tmp_path):
+    rows = lambda runs: spark.createDataFrame([(run, 0, 0) for run in runs], "run_id bigint, unit_id int, attempt int").withColumn(
+        "logged_at", F.lit("2026-09-01").cast("timestamp"))
+    streaming.unseen_attempts(rows([1, 2]), 0, str(tmp_path))
+    fresh = streaming.unseen_attempts(rows([2, 3, 3]), 1, str(tmp_path))
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert [r.run_id for r in fresh.collect()] == [3]
+
+
 def test_stream_counts_survive_a_restart(spark, odd, tmp_path):
     """The run monitor fed in two parts with a restart between equals its batch counterpart."""
     import shutil
