@@ -2,19 +2,23 @@
 
 import datetime as dt
 import decimal
+import sqlite3
 import sys
 import threading
 import types
 from contextlib import closing
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import loadonce
-from loadonce.operators.load import append, append_staged, create_table, load_receipts, read_jdbc_table, read_table
+from loadonce.operators.guards import dump_object
+from loadonce.operators.load import append, append_staged, create_table, ensure_ledger, load_receipts, read_jdbc_table, read_table
 from loadonce.plans.loads import embedded_derby_target, load_schema, stored_totals
 from loadonce.sources import staged
 from loadonce.sources.databases import LEVELS, PostgreSQL, Table, agreed_level, database
+from loadonce.sources.datasource import UnitWriter
 from loadonce.sources.sqlite import SQLite
 
 
@@ -204,3 +208,59 @@ def test_addresses():
     with pytest.raises(ModuleNotFoundError, match="drivers is installed: no_such_driver"):
         PostgreSQL("postgresql://host/db", {"driver": "no_such_driver"}).connect()
     assert Table("s", "t").full_name == "s.t"
+
+
+class LockedUntilRead:
+    """Batches of one unit; after the last one another connection gives the database's write lock back."""
+
+    def __init__(self, path, batches):
+        self.other = sqlite3.connect(path, isolation_level=None)
+        self.other.execute("BEGIN IMMEDIATE")
+        self.batches = batches
+
+    def __iter__(self):
+        yield from self.batches
+        self.other.execute("ROLLBACK")
+        self.other.close()
+
+
+def test_a_large_unit_is_gathered_while_another_one_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadonce.sources.sqlite.BUSY_TIMEOUT_SECONDS", 0.2)
+    url = f"sqlite:///{tmp_path}/t.db"
+    # made-up rows: nulls, a number beyond 2^53, zero bytes and a NaN
+    rows = [(None if i % 5 == 0 else 2**60 + i, f"v{i}" if i % 3 else None, float("nan") if i == 7 else i / 4, b"\x00a") for i in range(950)]
+    schema = spark.createDataFrame([], "k bigint, v string, d double, b binary").schema
+    create_table(url, "t", schema)
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at:at + 190])], names=schema.names) for at in range(0, 950, 190)]
+    writer = UnitWriter({"database": dump_object(database(url)), "dbtable": '[null, "t"]', "columns": '["k", "v", "d", "b"]',
+                         "batchsize": "230", "prefetch_bytes": "1"}, schema)
+    receipt = writer.write(iter(LockedUntilRead(f"{tmp_path}/t.db", batches)))
+    assert (receipt.rows, receipt.status, receipt.round_trips) == (950, "committed", 5)
+    with closing(sqlite3.connect(f"{tmp_path}/t.db")) as conn:
+        assert conn.execute("SELECT k, v, d, b FROM t ORDER BY rowid").fetchall() == [
+            (k, v, "NaN" if d != d else d, b) for k, v, d, b in rows]
+
+
+def test_a_large_unit_loaded_already_is_not_gathered(spark, tmp_path):
+    url = f"sqlite:///{tmp_path}/t.db"
+    schema = spark.range(0).schema
+    create_table(url, "t", schema)
+    ensure_ledger(url)
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(at, at + 10))], names=["id"]) for at in (0, 10, 20)]
+    writer = UnitWriter({"database": dump_object(database(url)), "dbtable": '[null, "t"]', "columns": '["id"]', "guard": "ledger", "job_id": "j",
+                         "ledger": '[[null, "load_ledger"], [null, "load_ledger_digests"]]', "prefetch_bytes": "1"}, schema)
+    assert [writer.write(iter(batches)).status for _ in range(2)] == ["committed", "duplicate"]
+    assert read_table(spark, url, "t", schema).count() == 30
+
+
+def test_slices_cover_tables_with_and_without_gaps(tmp_path):
+    db = database(f"sqlite:///{tmp_path}/t.db")
+    with closing(db.connect()) as conn:
+        conn.execute("CREATE TABLE t (id INTEGER PRIMARY KEY)")
+        assert db.slices(conn, Table(None, "t"), 10) == []
+        for ids in (range(95), [10**12, 10**15]):
+            conn.executemany("INSERT INTO t VALUES (?)", [(i,) for i in ids])
+            found = db.slices(conn, Table(None, "t"), 10)
+            assert len(found) == 10
+            assert sum(conn.execute(f"SELECT count(*) FROM t WHERE {where}").fetchone()[0] for where in found) == conn.execute(
+                "SELECT count(*) FROM t").fetchone()[0]
