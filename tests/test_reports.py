@@ -200,3 +200,15 @@ def test_attempts_are_filtered_in_the_scan(spark, small, query, column):
     plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert any(f"IsNotNull({column})" in line for line in pushed)
+
+
+def test_line_numbers_are_counted_in_groups_of_neighbours(spark):
+    # made-up lines: repeated, negative, far apart and missing numbers
+    numbers = [0, 1, 1, 63, 64, 127, 128, -1, -64, -65, -65, 2**40, 2**62, None, None]
+    lines = spark.createDataFrame([("a", n, "x") for n in numbers] + [("b", None, "")], "file_name string, line_no bigint, value string")
+    found = words.file_profile(lines)
+    assert {r.file_name: (r.n_lines, r.n_repeated) for r in found.collect()} == {"a": (15, 4), "b": (1, 1)}
+    # No group for every single line, which a task would have to keep in memory.
+    assert "distinct line_no" not in found._jdf.queryExecution().toString()
+    near = spark.range(6400).selectExpr("'a' AS file_name", "id AS line_no", "'x' AS value")
+    assert words.file_profile(near).first().n_repeated == 0
