@@ -253,6 +253,38 @@ def test_a_large_unit_loaded_already_is_not_gathered(spark, tmp_path):
     assert read_table(spark, url, "t", schema).count() == 30
 
 
+def test_gathered_rows_go_over_as_whole_records(tmp_path):
+    db = SQLite(f"sqlite:///{tmp_path}/t.db")
+    with closing(db.connect()) as conn:
+        conn.execute("CREATE TABLE t (id BIGINT, price DOUBLE PRECISION, name VARCHAR(9), day TIMESTAMP, raw BLOB)")
+        columns, target, sent = ["name", "ID", "raw", "day", "price"], Table(None, "t"), []
+        held = db.temporary_rows(conn, target, columns)
+        db.insert_rows(conn, held, columns, [("a", 1, b"x", 5, 2), (7, None, None, None, "NaN")])
+        db.commit(conn)
+        conn.set_trace_callback(sent.append)
+        db.move_rows(conn, held, target, columns)
+        conn.set_trace_callback(None)
+        assert "MakeRecord" not in {step[1] for step in conn.execute(f"EXPLAIN {sent[-1]}")}  # no row is taken apart
+        assert conn.execute("SELECT * FROM t").fetchall() == [(1, 2.0, "a", 5, b"x"), (None, "NaN", "7", None, None)]
+
+
+def test_gathered_rows_may_lack_columns_and_have_to_keep_the_rules_of_their_target(tmp_path):
+    db = SQLite(f"sqlite:///{tmp_path}/t.db")
+    with closing(db.connect()) as conn:
+        conn.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, name TEXT COLLATE NOCASE UNIQUE, size INT NOT NULL DEFAULT 3)")
+        for columns, rows in ((["size", "name", "id"], [(1, "a", 9)]), (["name", "id"], [("b", 4)]), (["id", "name", "size"], [(5, "A", 1)])):
+            held = db.temporary_rows(conn, Table(None, "t"), columns)
+            db.insert_rows(conn, held, columns, rows)
+            db.commit(conn)
+            if columns[0] == "id":
+                with pytest.raises(sqlite3.IntegrityError):
+                    db.move_rows(conn, held, Table(None, "t"), columns)
+            else:
+                db.move_rows(conn, held, Table(None, "t"), columns)
+            conn.execute("DROP TABLE temp.gathered_rows")
+        assert conn.execute("SELECT * FROM t ORDER BY id").fetchall() == [(4, "b", 3), (9, "a", 1)]
+
+
 def test_slices_cover_tables_with_and_without_gaps(tmp_path):
     db = database(f"sqlite:///{tmp_path}/t.db")
     with closing(db.connect()) as conn:
