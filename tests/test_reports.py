@@ -136,6 +136,16 @@ def test_stream_counts_survive_a_restart(spark, odd, tmp_path):
     assert diff(streaming.current_counts(spark, out, streaming.RUN_KEYS), streaming.RUN_OUTCOME_COUNTS_SQL, odd) is None
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    source, out = str(tmp_path / "src"), str(tmp_path / "out")
+    df = spark.range(0, 60, 1, 6).selectExpr(
+        "id % 3 AS run_id", "CAST(id % 20 AS INT) AS unit_id", "0 AS attempt", "'committed' AS outcome", "timestamp_seconds(id) AS logged_at")
+    df.write.parquet(source)
+    streaming.monitor_runs(spark, source, df.schema, out, str(tmp_path / "ck")).awaitTermination()
+    assert [p.name for p in (tmp_path / "out" / "changes").iterdir()] == ["batch=000000000000"]
+    assert sorted((r.run_id, r.committed) for r in streaming.current_counts(spark, out, streaming.RUN_KEYS).collect()) == [(0, 20), (1, 20), (2, 20)]
+
+
 @pytest.mark.parametrize("job", ["ledger", "progress"])
 def test_streams_compact_and_do_not_depend_on_the_order_of_files(spark, odd, tmp_path, monkeypatch, job):
     """One file per micro-batch, the later half of the log first, a restart between, and a snapshot every two batches."""
@@ -146,6 +156,7 @@ def test_streams_compact_and_do_not_depend_on_the_order_of_files(spark, odd, tmp
     from loadonce.sources import tables
 
     monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1)
     df = tables.read(spark, odd, "unit_attempts", attempt_log.ATTEMPT_COLUMNS)
     runs = tables.read(spark, odd, "load_runs")
     staged = str(tmp_path / "staged")
