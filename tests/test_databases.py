@@ -296,3 +296,13 @@ def test_slices_cover_tables_with_and_without_gaps(tmp_path):
             assert len(found) == 10
             assert sum(conn.execute(f"SELECT count(*) FROM t WHERE {where}").fetchone()[0] for where in found) == conn.execute(
                 "SELECT count(*) FROM t").fetchone()[0]
+
+
+def test_a_task_reads_back_more_rows_than_it_takes_to_start_it(spark, tmp_path):
+    url = f"sqlite:///{tmp_path}/t.db"
+    with closing(database(url).connect()) as conn:
+        conn.execute("CREATE TABLE t (id BIGINT)")
+        conn.execute("WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 600000) INSERT INTO t SELECT i FROM n")
+    back = read_table(spark, url, "t")
+    assert back.rdd.getNumPartitions() == 2
+    assert tuple(back.agg(F.count("id"), F.count_distinct("id"), F.sum("id")).first()) == (600_000, 600_000, 600_000 * 600_001 // 2)
