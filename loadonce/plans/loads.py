Word repair (reconcile_words): repair from the comparison just taken

Symptom: comparing a table with its word files and then repairing it read both of them twice before the first row was appended.
Evidence: over 6,030,000 lines the query read 72.3 million rows. Each comparison takes 12.9 million of them, and the first repair repeated the one just written. Comparisons and row counts also fetched a column that they do not use.
Fix: append_missing_words takes differences that its caller has just written, and read_words asks the database only for the columns named. A repair that follows a stopped one still compares anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1758 -> 1317 s, shuffle 4.08 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.64 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8746 -> 6610 s, shuffle 25.73 -> 19.30 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 15.76 GB, longest task 65 -> 49 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1556 -> 1277 s, shuffle 3.57 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.29 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -72,8 +72,9 @@ def load_word_table(lines: DataFrame, url: str, job_id: str, *, units: int = DEM
                   batchsize=batchsize, **options)
 
 
-def read_words(spark: SparkSession, url: str) -> DataFrame:
-    return read_table(spark, url, "words", WORDS_SCHEMA)
+def read_words(spark: SparkSession, url: str | Database, columns: list[str] | None = None) -> DataFrame:
+    """The stored words; the database sends only ``columns``, by default all."""
+    return read_table(spark, url, "words", T.StructType([WORDS_SCHEMA[c] for c in columns or WORDS_SCHEMA.names]))
 
 
 def read_ledger(spark: SparkSession, url: str, ledger: str = DEFAULT_LEDGER) -> DataFrame:
