@@ -147,8 +147,8 @@ def _first(number: np.ndarray, kinds: int) -> np.ndarray:
     return first
 
 
-def _count_phrases(blocks: DataFrame, length: int, parts: int, often: Broadcast | None) -> DataFrame:
-    """(gram, context, shorter, n) of the phrases of ``length`` words seen LEAST_COUNT times or more in training.
+def _count_phrases(blocks: DataFrame, length: int, parts: int, often: Broadcast) -> DataFrame:
+    """(gram, context, shorter, n) of the phrases of ``length`` words, two at least, seen LEAST_COUNT times or more in training.
 
     ``context`` is the phrase without its last word and ``shorter`` without its first. Neither is rarer than the phrase,
     so phrases of which ``often`` lacks one are not counted. A block sends each phrase once.
@@ -160,13 +160,12 @@ def _count_phrases(blocks: DataFrame, length: int, parts: int, often: Broadcast
             train = np.array(row["train"], bool)[owner]
             if not train.any():
                 continue
-            code = phrases(row["words"][row["tokens"][train]], max(length - 1, 1))
+            code = phrases(row["words"][row["tokens"][train]], length - 1)
             at = np.flatnonzero(_places(owner[train]) >= length - 1)
-            if often:
-                held = _may_hold(often.value, code)
-                at = at[held[at] & held[at - 1]]
-            context, shorter = code[at - (length > 1)], code[at]
-            number, gram = pd.factorize(joined(context, shorter) if length > 1 else shorter)
+            held = _may_hold(often.value, code)
+            at = at[held[at] & held[at - 1]]
+            context, shorter = code[at - 1], code[at]
+            number, gram = pd.factorize(joined(context, shorter))
             first, n = _first(number, len(gram)), np.bincount(number, minlength=len(gram)).astype(np.int64)
             context, shorter, part = context[first], shorter[first], gram % parts
             order = np.argsort((part << 40) + (context >> 22))  # equal contexts side by side take less room
@@ -177,7 +176,7 @@ def _count_phrases(blocks: DataFrame, length: int, parts: int, often: Broadcast
 
     def add(group: pa.Table) -> pa.Table:
         context, shorter, n = (np.concatenate(c) for c in zip(*((r["context"], r["shorter"], r["n"]) for r in _rows(group.to_batches()))))
-        number, gram = pd.factorize(joined(context, shorter) if length > 1 else shorter)
+        number, gram = pd.factorize(joined(context, shorter))
         first, total = _first(number, len(gram)), np.zeros(len(gram), np.int64)
         np.add.at(total, number, n)
         kept = total >= LEAST_COUNT
@@ -196,6 +195,7 @@ def _parts(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
     """(block, part, seen, tokens, kinds): for each part of a block's words their counts in all training texts.
 
+    Further rows have only (gram, n), the words seen LEAST_COUNT times or more as phrases of one word.
     ``tokens`` and ``kinds``, summed over all rows, are the number of training tokens and of different ones. Words are
     dealt to parts by hash, many to a row. A block has a word once at most, so even the most frequent word brings no
     more than one entry for each block to its part.
@@ -219,12 +219,14 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
         np.add.at(total, number, np.concatenate([r["n"] for r in rows]))
         ends = np.cumsum([len(r["words"]) for r in rows])
         first = np.arange(len(rows)) == 0
-        return pa.table({"block": group.column("block"), "part": group.column("part"),
+        seen = pa.table({"block": group.column("block"), "part": group.column("part"),
                          "seen": pa.array([packed(total[part], np.int64) for part in np.split(number, ends[:-1])], pa.binary()),
                          "tokens": first * total.sum(), "kinds": first * np.count_nonzero(total)})
+        often = total >= LEAST_COUNT
+        return pa.concat_tables([seen, pa.table({"gram": phrases(kinds[often], 1), "n": total[often]})], promote_options="default")
 
     dealt = blocks.select("block", "train", "lengths", "tokens", "words").mapInArrow(deal, "block bigint, part bigint, words binary, n binary")
-    return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, seen binary, tokens bigint, kinds bigint")
+    return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, seen binary, tokens bigint, kinds bigint, gram bigint, n bigint")
 
 
 def _diverge(group: pa.Table) -> pa.Table:
@@ -251,13 +253,17 @@ def _diverge(group: pa.Table) -> pa.Table:
                      "share": np.where(kept[state], share, 0), "rest": left})
 
 
-def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
+def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame, str], DataFrame] = written,
+         counts: DataFrame | None = None) -> DataFrame:
     """(key, value) of the tree, grown from short contexts to long ones; ``keep`` writes each step's table.
 
+    ``counts`` are those of :func:`_count_words`, where they have been taken already.
+
     A state's key has the share left to shorter states, and a phrase's key its last word's own share after the others.
     """
     parts, tree = tokens // PART_WORDS + 1, None
-    known = keep(_count_phrases(blocks, 1, parts, None), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
+    counts = _count_words(blocks, parts) if counts is None else counts
+    known = keep(counts.where("gram IS NOT NULL").select("gram", "n"), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
     for length in range(2, CONTEXT_WORDS + 2):
         found = _count_phrases(blocks, length, parts, _filter(known.select("gram")))
         found = found.join(known.select(F.col("gram").alias("context"), F.col("n").alias("before")), "context")
@@ -352,7 +358,7 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
         counts = written(_count_words(blocks, parts), "word-counts")
         tokens, kinds = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
         with passing_tables(spark) as keep_step:  # the steps' tables go before the tree is looked up
-            tree = keep(grow(blocks, tokens, kinds, keep_step), "tree")
+            tree = keep(grow(blocks, tokens, kinds, keep_step, counts), "tree")
         held_keys, shards = _filter(tree.select("key")), tokens // PART_WORDS + 1
         states = written(_look_up(blocks, tree, held_keys, shards), "block-states")
 
@@ -373,6 +379,6 @@ def log_probabilities(docs: DataFrame, train: Column, id_column: str = "doc_id",
             "base": total(np.log10(root)), "score": total(score(words[row["tokens"]], owner, root, tree))})
 
     texts = blocks.select("block", "ids", "lengths", "tokens", "words").groupBy("block")
-    known = counts.select("block", "part", "seen").unionByName(states, allowMissingColumns=True)
+    known = counts.where("seen IS NOT NULL").select("block", "part", "seen").unionByName(states, allowMissingColumns=True)
     found = texts.cogroup(known.groupBy("block")).applyInArrow(apply, RESULT)
     return found.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base", "score")

@@ -94,6 +94,29 @@ def test_a_phrase_counts_however_large_the_corpus_is(spark):
     assert tree.get(code(1) ^ suffix_tree.STATE)[1].all() and tree.get(code(1, 2))[0] == pytest.approx(0.8)  # 8 of 8, and a prior of 2
 
 
+def test_single_words_are_counted_once(spark, monkeypatch):
+    """Their counts serve both the base score and the tree, on repeated rows and rows without text too."""
+    counted, count = [], suffix_tree._count_phrases
+    monkeypatch.setattr(suffix_tree, "_count_phrases", lambda blocks, length, *rest: counted.append(length) or count(blocks, length, *rest))
+    docs = spark.createDataFrame([(i % 3 or None, text) for i, text in enumerate(["a b c", "a b c", "a b", None, "", "a"] * 4)], "doc_id bigint, text string")
+    found = suffix_tree.log_probabilities(docs, F.lit(True)).collect()
+    assert counted == [2, 3, 4]
+    assert len(found) == 24 and {r.train_tokens for r in found} == {60} and all(r.n_known == r.n_tokens for r in found)
+
+
+def test_word_counts_list_the_frequent_words(spark):
+    docs = [[1] * 4 + [2] * 5, [1, 3], [3] * 3]
+    blocks = []
+    for number, words in enumerate(docs):
+        tokens, own = np.unique(words, return_inverse=True)[::-1]
+        blocks.append((number, [number], [number < 2], bytearray(np.array([len(words)], np.int32).tobytes()), bytearray(suffix_tree.packed(tokens)),
+                       bytearray(own.astype(np.uint64).tobytes()), len(own)))
+    counts = suffix_tree._count_words(spark.createDataFrame(blocks, suffix_tree.BLOCKS), 3)
+    code = lambda word: int(suffix_tree.phrases(np.array([word], np.uint64), 1)[0])
+    assert {(r.gram, r.n) for r in counts.where("gram IS NOT NULL").collect()} == {(code(1), 5), (code(2), 5)}  # 3 is seen once in training
+    assert counts.agg(F.sum("tokens"), F.sum("kinds")).first() == (11, 3)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (2, "A b\x0bc", 3), (2, "A b\x0bc", 3), (3, "w " * 300_000, 4)],
                                  "doc_id bigint, text string, score int")
