@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadonce.llm.common import passing_tables, ready, small_batches, written
@@ -229,28 +229,25 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
     return dealt.groupBy("part").applyInArrow(add, "block bigint, part bigint, seen binary, tokens bigint, kinds bigint, gram bigint, n bigint")
 
 
-def _diverge(group: pa.Table) -> pa.Table:
-    """Whole contexts with the words after them: which ones predict those better than their shorter states do.
+def _diverge(found: DataFrame) -> DataFrame:
+    """Contexts with the words after them: which ones predict those better than their shorter states do.
 
     ``before`` is how often the context was seen and ``p`` the shorter states' prediction. ``p`` becomes the prediction
     with this context, and ``share`` the word's own part in it, 0 where the context is no state. ``rest``, the part left
     to shorter states, stands at one word of each state and is 0 elsewhere.
     """
-    gram, context, n, before, p = (group.column(c).to_numpy() for c in ("gram", "context", "n", "before", "p"))
-    state, kinds = pd.factorize(context)
-    first = _first(state, len(kinds))
-    told = np.bincount(state, weights=n, minlength=len(kinds))
-    total = np.maximum(told, before[first])
-    rest = (total - told + PRIOR) / (total + PRIOR)
-    share = n / (total + PRIOR)[state]
-    better = share + rest[state] * p
-    gain = np.bincount(state, weights=n * np.log(better / p), minlength=len(kinds)) + (total - told) * np.log(rest)
-    chance = np.bincount(state, minlength=len(kinds))  # what counts gain by fitting their own noise, at most
-    kept = (gain >= LEAST_GAIN + chance) & (gain >= LEAST_DIVERGENCE * total)
-    left = np.zeros(len(gram))
-    left[first[kept]] = rest[kept]
-    return pa.table({"gram": gram, "context": context, "n": n, "p": np.where(kept[state], better, p),
-                     "share": np.where(kept[state], share, 0), "rest": left})
+    words = Window.partitionBy("context")
+    found = found.withColumns({"told": F.sum("n").over(words), "chance": F.count("*").over(words), "first": F.min("gram").over(words)})
+    found = found.withColumn("total", F.greatest("told", "before"))
+    found = found.withColumns({"own": F.col("n") / (F.col("total") + PRIOR), "left": (F.col("total") - F.col("told") + PRIOR) / (F.col("total") + PRIOR)})
+    found = found.withColumn("better", F.col("own") + F.col("left") * F.col("p"))
+    gain = F.sum(F.col("n") * F.log(F.col("better") / F.col("p"))).over(words) + (F.col("total") - F.col("told")) * F.log("left")
+    # ``chance`` is what counts gain by fitting their own noise, at most.
+    found = found.withColumn("gain", gain).withColumn(
+        "kept", (F.col("gain") >= LEAST_GAIN + F.col("chance")) & (F.col("gain") >= LEAST_DIVERGENCE * F.col("total")))
+    return found.select("gram", "context", "n", F.when(F.col("kept"), F.col("better")).otherwise(F.col("p")).alias("p"),
+                        F.when(F.col("kept"), F.col("own")).otherwise(0.0).alias("share"),
+                        F.when(F.col("kept") & (F.col("gram") == F.col("first")), F.col("left")).otherwise(0.0).alias("rest"))
 
 
 def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame, str], DataFrame] = written,
@@ -266,11 +263,10 @@ def grow(blocks: DataFrame, tokens: int, kinds: int, keep: Callable[[DataFrame,
     known = keep(counts.where("gram IS NOT NULL").select("gram", "n"), "phrases").withColumn("p", (F.col("n") + 1) / (tokens + kinds + 1))
     for length in range(2, CONTEXT_WORDS + 2):
         found = _count_phrases(blocks, length, parts, _filter(known.select("gram")))
+        found = found.join(known.select(F.col("gram").alias("shorter"), "p"), "shorter").drop("shorter")
+        # Joined by context last, the rows already lie as the comparison of contexts needs them.
         found = found.join(known.select(F.col("gram").alias("context"), F.col("n").alias("before")), "context")
-        found = found.join(known.select(F.col("gram").alias("shorter"), "p"), "shorter")
-        found = found.groupBy(F.pmod("context", F.lit(parts))).applyInArrow(
-            _diverge, "gram bigint, context bigint, n bigint, p double, share double, rest double")
-        known = keep(found, "states")
+        known = keep(_diverge(found), "states")
         level = known.where("share > 0").select(F.col("gram").alias("key"), F.col("share").alias("value")).union(
             known.where("rest > 0").select(F.col("context").bitwiseXOR(F.lit(int(STATE))), "rest"))
         tree = tree.union(level) if tree else level

@@ -117,6 +117,20 @@ def test_word_counts_list_the_frequent_words(spark):
     assert counts.agg(F.sum("tokens"), F.sum("kinds")).first() == (11, 3)
 
 
+def test_contexts_are_compared_where_their_rows_lie(spark):
+    """Rows dealt by context are not shuffled again, and each state's rest stands at one of its words."""
+    rows = [(i, 1, 10, 1000, 0.001) for i in range(50)] + [(100, 2, 90, 100, 0.01), (101, 2, 10, 100, 0.1)] + [(200, 3, 5, 1000, 0.005)]
+    found = spark.createDataFrame(rows, "gram bigint, context bigint, n bigint, before bigint, p double").repartition("context")
+    found = suffix_tree._diverge(found)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = {r.gram: r for r in found.collect()}
+    assert len(got) == len(rows)
+    assert got[200].share == got[200].rest == 0 and got[200].p == 0.005  # as expected without the context
+    assert got[100].share == pytest.approx(90 / 102) and got[100].p == pytest.approx(90 / 102 + 2 / 102 * 0.01)
+    for state, left in (range(50), 502 / 1002), ((100, 101), 2 / 102):
+        assert sorted(got[gram].rest for gram in state)[-2:] == [0, pytest.approx(left)]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (2, "A b\x0bc", 3), (2, "A b\x0bc", 3), (3, "w " * 300_000, 4)],
                                  "doc_id bigint, text string, score int")
